@@ -39,22 +39,22 @@ def box_statistics(rows: DataFrame, class_col: str, value_col: str) -> DataFrame
         F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
     )
     fences = quart.select(
-        "cls",
+        F.col("cls").alias("f_cls"),
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("lo"),
         (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("hi"),
     )
     v, w = F.col("v"), F.col("w")
     whiskers = (
-        counts.join(fences, counts["cls"].eqNullSafe(fences["cls"]))
-        .groupBy(counts["cls"])
+        counts.join(fences, F.col("cls").eqNullSafe(F.col("f_cls")))
+        .groupBy(F.col("cls").alias("w_cls"))
         .agg(
             F.min(F.when(v >= F.col("lo"), v)).alias("lower_whisker"),
             F.max(F.when(v <= F.col("hi"), v)).alias("upper_whisker"),
             F.sum(F.when((v < F.col("lo")) | (v > F.col("hi")), w).otherwise(F.lit(0))).alias("outliers"),
         )
     )
-    out = quart.join(whiskers, quart["cls"].eqNullSafe(whiskers["cls"])).select(
-        quart["cls"].alias(class_col),
+    out = quart.join(whiskers, F.col("cls").eqNullSafe(F.col("w_cls"))).select(
+        F.col("cls").alias(class_col),
         F.col("n").cast("bigint").alias("n"),
         "min", "q1", "median", "q3", "max",
         "lower_whisker", "upper_whisker",

@@ -49,7 +49,7 @@ def reproject_geometry(geom: str = "geom", decimals: int = 9) -> "F.Column":
     Parts, rings and vertex order are kept; Z values are dropped.
     """
     parts = wkt.parse_polygons(geom)
-    lonlat = F.transform(parts, lambda p: F.transform(p, lambda r: F.transform(r, albers.inverse_point)))
+    lonlat = F.transform(parts, lambda p: F.transform(p, lambda r: F.transform(r, lambda pt: albers.inverse_point(pt))))
     return wkt.format_polygons(lonlat, wkt.geometry_type(geom) == "MULTIPOLYGON", decimals)
 
 

@@ -19,8 +19,14 @@ from hexatlas.sources.tables import table_schema
 
 
 def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over land-purchase Parquet files at ``source``."""
+    """A streaming DataFrame over land-purchase Parquet files at ``source``
+    (a folder of delivery files, or one file)."""
     reader = spark.readStream.schema(table_schema("land_purchases"))
+    source = source.rstrip("/")
+    if source.endswith(".parquet"):
+        # one delivery file: watch its folder, keeping only that file name
+        source, name = source.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
