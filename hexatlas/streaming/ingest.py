@@ -20,8 +20,8 @@ from hexatlas.sources.tables import table_schema
 
 def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over land-purchase Parquet files at ``source``
-    (a folder of delivery files, or one file)."""
-    reader = spark.readStream.schema(table_schema("land_purchases"))
+    (a folder of delivery files, searched recursively, or one file)."""
+    reader = spark.readStream.schema(table_schema("land_purchases")).option("recursiveFileLookup", "true")
     source = source.rstrip("/")
     if source.endswith(".parquet"):
         # one delivery file: watch its folder, keeping only that file name
