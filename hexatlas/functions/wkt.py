@@ -37,34 +37,61 @@ def has_z(wkt: Column | str) -> Column:
     return F.upper(F.trim(F.regexp_extract(_col(wkt), _TAG_RE, 1))).contains("Z")
 
 
-def parse_polygons(wkt: Column | str) -> Column:
-    """Parse POLYGON / MULTIPOLYGON WKT into parts -> rings -> (x, y) points."""
+#: Separators of the normalised text: between parts, between rings.
+PART_SEPARATOR = r"\)\),\(\("
+RING_SEPARATOR = r"\),\("
+
+
+def part_texts(wkt: Column | str) -> Column:
+    """The polygon parts of a WKT text as ``array<string>``, one element per
+    part, each ``"x y,x y,...),(x y,..."`` (rings joined by ``"),("``).
+
+    Blanks around brackets and commas are removed and runs of blanks become
+    one, so coordinates read ``"x y"`` or ``"x y z"``.  EMPTY gives an empty
+    array; NULL and other geometry types give NULL.
+    """
     wkt = _col(wkt)
     kind = geometry_type(wkt)
     body = F.regexp_extract(wkt, _BODY_RE, 2)
-    # no blanks around brackets and commas, single blanks inside coordinates
     tight = F.regexp_replace(F.regexp_replace(body, r"\s*([(),])\s*", "$1"), r"\s+", " ")
     as_multi = F.when(kind == "POLYGON", F.concat(F.lit("("), tight, F.lit(")"))).otherwise(tight)
     inner = F.regexp_replace(as_multi, r"^\(\(\(|\)\)\)$", "")
+    return (
+        F.when(wkt.isNull(), F.lit(None).cast("array<string>"))
+        .when(F.upper(body) == "EMPTY", F.array().cast("array<string>"))
+        .when(kind.isin("POLYGON", "MULTIPOLYGON"), F.split(inner, PART_SEPARATOR))
+        .otherwise(F.lit(None).cast("array<string>"))
+    )
+
+
+def coordinate_x(coord: Column) -> Column:
+    """x of a ``"x y[ z]"`` coordinate text, as the nearest double."""
+    return F.split(coord, " ")[0].cast("double")
+
+
+def coordinate_y(coord: Column) -> Column:
+    """y of a ``"x y[ z]"`` coordinate text, as the nearest double."""
+    return F.split(coord, " ")[1].cast("double")
+
+
+def parse_polygons(wkt: Column | str) -> Column:
+    """Parse POLYGON / MULTIPOLYGON WKT into parts -> rings -> (x, y) points.
+
+    Row-at-a-time nested arrays, for jobs that must rebuild a geometry in
+    place (reprojection).  Jobs that only need vertices, edges or bounds
+    explode :func:`part_texts` instead, which stays in generated code.
+    """
 
     def point(text: Column) -> Column:
-        nums = F.split(text, " ")
-        return F.struct(nums[0].cast("double").alias("x"), nums[1].cast("double").alias("y"))
+        return F.struct(coordinate_x(text).alias("x"), coordinate_y(text).alias("y"))
 
     def ring(text: Column) -> Column:
         return F.transform(F.split(text, ","), point)
 
     def part(text: Column) -> Column:
-        return F.transform(F.split(text, r"\),\("), ring)
+        return F.transform(F.split(text, RING_SEPARATOR), ring)
 
-    parsed = F.transform(F.split(inner, r"\)\),\(\("), part)
-    empty = F.array().cast(PARTS_TYPE)
-    return (
-        F.when(wkt.isNull(), F.lit(None).cast(PARTS_TYPE))
-        .when(F.upper(body) == "EMPTY", empty)
-        .when(kind.isin("POLYGON", "MULTIPOLYGON"), parsed)
-        .otherwise(F.lit(None).cast(PARTS_TYPE))
-    )
+    return F.transform(part_texts(wkt), part)
 
 
 def force_2d(wkt: Column | str) -> Column:
@@ -77,11 +104,6 @@ def force_2d(wkt: Column | str) -> Column:
     return F.when(has_z(wkt), two_d).otherwise(wkt)
 
 
-def all_points(parts: Column | str) -> Column:
-    """Every vertex of every ring of every part, as one flat array."""
-    return F.flatten(F.flatten(_col(parts)))
-
-
 def _fmt(value: Column, decimals: int) -> Column:
     return F.format_string(f"%.{decimals}f", value)
 

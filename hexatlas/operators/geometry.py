@@ -1,32 +1,55 @@
-"""Geometry jobs over WKT polygon columns: vertex rows, part rows, bounds.
-
-All of them parse the text with :mod:`hexatlas.functions.wkt` (built-in
-expressions) and never bring a geometry to the driver.  Bounds are computed
-per row with array functions first and then combined by a partial/final
-aggregate, so no task ever holds more than one geometry's vertices at a time.
+"""Geometry jobs over WKT polygon columns: part, ring and vertex rows, bounds.
+
+The text is split with built-in string functions and turned into rows with
+``posexplode``: part rows, then ring rows, then vertex rows.  Every step is
+a generator over a ``split`` result, so whole-stage code generation covers
+it and no geometry is ever held as a nested object per row.  Bounds are a
+partial/final aggregate over vertex rows.
+
+Geometry tables are often a few large rows (one area can have thousands of
+vertices), so when the input arrives in fewer partitions than the session's
+parallelism, part rows are spread over the cluster before the per-vertex
+work starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexatlas.functions import wkt
 
 
-def with_parts(df: DataFrame, geom_col: str = "geom", parts_col: str = "parts") -> DataFrame:
-    """Add the parsed geometry (parts -> rings -> points) as ``parts_col``."""
-    return df.withColumn(parts_col, wkt.parse_polygons(geom_col))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows evenly (round robin) over the shuffle parallelism when the
+    input has fewer partitions than that; otherwise leave it alone."""
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def explode_part_texts(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
+    """One row per polygon part: ``keys``, ``part_index`` (0-based, text
+    order) and ``part_text``.  NULL and EMPTY geometries give no rows."""
+    keys = list(keys)
+    parts = df.select(*keys, F.posexplode(wkt.part_texts(geom_col)).alias("part_index", "part_text"))
+    return spread(parts.withColumn("part_index", F.col("part_index").cast("int")))
 
 
-def explode_parts(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
-    """One row per polygon part: ``keys``, ``part_index`` (0-based, text order)
-    and ``rings``.  NULL and EMPTY geometries give no rows."""
+def ring_rows(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
+    """One row per ring: ``keys``, ``part_index``, ``ring_index`` and
+    ``coords`` (the ring's coordinate texts, closing repeat included)."""
     keys = list(keys)
-    parsed = df.select(*keys, wkt.parse_polygons(geom_col).alias("parts"))
-    return parsed.select(*keys, F.posexplode("parts").alias("part_index", "rings"))
+    parts = explode_part_texts(df, keys, geom_col)
+    rings = parts.select(
+        *keys, "part_index", F.posexplode(F.split("part_text", wkt.RING_SEPARATOR)).alias("ring_index", "ring_text")
+    )
+    return rings.select(
+        *keys, "part_index", F.col("ring_index").cast("int").alias("ring_index"), F.split("ring_text", ",").alias("coords")
+    )
 
 
 def vertex_rows(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
@@ -35,45 +58,32 @@ def vertex_rows(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> D
     The closing repeat of each ring is a vertex of its own; Z is dropped.
     """
     keys = list(keys)
-    parts = explode_parts(df, keys, geom_col)
-    rings = parts.select(*keys, "part_index", F.posexplode("rings").alias("ring_index", "points"))
-    verts = rings.select(
-        *keys, "part_index", "ring_index", F.posexplode("points").alias("vertex_index", "p")
-    )
+    rings = ring_rows(df, keys, geom_col)
+    verts = rings.select(*keys, "part_index", "ring_index", F.posexplode("coords").alias("vertex_index", "c"))
     return verts.select(
         *keys,
-        F.col("part_index").cast("int").alias("part_index"),
-        F.col("ring_index").cast("int").alias("ring_index"),
+        "part_index",
+        "ring_index",
         F.col("vertex_index").cast("int").alias("vertex_index"),
-        F.col("p.x").alias("x"),
-        F.col("p.y").alias("y"),
+        wkt.coordinate_x(F.col("c")).alias("x"),
+        wkt.coordinate_y(F.col("c")).alias("y"),
     )
 
 
 def part_summary(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
-    """One row per part with its ring count (1 + holes) and vertex count."""
+    """One row per part with its ring count (1 + holes) and vertex count.
+
+    In the normalised part text, rings are joined by ``"),("`` and
+    coordinates by commas, so the comma-separated pieces of the whole part
+    are exactly its coordinates over all rings.
+    """
     keys = list(keys)
-    parts = explode_parts(df, keys, geom_col)
-    vertices = F.aggregate(F.transform("rings", lambda r: F.size(r)), F.lit(0), lambda acc, n: acc + n)
+    parts = explode_part_texts(df, keys, geom_col)
     return parts.select(
         *keys,
-        F.col("part_index").cast("int").alias("part_index"),
-        F.size("rings").cast("int").alias("rings"),
-        vertices.cast("int").alias("vertices"),
-    )
-
-
-def row_bounds(geom: Column | str) -> Column:
-    """Per-row ``struct(xmin, ymin, xmax, ymax)`` over all vertices
-    (NULL when the geometry has no vertex)."""
-    pts = wkt.all_points(wkt.parse_polygons(geom))
-    xs = F.transform(pts, lambda p: p["x"])
-    ys = F.transform(pts, lambda p: p["y"])
-    return F.struct(
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
+        "part_index",
+        F.size(F.split("part_text", wkt.RING_SEPARATOR)).cast("int").alias("rings"),
+        F.size(F.split("part_text", ",")).cast("int").alias("vertices"),
     )
 
 
@@ -84,16 +94,13 @@ def bounds(df: DataFrame, geom_col: str = "geom", by: Iterable[str] = ()) -> Dat
     vertex).  With ``by`` only groups having a vertex appear.
     """
     by = list(by)
-    per_row = df.select(*by, row_bounds(geom_col).alias("b"))
-    agg = per_row.groupBy(*by).agg(
-        F.min("b.xmin").alias("xmin"),
-        F.min("b.ymin").alias("ymin"),
-        F.max("b.xmax").alias("xmax"),
-        F.max("b.ymax").alias("ymax"),
+    verts = vertex_rows(df.select(*by, geom_col), by, geom_col)
+    return verts.groupBy(*by).agg(
+        F.min("x").alias("xmin"),
+        F.min("y").alias("ymin"),
+        F.max("x").alias("xmax"),
+        F.max("y").alias("ymax"),
     )
-    if by:
-        agg = agg.filter(F.col("xmin").isNotNull())
-    return agg
 
 
 def force_2d(df: DataFrame, key: str, geom_col: str = "geom") -> DataFrame:

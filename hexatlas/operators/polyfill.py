@@ -27,72 +27,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexatlas.functions.hexgrid import HexGrid
-from hexatlas.operators.geometry import explode_parts
+from hexatlas.functions import wkt
+from hexatlas.operators.geometry import ring_rows
 
 
-def _closed(ring: Column) -> Column:
-    """The ring with its first point appended when it is not already closed."""
-    first, last = ring[0], F.element_at(ring, -1)
-    return F.when(F.size(ring) < 2, ring).when(first == last, ring).otherwise(F.concat(ring, F.array(first)))
+def _edges(coords: Column) -> Column:
+    """Edges of one ring given as coordinate texts: ``array<struct<a, b>>``.
 
-
-def _edges(rings: Column) -> Column:
-    """All edges (a -> b) of all rings of one part."""
-
-    def ring_edges(ring: Column) -> Column:
-        ring = _closed(ring)
-        idx = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(F.array().cast("array<int>"))
-        return F.transform(idx, lambda i: F.struct(ring[i].alias("a"), ring[i + 1].alias("b")))
-
-    return F.flatten(F.transform(rings, ring_edges))
+    Consecutive coordinates pair up (``arrays_zip`` of two shifted slices);
+    a ring whose last coordinate differs from its first is closed with one
+    more edge.
+    """
+    n = F.size(coords)
+    closed = F.when((n >= 2) & (coords[0] != F.element_at(coords, -1)), F.concat(coords, F.array(coords[0]))).otherwise(coords)
+    m = F.size(closed)
+    return F.when(
+        m >= 2,
+        F.arrays_zip(F.slice(closed, 1, m - 1).alias("a"), F.slice(closed, 2, m - 1).alias("b")),
+    )
 
 
-def polyfill_parts(parts: DataFrame, keys: Iterable[str], grid: HexGrid) -> DataFrame:
+def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid) -> DataFrame:
     """Cells inside each part: ``keys``, ``q``, ``r``.
 
-    ``parts`` has one row per polygon part with ``keys`` (which must identify
-    the part) and ``rings`` (ring 0 outer, others holes, points (x, y)).
-    Within one part every cell appears once.
+    ``rings`` has one row per ring with ``keys`` (which must identify the
+    part) and ``coords`` (coordinate texts).  All rings of a part together
+    decide inside/outside by the even-odd rule.  Within one part every cell
+    appears once.
     """
     keys = list(keys)
     H, W = grid.height, grid.width
 
-    edges = parts.select(*keys, F.explode(_edges(F.col("rings"))).alias("e")).select(
+    edges = rings.select(*keys, F.explode(_edges(F.col("coords"))).alias("e")).select(
         *keys,
-        F.col("e.a.x").alias("x1"),
-        F.col("e.a.y").alias("y1"),
-        F.col("e.b.x").alias("x2"),
-        F.col("e.b.y").alias("y2"),
+        wkt.coordinate_x(F.col("e.a")).alias("x1"),
+        wkt.coordinate_y(F.col("e.a")).alias("y1"),
+        wkt.coordinate_x(F.col("e.b")).alias("x2"),
+        wkt.coordinate_y(F.col("e.b")).alias("y2"),
     ).filter(F.col("y1") != F.col("y2"))
 
     lo = F.ceil(F.least("y1", "y2") / F.lit(H))
     hi = F.floor(F.greatest("y1", "y2") / F.lit(H))
-    rows = edges.select(
-        "*",
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))).alias("r"),
-    )
+    rows = edges.filter(lo <= hi).select("*", F.explode(F.sequence(lo, hi)).alias("r"))
     line = F.col("r") * F.lit(H)
     crossing = (F.col("y1") <= line) != (F.col("y2") <= line)
     xc = F.col("x1") + (line - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
     crossings = rows.filter(crossing).select(*keys, "r", xc.alias("xc"))
 
     runs = crossings.groupBy(*keys, "r").agg(F.array_sort(F.collect_list("xc")).alias("xs"))
-    n_pairs = F.floor(F.size("xs") / 2).cast("int")
-    pair_index = F.when(n_pairs > 0, F.sequence(F.lit(0), n_pairs - 1)).otherwise(F.array().cast("array<int>"))
-    spans = runs.select(
-        *keys,
-        "r",
-        F.explode(
-            F.transform(pair_index, lambda i: F.struct(F.col("xs")[i * 2].alias("xa"), F.col("xs")[i * 2 + 1].alias("xb")))
-        ).alias("span"),
-    )
+    # even positions open a span, the next crossing closes it
+    starts = runs.select(*keys, "r", "xs", F.posexplode("xs").alias("i", "xa")).filter(F.col("i") % 2 == 0)
+    spans = starts.select(*keys, "r", "xa", F.col("xs")[F.col("i") + 1].alias("xb")).filter(F.col("xb").isNotNull())
 
     half_r = F.col("r") / F.lit(2.0)
-    qa = F.ceil(F.col("span.xa") / F.lit(W) - half_r)
-    qb = F.ceil(F.col("span.xb") / F.lit(W) - half_r) - 1
-    return spans.select(
+    qa = F.ceil(F.col("xa") / F.lit(W) - half_r)
+    qb = F.ceil(F.col("xb") / F.lit(W) - half_r) - 1
+    return spans.filter(qa <= qb).select(
         *keys,
-        F.explode(F.when(qa <= qb, F.sequence(qa, qb)).otherwise(F.array().cast("array<bigint>"))).alias("q"),
+        F.explode(F.sequence(qa, qb)).alias("q"),
         F.col("r").cast("bigint").alias("r"),
     )
 
@@ -104,8 +96,8 @@ def polyfill(df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: in
     same geometry appears once per part.
     """
     keys = list(keys)
-    parts = explode_parts(df, keys, geom_col)
-    return polyfill_parts(parts, [*keys, "part_index"], HexGrid.at(res))
+    rings = ring_rows(df, keys, geom_col)
+    return polyfill_rings(rings, [*keys, "part_index"], HexGrid.at(res))
 
 
 def polyfill_distinct(df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: int = 8) -> DataFrame:
