@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def box_statistics(rows: DataFrame, class_col: str, value_col: str) -> DataFrame:
+def box_statistics(rows: DataFrame, class_col: str, value_col: str, weight_col: str | None = None) -> DataFrame:
     """n, min, q1, median, q3, max, whiskers and outlier count per class.
 
     ``lower_whisker`` is the least value >= q1 - 1.5 IQR, ``upper_whisker``
     the greatest value <= q3 + 1.5 IQR, ``outliers`` the rows beyond them.
-    NULL values are ignored.
+    NULL values are ignored.  With ``weight_col`` each input row stands for
+    that many rows of the same value.
     """
-    values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
-    counts = values.groupBy("cls", "v").agg(F.count(F.lit(1)).alias("w"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v"), weight.alias("w0"))
+    counts = values.filter(F.col("v").isNotNull()).groupBy("cls", "v").agg(F.sum("w0").alias("w"))
     quart = counts.groupBy("cls").agg(
         F.sum("w").alias("n"),
         F.min("v").alias("min"),
@@ -63,10 +65,22 @@ def box_statistics(rows: DataFrame, class_col: str, value_col: str) -> DataFrame
     return out
 
 
-def approx_quartiles(rows: DataFrame, class_col: str, value_col: str, accuracy: int = 10000) -> DataFrame:
-    """Exact n and approximate quartiles per class (rank error about 1/accuracy)."""
-    values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
-    agg = values.groupBy("cls").agg(
+def approx_quartiles(
+    rows: DataFrame, class_col: str, value_col: str, weight_col: str | None = None, accuracy: int = 10000
+) -> DataFrame:
+    """Exact n and approximate quartiles per class (rank error about 1/accuracy).
+
+    With ``weight_col`` each row is repeated ``weight`` times inside its own
+    task, right before the quantile sketch's partial step; only sketches are
+    shuffled.
+    """
+    values = rows.select(
+        F.col(class_col).alias("cls"),
+        F.col(value_col).alias("v"),
+        (F.col(weight_col) if weight_col else F.lit(1)).cast("int").alias("w"),
+    ).filter(F.col("v").isNotNull())
+    repeated = values.select("cls", "w", F.explode(F.array_repeat(F.col("v"), F.col("w"))).alias("v"))
+    agg = repeated.groupBy("cls").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", list(QUARTILES), accuracy).alias("qs"),
     )

@@ -104,17 +104,15 @@ def tract_profile(
     )
 
 
-def top_unprotected_richness(overlay_rows: DataFrame, k: int = 100, codes: Iterable[str] = DEFAULT_PROTECTED_CODES) -> DataFrame:
-    """The ``k`` richest overlay cells with no row of status in ``codes``.
+def top_unprotected_cells(cells: DataFrame, richness: DataFrame, protected: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` richest of ``cells`` (distinct ``h8``) that are not in
+    ``protected``, ties by ``h8`` ascending.
 
-    Per cell: greatest non-null richness and whether any row is protected;
-    then a top-k (per-partition top-k and a merge, no full sort).
+    Richness is the greatest non-null z of the cell, reduced per cell before
+    the join; the top-k is a per-partition top-k and a merge, no full sort.
     """
-    per_cell = overlay_rows.groupBy("h8").agg(
-        F.max("richness").alias("richness"),
-        F.max(in_codes("gap_sts", codes).cast("int")).alias("covered"),
-    )
-    candidates = per_cell.filter((F.col("covered") == 0) & F.col("richness").isNotNull())
+    best = richness.groupBy("h8").agg(F.max("z").alias("richness")).filter(F.col("richness").isNotNull())
+    candidates = cells.join(protected, "h8", "left_anti").join(best, "h8", "inner")
     return candidates.select("h8", "richness").orderBy(F.desc("richness"), F.asc("h8")).limit(k)
 
 

@@ -2,18 +2,24 @@
 
 Every overlay row stands for one (tract cell x richness x area) combination,
 so area is "rows x cell area": a cell covered by several areas counts once
-per area, as the dashboard it serves always did.  All aggregations here are
-hash aggregates with a map-side partial step, so a hot category is
-pre-aggregated in every task before the shuffle.  Shares are computed with a
-window over the aggregated result, which holds one row per category (per
-state), never the input rows.
+per area, as the dashboard it serves always did.
+
+The functions take *weighted* overlay rows: each input row carries
+``rows`` (how many overlay rows it stands for), ``z_sum`` and ``z_n`` (sum
+and count of non-null richness over them).  :func:`hexatlas.operators.rollup.weighted_overlay`
+produces them without materialising the fan-out; :func:`as_weighted` turns
+materialised overlay rows into the same form.  All aggregations are hash
+aggregates with a map-side partial step, so a hot category is pre-aggregated
+in every task before the shuffle.  Shares are computed with a window over
+the aggregated result, which holds one row per category (per state), never
+the input rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexatlas.functions.constants import DEFAULT_PROTECTED_CODES, HECTARES_PER_CELL_RES8, MISSING_GAP_LABEL
@@ -34,19 +40,38 @@ def _check_column(column: str) -> None:
         raise ValueError(f"column must be one of {CATEGORY_COLUMNS}, got {column!r}")
 
 
-def category_summary(rows: DataFrame, column: str = "gap_sts", by: Iterable[str] = ()) -> DataFrame:
+def as_weighted(rows: DataFrame) -> DataFrame:
+    """Materialised overlay rows in weighted form (each row stands for one)."""
+    return rows.withColumns(
+        {
+            "rows": F.lit(1).cast("bigint"),
+            "z_sum": F.coalesce(F.col("richness"), F.lit(0.0)),
+            "z_n": F.col("richness").isNotNull().cast("bigint"),
+        }
+    )
+
+
+def _rows() -> Column:
+    return F.sum("rows")
+
+
+def _mean_richness() -> Column:
+    return F.when(F.sum("z_n") > 0, F.sum("z_sum") / F.sum("z_n"))
+
+
+def category_summary(weighted: DataFrame, column: str = "gap_sts", by: Iterable[str] = ()) -> DataFrame:
     """Area, mean richness, mean vulnerability and share per category.
 
-    ``rows`` are overlay rows (already restricted to a region).  NULL is its
-    own category.  ``by`` adds grouping columns (e.g. ``state``); shares are
-    then taken within each ``by`` group.
+    ``weighted`` are weighted overlay rows (already restricted to a region).
+    NULL is its own category.  ``by`` adds grouping columns (e.g. ``state``);
+    shares are then taken within each ``by`` group.
     """
     _check_column(column)
     by = list(by)
-    grouped = rows.groupBy(*by, F.col(column).alias("category")).agg(
-        cells_to_acres(F.count(F.lit(1))).alias("acres"),
-        F.avg("richness").alias("richness"),
-        F.avg("rpl_themes").alias("social_vulnerability"),
+    grouped = weighted.groupBy(*by, F.col(column).alias("category")).agg(
+        cells_to_acres(_rows()).alias("acres"),
+        _mean_richness().alias("richness"),
+        (F.sum(F.col("rpl_themes") * F.col("rows")) / _rows()).alias("social_vulnerability"),
     )
     total = F.sum("acres").over(Window.partitionBy(*by))
     return grouped.select(*by, "category", "acres", "richness", "social_vulnerability", (F.col("acres") / total).alias("percent"))
@@ -66,7 +91,7 @@ def selected_share(summary: DataFrame, codes: Iterable[str] = DEFAULT_PROTECTED_
 
 
 def area_share(
-    rows: DataFrame,
+    weighted: DataFrame,
     columns: Iterable[str],
     area_col: str = "area",
     percent_col: str = "area_percent",
@@ -75,7 +100,7 @@ def area_share(
     """Area (rows x ``hectares_per_cell`` x acres per hectare) and share of
     the total per combination of ``columns``."""
     columns = list(columns)
-    grouped = rows.groupBy(*columns).agg(cells_to_acres(F.count(F.lit(1)), hectares_per_cell).alias(area_col))
+    grouped = weighted.groupBy(*columns).agg(cells_to_acres(_rows(), hectares_per_cell).alias(area_col))
     total = F.sum(area_col).over(Window.partitionBy())
     return grouped.withColumn(percent_col, F.col(area_col) / total)
 
@@ -97,30 +122,31 @@ def chart_series(summary: DataFrame) -> DataFrame:
     )
 
 
-def protection_by_class(rows: DataFrame, codes: Iterable[str] = DEFAULT_PROTECTED_CODES) -> DataFrame:
+def protection_by_class(weighted: DataFrame, codes: Iterable[str] = DEFAULT_PROTECTED_CODES) -> DataFrame:
     """Area and protected area per social-vulnerability class of the rows."""
     codes = list(codes)
-    grouped = rows.groupBy(vulnerability_class("rpl_themes").alias("vulnerability")).agg(
-        cells_to_acres(F.count(F.lit(1))).alias("acres"),
-        cells_to_acres(F.count(F.when(in_codes("gap_sts", codes), F.lit(1)))).alias("protected_acres"),
+    protected_rows = F.coalesce(F.sum(F.when(in_codes("gap_sts", codes), F.col("rows"))), F.lit(0))
+    grouped = weighted.groupBy(vulnerability_class("rpl_themes").alias("vulnerability")).agg(
+        cells_to_acres(_rows()).alias("acres"),
+        cells_to_acres(protected_rows).alias("protected_acres"),
     )
     return grouped.withColumn("protected_percent", F.lit(100.0) * F.col("protected_acres") / F.col("acres"))
 
 
-def fanout_counts(rows: DataFrame) -> DataFrame:
+def fanout_counts(weighted: DataFrame) -> DataFrame:
     """Overlay rows per cell, ``(h8, n)``."""
-    return rows.groupBy("h8").agg(F.count(F.lit(1)).alias("n"))
+    return weighted.groupBy("h8").agg(_rows().cast("bigint").alias("n"))
 
 
-def fanout_top(rows: DataFrame, k: int = 5) -> DataFrame:
+def fanout_top(weighted: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cells with most overlay rows, ties by ``h8`` ascending.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a
     merge of k rows per partition, never a full sort.
     """
-    return fanout_counts(rows).orderBy(F.desc("n"), F.asc("h8")).limit(k)
+    return fanout_counts(weighted).orderBy(F.desc("n"), F.asc("h8")).limit(k)
 
 
-def fanout_histogram(rows: DataFrame) -> DataFrame:
+def fanout_histogram(weighted: DataFrame) -> DataFrame:
     """Number of cells per overlay-rows-per-cell value."""
-    return fanout_counts(rows).groupBy("n").agg(F.count(F.lit(1)).alias("cells"))
+    return fanout_counts(weighted).groupBy("n").agg(F.count(F.lit(1)).alias("cells"))

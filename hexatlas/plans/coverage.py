@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexatlas.functions.constants import ALL, DEFAULT_PROTECTED_CODES
 from hexatlas.functions.labels import vulnerability_class
-from hexatlas.operators import audit, boxstats, coverage
+from hexatlas.operators import audit, boxstats, coverage, rollup
 from hexatlas.operators import overlay as ov
 from hexatlas.sources.tables import read_table
 
@@ -54,8 +54,9 @@ def top_unprotected_richness_cells(
     codes: Iterable[str] = DEFAULT_PROTECTED_CODES,
 ) -> DataFrame:
     """Richest overlay cells not covered by an area with status in ``codes``."""
-    rows = ov.overlay(spark, base_dir, area_attributes=("gap_sts",))
-    return coverage.top_unprotected_richness(rows, k, codes)
+    inputs = ov.OverlayInputs.load(spark, base_dir)
+    cells = rollup.scored_tract_cells(inputs).select("h8").distinct()
+    return coverage.top_unprotected_cells(cells, inputs.richness, _protected(spark, base_dir, codes), k)
 
 
 def area_cell_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,20 +67,26 @@ def area_cell_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _complete_classed_rows(spark: SparkSession, base_dir: str, state: str) -> DataFrame:
-    rows = ov.region_rows(spark, base_dir, state).na.drop(how="any")
-    return rows.withColumn("vulnerability", vulnerability_class("rpl_themes"))
+def _complete_classed_weights(spark: SparkSession, base_dir: str, state: str) -> DataFrame:
+    weights = rollup.complete_richness_weights(ov.OverlayInputs.load(spark, base_dir), state)
+    return weights.withColumn("vulnerability", vulnerability_class("rpl_themes"))
 
 
 def class_distribution(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
     """Box-plot statistics of richness per vulnerability class of a state's
-    complete overlay rows."""
-    return boxstats.box_statistics(_complete_classed_rows(spark, base_dir, state), "vulnerability", "richness")
+    complete overlay rows (rows with no NULL in any geometry-free column).
+
+    The rows are never materialised: each (tract cell, richness value) comes
+    with its multiplicity, see :func:`hexatlas.operators.rollup.complete_richness_weights`.
+    """
+    classed = _complete_classed_weights(spark, base_dir, state)
+    return boxstats.box_statistics(classed, "vulnerability", "richness", weight_col="weight")
 
 
 def class_distribution_approx(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
     """Exact counts and approximate richness quartiles per vulnerability class."""
-    return boxstats.approx_quartiles(_complete_classed_rows(spark, base_dir, state), "vulnerability", "richness")
+    classed = _complete_classed_weights(spark, base_dir, state)
+    return boxstats.approx_quartiles(classed, "vulnerability", "richness", weight_col="weight")
 
 
 def overlay_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hexatlas.functions.constants import ALL, DEFAULT_PROTECTED_CODES
 from hexatlas.functions.labels import in_codes
 from hexatlas.operators import overlay as ov
+from hexatlas.operators import rollup
 from hexatlas.operators import summary as sm
 from hexatlas.session import staging_path
 
@@ -37,17 +38,21 @@ def region_overlay_rows(spark: SparkSession, base_dir: str, state: str = ALL) ->
     return ov.region_rows(spark, base_dir, state)
 
 
+def _weighted(spark: SparkSession, base_dir: str, state: str | None, columns: tuple[str, ...]) -> DataFrame:
+    """Weighted overlay rows (aggregates without the fan-out), see
+    :mod:`hexatlas.operators.rollup`."""
+    return rollup.weighted_overlay(ov.OverlayInputs.load(spark, base_dir), state, columns)
+
+
 def category_summary(spark: SparkSession, base_dir: str, state: str = ALL, column: str = "gap_sts") -> DataFrame:
     """Area, mean richness, mean vulnerability and share per protection
     status (``gap_sts``) or manager type (``mang_type``) in a state."""
-    rows = ov.overlay(spark, base_dir, state=state, area_attributes=(column,))
-    return sm.category_summary(rows, column)
+    return sm.category_summary(_weighted(spark, base_dir, state, (column,)), column)
 
 
 def category_summary_by_state(spark: SparkSession, base_dir: str, column: str = "gap_sts") -> DataFrame:
     """The category summary of every state at once, shares within each state."""
-    rows = ov.overlay(spark, base_dir, area_attributes=(column,))
-    return sm.category_summary(rows, column, by=["state"])
+    return sm.category_summary(_weighted(spark, base_dir, ALL, (column,)), column, by=["state"])
 
 
 def selected_share(
@@ -68,14 +73,13 @@ def selected_share_by_state(spark: SparkSession, base_dir: str, codes: Iterable[
 def gap_area_share(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
     """Area and share per protection status, taking only status, manager and
     id from the area table."""
-    rows = ov.overlay(spark, base_dir, state=state, area_attributes=("gap_sts", "mang_type"))
-    return sm.area_share(rows, ["gap_sts"])
+    return sm.area_share(_weighted(spark, base_dir, state, ("gap_sts",)), ["gap_sts"])
 
 
 def manager_gap_matrix(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
     """Overlay area cross-tabulated by manager type and protection status."""
-    rows = ov.overlay(spark, base_dir, state=state, area_attributes=("gap_sts", "mang_type"))
-    return sm.area_share(rows, ["mang_type", "gap_sts"], area_col="acres", percent_col="percent")
+    weighted = _weighted(spark, base_dir, state, ("mang_type", "gap_sts"))
+    return sm.area_share(weighted, ["mang_type", "gap_sts"], area_col="acres", percent_col="percent")
 
 
 def chart_gap_series(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
@@ -89,14 +93,24 @@ def feature_id_selection(
     state: str = ALL,
     codes: Iterable[str] = DEFAULT_PROTECTED_CODES,
 ) -> DataFrame:
-    """Distinct ids of areas touching a state's overlay with status in ``codes``."""
-    rows = ov.overlay(spark, base_dir, state=state, area_attributes=("gap_sts",))
-    return rows.filter(in_codes("gap_sts", codes)).select("row_n").distinct()
+    """Distinct ids of areas touching a state's overlay with status in ``codes``.
+
+    An area touches the overlay when one of its cells is a kept tract cell of
+    the state; richness never removes overlay rows, so it is not joined.
+    """
+    inputs = ov.OverlayInputs.load(spark, base_dir)
+    cells = rollup.scored_tract_cells(inputs, state).select("h8").distinct()
+    chosen = inputs.areas.select("row_n", "gap_sts").filter(in_codes("gap_sts", codes)).select("row_n")
+    bridge = inputs.area_cells.select("h8", "row_n").join(chosen, "row_n", "left_semi")
+    return bridge.join(cells, "h8", "left_semi").select("row_n").distinct()
 
 
 def region_tract_ids(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
-    """Distinct tract ids present in a state's overlay."""
-    return ov.overlay(spark, base_dir, state=state, area_attributes=()).select("fips").distinct()
+    """Distinct tract ids present in a state's overlay: every kept tract-cell
+    row yields at least one overlay row, so these are the scored tracts
+    having cells."""
+    inputs = ov.OverlayInputs.load(spark, base_dir)
+    return rollup.scored_tract_cells(inputs, state).select("fips").distinct()
 
 
 def vulnerability_protection_share(
@@ -106,8 +120,7 @@ def vulnerability_protection_share(
     codes: Iterable[str] = DEFAULT_PROTECTED_CODES,
 ) -> DataFrame:
     """Share of overlay area with status in ``codes`` per vulnerability class."""
-    rows = ov.overlay(spark, base_dir, state=state, area_attributes=("gap_sts",))
-    return sm.protection_by_class(rows, codes)
+    return sm.protection_by_class(_weighted(spark, base_dir, state, ("gap_sts",)), codes)
 
 
 def cell_lookup(spark: SparkSession, base_dir: str, cell: str, limit: int = 50) -> DataFrame:
@@ -118,19 +131,18 @@ def cell_lookup(spark: SparkSession, base_dir: str, cell: str, limit: int = 50)
 
 def fanout_top_cells(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Cells with the most overlay rows."""
-    return sm.fanout_top(ov.overlay(spark, base_dir, area_attributes=()), k)
+    return sm.fanout_top(_weighted(spark, base_dir, ALL, ()), k)
 
 
 def fanout_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of overlay rows per cell."""
-    return sm.fanout_histogram(ov.overlay(spark, base_dir, area_attributes=()))
+    return sm.fanout_histogram(_weighted(spark, base_dir, ALL, ()))
 
 
 def overlay_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the tract-cell table, rows of the overlay and distinct overlay cells."""
     inputs = ov.OverlayInputs.load(spark, base_dir)
-    rows = ov.build_overlay(inputs, area_attributes=())
-    counts = rows.groupBy("h8").agg(F.count(F.lit(1)).alias("n")).agg(
+    counts = sm.fanout_counts(rollup.weighted_overlay(inputs)).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("overlay_rows"),
         F.count(F.lit(1)).alias("distinct_cells"),
     )
