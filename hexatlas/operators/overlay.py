@@ -52,6 +52,12 @@ OVERLAY_COLUMNS = (
     "gis_acres",
 )
 
+#: Schema of geometry-free overlay rows.
+OVERLAY_SCHEMA = (
+    "state string, fips string, h8 string, richness double, row_n bigint, unit_nm string, "
+    "rpl_themes double, gap_sts string, mang_type string, gis_acres double"
+)
+
 #: Attribute columns taken from the protected-area table by default.
 AREA_ATTRIBUTES = ("gap_sts", "mang_type", "gis_acres")
 
@@ -119,10 +125,8 @@ def build_overlay(
     bridge = inputs.area_cells.select("h8", "row_n", "unit_nm").join(areas, "row_n", "left")
 
     joined = base.join(richness, "h8", "left").join(bridge, "h8", "left")
-    columns = [c for c in OVERLAY_COLUMNS if c in {"state", "fips", "h8", "richness", "row_n", "unit_nm", "rpl_themes", *attrs}]
-    if with_geom:
-        columns.append("geom")
-    return joined.select(*columns)
+    kept = set(OVERLAY_COLUMNS[:7]) | set(attrs)
+    return joined.select(*[c for c in (*OVERLAY_COLUMNS, "geom") if c in kept])
 
 
 def overlay(
@@ -162,8 +166,9 @@ def write_overlay(overlay_rows: DataFrame, path: str) -> str:
 
 
 def read_overlay(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
-    """Read a table written by :func:`write_overlay` back in overlay order."""
-    df = spark.read.parquet(path)
+    """Read a table written by :func:`write_overlay` back in overlay order
+    (with the declared schema, so partition values are never re-typed)."""
+    df = spark.read.schema(OVERLAY_SCHEMA).parquet(path)
     df = select_state(df, state)
     return df.select(*OVERLAY_COLUMNS)
 

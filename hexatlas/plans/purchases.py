@@ -9,7 +9,8 @@ from hexatlas.operators import geometry as geo
 from hexatlas.operators import purchases as lp
 from hexatlas.operators.polyfill import polyfill_distinct
 from hexatlas.session import staging_path
-from hexatlas.sources.tables import read_table
+from hexatlas.sources.tables import read_table, table_path
+from hexatlas.streaming.ingest import ingest
 
 #: Name of the catalog table written by :func:`land_purchase_load`.
 LAND_PURCHASE_TABLE = "land_purchases_lonlat"
@@ -90,9 +91,6 @@ def land_purchase_incremental_ingest(
     Re-running with the same ``table_root`` and ``checkpoint`` resumes where
     the previous run stopped.
     """
-    from hexatlas.sources.tables import table_path
-    from hexatlas.streaming.ingest import ingest
-
     root = table_root or staging_path(spark, "land_purchase_stream", unique=True)
     return ingest(
         spark,
