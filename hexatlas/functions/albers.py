@@ -9,8 +9,10 @@ WGS84 is taken as none.
 The inverse map computes longitude directly and latitude from the authalic
 latitude: a series start (three terms in e^2) followed by one Newton step of
 the exact relation between q and latitude, which brings the error far below
-1e-9 degrees.  Everything is plain arithmetic on Columns, so it runs inside
-the JVM, per row or inside ``transform`` over vertex arrays.
+1e-9 degrees.  The forward map (longitude/latitude -> metres) is closed form
+and lets longitude/latitude shapes be indexed on the equal-area grid.
+Everything is plain arithmetic on Columns, so it runs inside the JVM, per
+row or inside ``transform`` over vertex arrays.
 """
 
 from __future__ import annotations
@@ -120,3 +122,20 @@ def inverse_point(point: Column, p: AlbersParams = US_EQUAL_AREA) -> Column:
     """``struct(x, y)`` in metres -> ``struct(x=lon, y=lat)`` in degrees."""
     x, y = point["x"], point["y"]
     return F.struct(inverse_lon(x, y, p).alias("x"), inverse_lat(x, y, p).alias("y"))
+
+
+def _q_column(phi: Column, e: float) -> Column:
+    s = F.sin(phi)
+    e2 = e * e
+    return F.lit(1 - e2) * (
+        s / (F.lit(1.0) - F.lit(e2) * s * s)
+        - F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s) / (F.lit(1.0) + F.lit(e) * s))
+    )
+
+
+def forward_xy(lon: Column, lat: Column, p: AlbersParams = US_EQUAL_AREA) -> tuple[Column, Column]:
+    """Projected (x, y) metres of longitude/latitude degrees."""
+    d = derive(p)
+    rho = F.lit(d.a / d.n) * F.sqrt(F.lit(d.c) - F.lit(d.n) * _q_column(F.radians(lat), d.e))
+    theta = F.lit(d.n) * F.radians(lon - F.lit(d.lon0))
+    return rho * F.sin(theta), F.lit(d.rho0) - rho * F.cos(theta)

@@ -35,6 +35,11 @@ class HexGrid:
         side = math.sqrt(2 * cell_area_m2(res) / (3 * math.sqrt(3)))
         return cls(res=res, side=side, width=side * math.sqrt(3), height=1.5 * side)
 
+    @staticmethod
+    def cell_hectares(res: int) -> float:
+        """Area of one cell at ``res`` in hectares."""
+        return cell_area_m2(res) / 10000
+
     def centre_x(self, q: Column, r: Column) -> Column:
         return F.lit(self.width) * (q + r / F.lit(2.0))
 

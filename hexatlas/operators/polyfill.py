@@ -21,7 +21,7 @@ only the crossings of one row of one part.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,24 +47,33 @@ def _edges(coords: Column) -> Column:
     )
 
 
-def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid) -> DataFrame:
+#: A map of vertex coordinates onto the grid plane: (x, y) -> (x', y').
+Projection = Callable[[Column, Column], tuple[Column, Column]]
+
+
+def _endpoints(edges: DataFrame, keys: list[str], project: Projection | None) -> DataFrame:
+    x1, y1 = wkt.coordinate_x(F.col("e.a")), wkt.coordinate_y(F.col("e.a"))
+    x2, y2 = wkt.coordinate_x(F.col("e.b")), wkt.coordinate_y(F.col("e.b"))
+    if project is not None:
+        (x1, y1), (x2, y2) = project(x1, y1), project(x2, y2)
+    return edges.select(*keys, x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
+
+
+def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project: Projection | None = None) -> DataFrame:
     """Cells inside each part: ``keys``, ``q``, ``r``.
 
     ``rings`` has one row per ring with ``keys`` (which must identify the
     part) and ``coords`` (coordinate texts).  All rings of a part together
     decide inside/outside by the even-odd rule.  Within one part every cell
-    appears once.
+    appears once.  ``project`` maps vertices onto the grid plane first (for
+    geometries given in longitude/latitude); edges are straight lines between
+    the mapped vertices.
     """
     keys = list(keys)
     H, W = grid.height, grid.width
 
-    edges = rings.select(*keys, F.explode(_edges(F.col("coords"))).alias("e")).select(
-        *keys,
-        wkt.coordinate_x(F.col("e.a")).alias("x1"),
-        wkt.coordinate_y(F.col("e.a")).alias("y1"),
-        wkt.coordinate_x(F.col("e.b")).alias("x2"),
-        wkt.coordinate_y(F.col("e.b")).alias("y2"),
-    ).filter(F.col("y1") != F.col("y2"))
+    exploded = rings.select(*keys, F.explode(_edges(F.col("coords"))).alias("e"))
+    edges = _endpoints(exploded, keys, project).filter(F.col("y1") != F.col("y2"))
 
     lo = F.ceil(F.least("y1", "y2") / F.lit(H))
     hi = F.floor(F.greatest("y1", "y2") / F.lit(H))
@@ -89,7 +98,9 @@ def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid) -> Data
     )
 
 
-def polyfill(df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: int = 8) -> DataFrame:
+def polyfill(
+    df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: int = 8, project: Projection | None = None
+) -> DataFrame:
     """Cells of every part of every geometry: ``keys``, ``part_index``, ``q``, ``r``.
 
     ``keys`` must identify a row of ``df``.  A cell inside two parts of the
@@ -97,10 +108,12 @@ def polyfill(df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: in
     """
     keys = list(keys)
     rings = ring_rows(df, keys, geom_col)
-    return polyfill_rings(rings, [*keys, "part_index"], HexGrid.at(res))
+    return polyfill_rings(rings, [*keys, "part_index"], HexGrid.at(res), project)
 
 
-def polyfill_distinct(df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: int = 8) -> DataFrame:
+def polyfill_distinct(
+    df: DataFrame, keys: Iterable[str], geom_col: str = "geom", res: int = 8, project: Projection | None = None
+) -> DataFrame:
     """Distinct cells of each geometry (union over its parts): ``keys``, ``q``, ``r``."""
     keys = list(keys)
-    return polyfill(df, keys, geom_col, res).select(*keys, "q", "r").distinct()
+    return polyfill(df, keys, geom_col, res, project).select(*keys, "q", "r").distinct()

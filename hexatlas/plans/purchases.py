@@ -99,3 +99,23 @@ def land_purchase_incremental_ingest(
         checkpoint or f"{root}/checkpoint",
         max_files_per_trigger,
     )
+
+
+def purchase_summary_by_state_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current transactions per state and close year: count, reported acres,
+    amount, and how many are fee purchases or easements.
+
+    State codes are delivered with stray spaces and lower case, so they are
+    trimmed and upper-cased; only the current version of each transaction
+    counts, so revised deliveries are not double counted.
+    """
+    current = lp.current_versions(
+        read_table(spark, base_dir, "land_purchases", ["tpl_id", "fid", "source_date", "state", "close_year", "reported_acres", "amount", "purchase_type"])
+    )
+    return current.groupBy(F.upper(F.trim("state")).alias("state"), "close_year").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("reported_acres").alias("reported_acres"),
+        F.sum("amount").alias("amount"),
+        F.count(F.when(F.col("purchase_type") == "Fee", F.lit(1))).alias("fee_transactions"),
+        F.count(F.when(F.col("purchase_type") == "Easement", F.lit(1))).alias("easement_transactions"),
+    )

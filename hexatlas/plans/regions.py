@@ -1,14 +1,18 @@
-"""Region choices and region geometry from the county table."""
+"""Region choices, region geometry and county grid cells from the county table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hexatlas.functions.constants import ALL
+from hexatlas.functions import albers
+from hexatlas.functions.constants import ALL, DEFAULT_PROTECTED_CODES
+from hexatlas.functions.hexgrid import HexGrid
+from hexatlas.functions.labels import cells_to_acres, in_codes
 from hexatlas.operators import geometry as geo
+from hexatlas.operators.polyfill import polyfill_distinct
 from hexatlas.sources.tables import read_table
 
 
@@ -58,3 +62,52 @@ def region_bounds(
 ) -> DataFrame:
     """Bounding box (longitude, latitude) of a region selection, one row."""
     return geo.bounds(region_geometry(spark, base_dir, state, county, fips))
+
+
+def county_cells(spark: SparkSession, base_dir: str, state: str = ALL, res: int = 8) -> DataFrame:
+    """Index county shapes onto the equal-area hex grid.
+
+    County shapes are longitude/latitude; their vertices are projected onto
+    the equal-area plane of the area geometries (forward Albers) and filled
+    there, so county cells and area cells come from the same grid.
+    One row per (county, cell): fips, state, county, q, r, cell.
+    """
+    counties = read_table(spark, base_dir, "counties", ["fips", "state", "county", "shape"])
+    if state != ALL:
+        counties = counties.filter(F.col("state") == F.lit(state))
+    cells = polyfill_distinct(counties, ["fips", "state", "county"], "shape", res, project=albers.forward_xy)
+    return cells.withColumn("cell", HexGrid.at(res).cell_id(F.col("q"), F.col("r")))
+
+
+def county_protection_from_geometry(
+    spark: SparkSession,
+    base_dir: str,
+    state: str = ALL,
+    codes: Iterable[str] = DEFAULT_PROTECTED_CODES,
+    res: int = 8,
+) -> DataFrame:
+    """Per county: its grid cells, those inside a protected area with status
+    in ``codes``, their acres and the protected share, all from geometry.
+
+    Both layers are indexed on the same grid by polyfill, so this needs no
+    precomputed cell tables.  A cell inside several areas counts once.
+    """
+    counties = county_cells(spark, base_dir, state, res)
+    areas = read_table(spark, base_dir, "protected_areas", ["row_n", "gap_sts", "geom"]).filter(in_codes("gap_sts", codes))
+    covered = polyfill_distinct(areas, ["row_n"], res=res).select("q", "r").distinct().withColumn("protected", F.lit(1))
+    joined = counties.join(covered, ["q", "r"], "left")
+    counts = joined.groupBy("fips", "state", "county").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count("protected").alias("protected_cells"),
+    )
+    hectares = HexGrid.cell_hectares(res)
+    return counts.select(
+        "fips",
+        "state",
+        "county",
+        "cells",
+        "protected_cells",
+        cells_to_acres(F.col("cells"), hectares).alias("acres"),
+        cells_to_acres(F.col("protected_cells"), hectares).alias("protected_acres"),
+        (F.col("protected_cells") / F.col("cells")).alias("protected_share"),
+    )

@@ -12,7 +12,7 @@ from hexatlas.functions import wkt
 from hexatlas.functions.hexgrid import HexGrid
 from hexatlas.operators import geometry as geo
 from hexatlas.operators.polyfill import polyfill, polyfill_distinct
-from hexatlas.plans import areas, purchases
+from hexatlas.plans import areas, purchases, regions
 from hexatlas.sources.tables import read_table
 
 from brute import cells_in_part, forward_albers, parse_wkt
@@ -225,3 +225,38 @@ def test_polyfill_other_resolutions(spark, res):
         for part in parse_wkt(text) or []:
             want |= {(key, q, r) for q, r in cells_in_part(part, res)}
     assert got == want
+
+
+def _lonlat_rings_to_plane(part):
+    return [[forward_albers(lon, lat) for lon, lat in ring] for ring in part]
+
+
+def test_county_cells_match_brute_force(spark, sf0001):
+    got = {(r.fips, r.q, r.r) for r in regions.county_cells(spark, sf0001, state="Northmark").collect()}
+    want = set()
+    for fips, state, shape in read_table(spark, sf0001, "counties", ["fips", "state", "shape"]).collect():
+        if state != "Northmark":
+            continue
+        for part in parse_wkt(shape) or []:
+            want |= {(fips, q, r) for q, r in cells_in_part(_lonlat_rings_to_plane(part))}
+    assert got == want and got
+
+
+def test_county_protection_from_geometry(spark, sf0001):
+    rows = {r.fips: r for r in regions.county_protection_from_geometry(spark, sf0001, "Northmark", ["1", "2", "3"]).collect()}
+    covered = set()
+    for _, gap, text in read_table(spark, sf0001, "protected_areas", ["row_n", "gap_sts", "geom"]).collect():
+        if gap in ("1", "2", "3"):
+            for part in parse_wkt(text) or []:
+                covered |= cells_in_part(part)
+    want = {}
+    for fips, state, shape in read_table(spark, sf0001, "counties", ["fips", "state", "shape"]).collect():
+        if state != "Northmark":
+            continue
+        cells = set()
+        for part in parse_wkt(shape) or []:
+            cells |= cells_in_part(_lonlat_rings_to_plane(part))
+        if cells:
+            want[fips] = (len(cells), len(cells & covered))
+    assert {f: (r.cells, r.protected_cells) for f, r in rows.items()} == want
+    assert all(math.isclose(r.protected_share, r.protected_cells / r.cells) for r in rows.values())
