@@ -20,7 +20,7 @@ PARTS_TYPE = f"array<array<array<{POINT_TYPE}>>>"
 
 _TYPE_RE = r"^\s*([A-Za-z]+)"
 _TAG_RE = r"^\s*[A-Za-z]+((\s+[ZzMm]+)?)\s*"
-_BODY_RE = r"^\s*[A-Za-z]+(\s+[ZzMm]+)?\s*(.*?)\s*$"
+_BODY_RE = r"^\s*[A-Za-z]+(\s+[ZzMm]+)?\s*(.*)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +58,7 @@ def part_texts(wkt: Column | str) -> Column:
     inner = F.regexp_replace(as_multi, r"^\(\(\(|\)\)\)$", "")
     return (
         F.when(wkt.isNull(), F.lit(None).cast("array<string>"))
-        .when(F.upper(body) == "EMPTY", F.array().cast("array<string>"))
+        .when(F.upper(F.trim(tight)) == "EMPTY", F.array().cast("array<string>"))
         .when(kind.isin("POLYGON", "MULTIPOLYGON"), F.split(inner, PART_SEPARATOR))
         .otherwise(F.lit(None).cast("array<string>"))
     )

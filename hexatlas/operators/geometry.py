@@ -6,10 +6,10 @@ a generator over a ``split`` result, so whole-stage code generation covers
 it and no geometry is ever held as a nested object per row.  Bounds are a
 partial/final aggregate over vertex rows.
 
-Geometry tables are often a few large rows (one area can have thousands of
-vertices), so when the input arrives in fewer partitions than the session's
-parallelism, part rows are spread over the cluster before the per-vertex
-work starts.
+Geometry tables are small in rows but heavy in text (one area can have
+thousands of vertices), so when the input arrives in fewer partitions than
+the session's parallelism, rows are spread over the cluster before any text
+is parsed.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def explode_part_texts(df: DataFrame, keys: Iterable[str], geom_col: str = "geom
     """One row per polygon part: ``keys``, ``part_index`` (0-based, text
     order) and ``part_text``.  NULL and EMPTY geometries give no rows."""
     keys = list(keys)
-    parts = df.select(*keys, F.posexplode(wkt.part_texts(geom_col)).alias("part_index", "part_text"))
-    return spread(parts.withColumn("part_index", F.col("part_index").cast("int")))
+    rows = spread(df.select(*keys, geom_col))
+    parts = rows.select(*keys, F.posexplode(wkt.part_texts(geom_col)).alias("part_index", "part_text"))
+    return parts.withColumn("part_index", F.col("part_index").cast("int"))
 
 
 def ring_rows(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
