@@ -158,7 +158,7 @@ def write_overlay(overlay_rows: DataFrame, path: str) -> str:
     """
     (
         overlay_rows.sortWithinPartitions("state", "h8")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("state")
         .parquet(path)
     )

@@ -11,6 +11,7 @@ in any grouping, or merging a batch twice, gives the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,10 +94,12 @@ def polygons_to_cells(rows: DataFrame, res: int = 8) -> DataFrame:
 class VersionedTable:
     """A table kept as numbered Parquet versions under one root folder.
 
-    Each merge writes a complete new version (``version=N``) and readers take
-    the highest version whose write committed (Spark's ``_SUCCESS`` marker),
-    so a merge that dies midway leaves the previous version in force.  Old
-    versions are kept; they are this job's history.
+    Each merge writes a complete new version into a folder of its own
+    (``version=N-<attempt id>``); a version counts once its write committed
+    (Spark's ``_SUCCESS`` marker), and readers take the highest committed
+    version.  A merge that dies midway leaves an uncommitted folder that is
+    never read and the previous version stays in force; nothing is ever
+    overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "tpl_id"):
@@ -109,26 +112,28 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
+    def committed(self) -> dict[int, str]:
+        """Committed version number -> its folder."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
-            return []
-        found = []
+            return {}
+        found: dict[int, str] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("version="):
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+                    number = int(name.split("=", 1)[1].split("-", 1)[0])
+                    found.setdefault(number, f"{self.root}/{name}")
+        return found
 
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return sorted(self.committed())
 
     def read(self) -> DataFrame | None:
-        versions = self.versions()
-        return self.spark.read.parquet(self.path_of(versions[-1])) if versions else None
+        committed = self.committed()
+        return self.spark.read.parquet(committed[max(committed)]) if committed else None
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Upsert ``batch`` by key and commit it as a new version.
@@ -137,11 +142,13 @@ class VersionedTable:
         + 1); when that version already committed, the merge is skipped, so
         a replayed batch is not applied twice.
         """
-        versions = self.versions()
-        if version is not None and version in versions:
+        committed = self.committed()
+        if version is not None and version in committed:
             return version
-        new_version = version if version is not None else (versions[-1] + 1 if versions else 1)
-        current = self.spark.read.parquet(self.path_of(versions[-1])) if versions else None
+        latest = max(committed) if committed else None
+        new_version = version if version is not None else (latest + 1 if latest is not None else 1)
+        current = self.spark.read.parquet(committed[latest]) if latest is not None else None
         combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-        current_versions(combined, self.key).write.mode("overwrite").parquet(self.path_of(new_version))
+        target = f"{self.root}/version={new_version:08d}-{uuid.uuid4().hex[:12]}"
+        current_versions(combined, self.key).write.mode("errorifexists").parquet(target)
         return new_version

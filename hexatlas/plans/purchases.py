@@ -9,7 +9,8 @@ from hexatlas.operators import geometry as geo
 from hexatlas.operators import purchases as lp
 from hexatlas.operators.polyfill import polyfill_distinct
 from hexatlas.session import staging_path
-from hexatlas.sources.tables import read_table, table_path
+from hexatlas.sources import sinks
+from hexatlas.sources.tables import read_table, table_path, table_schema
 from hexatlas.streaming.ingest import ingest
 
 #: Name of the catalog table written by :func:`land_purchase_load`.
@@ -23,11 +24,14 @@ def land_purchase_load(
     path: str | None = None,
 ) -> DataFrame:
     """Read the deliveries with their declared schema, convert the geometry to
-    longitude/latitude and overwrite the named table (stored at ``path``)."""
+    longitude/latitude and make the named table hold them.
+
+    The rows are written to a fresh location (``path``) and the catalog entry
+    is replaced to point there, so earlier loads stay intact on disk.
+    """
     path = path or staging_path(spark, table_name)
-    rows = lp.reproject_rows(read_table(spark, base_dir, "land_purchases"))
-    rows.write.mode("overwrite").option("path", path).saveAsTable(table_name)
-    return spark.table(table_name)
+    lp.reproject_rows(read_table(spark, base_dir, "land_purchases")).write.mode("errorifexists").parquet(path)
+    return sinks.replace_table(spark, table_name, path, table_schema("land_purchases"))
 
 
 def land_purchase_reproject(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def land_purchase_reproject(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_purchase_current(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert every delivery into the current-version table and return it:
     one row per transaction, its newest delivery."""
-    table = lp.VersionedTable(spark, table_root or staging_path(spark, "land_purchase_current", unique=True))
+    table = lp.VersionedTable(spark, table_root or staging_path(spark, "land_purchase_current"))
     table.merge(read_table(spark, base_dir, "land_purchases"))
     return table.read()
 
@@ -49,7 +53,7 @@ def polygons_to_cells(spark: SparkSession, base_dir: str, res: int = 8, path: st
     outlines, write the cell table as Parquet and return it."""
     path = path or staging_path(spark, f"purchase_cells_res{res}")
     cells = lp.polygons_to_cells(read_table(spark, base_dir, "land_purchases"), res)
-    cells.write.mode("overwrite").parquet(path)
+    cells.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -59,7 +63,7 @@ def purchase_cells_current(spark: SparkSession, base_dir: str, res: int = 8, pat
     path = path or staging_path(spark, f"purchase_cells_current_res{res}")
     current = lp.current_versions(read_table(spark, base_dir, "land_purchases", ["tpl_id", "fid", "source_date", "geom"]))
     cells = lp.cells_of_purchases(current, ["tpl_id", "fid", "source_date"], res)
-    cells.select("tpl_id", "fid", "source_date", "h8").write.mode("overwrite").parquet(path)
+    cells.select("tpl_id", "fid", "source_date", "h8").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -91,7 +95,7 @@ def land_purchase_incremental_ingest(
     Re-running with the same ``table_root`` and ``checkpoint`` resumes where
     the previous run stopped.
     """
-    root = table_root or staging_path(spark, "land_purchase_stream", unique=True)
+    root = table_root or staging_path(spark, "land_purchase_stream")
     return ingest(
         spark,
         table_path(base_dir, "land_purchases"),

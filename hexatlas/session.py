@@ -71,11 +71,11 @@ def staging_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def staging_path(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """Path of a named staged table under :func:`staging_root`.
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A fresh path for a staged table named ``name`` under :func:`staging_root`.
 
-    ``unique=True`` appends a random suffix, for tables that must not be
-    shared between concurrent runs.
+    Every call gives a new folder (random suffix), so a job never writes over
+    files that another run made: writers here never delete, they fail if the
+    target exists.
     """
-    suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
-    return f"{staging_root(spark)}/hexatlas/{name}{suffix}"
+    return f"{staging_root(spark)}/hexatlas/{name}-{uuid.uuid4().hex[:12]}"

@@ -37,7 +37,11 @@ def spark() -> SparkSession:
         "local[8]",
         app_name="hexatlas-tests",
         shuffle_partitions=8,
-        conf={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g"},
+        conf={
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="hexatlas-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
