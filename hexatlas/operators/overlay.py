@@ -24,8 +24,11 @@ Plan shape, chosen for scale:
   is the same, and the bridge has no NULL ``row_n`` to pile into one task.
   One very large area can hold a big share of the bridge; adaptive skew-join
   splitting divides that partition.
-* Both cell joins use the key ``h8``: the tract side is shuffled once and the
-  second join reuses that partitioning.
+* Both cell joins use the key ``h8``.  A cell with very many richness or
+  area-cell rows would put all its output in one task (adaptive execution
+  does not split the right side of a left join), so such cells are found
+  first (a bounded top-k of per-cell counts) and joined salted over many
+  tasks; all other cells take the plain join.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexatlas.functions.constants import ALL
+from hexatlas.operators.skew import left_join_split_hot
 from hexatlas.sources.tables import read_table
 
 #: Output columns of the overlay, in order (``geom`` only when requested).
@@ -108,12 +112,15 @@ def build_overlay(
     state: str | None = None,
     area_attributes: tuple[str, ...] = AREA_ATTRIBUTES,
     with_geom: bool = False,
+    hot_key_rows: int | None = 100_000,
 ) -> DataFrame:
     """Join the five inputs into the overlay (see module docstring).
 
     ``state`` restricts the tract cells first; the filter reaches the Parquet
     scan of ``tract_cells``.  ``area_attributes`` narrows what is taken from
-    the area table (the row count does not depend on it).
+    the area table (the row count does not depend on it).  Cells with at
+    least ``hot_key_rows`` richness or area-cell rows are joined salted over
+    many tasks (:mod:`hexatlas.operators.skew`); ``None`` turns that off.
     """
     base = select_state(normalised_tract_cells(inputs.tract_cells), state)
     base = base.join(kept_scores(inputs.scores), "fips", "inner")
@@ -124,7 +131,11 @@ def build_overlay(
     areas = inputs.areas.select("row_n", *attrs)
     bridge = inputs.area_cells.select("h8", "row_n", "unit_nm").join(areas, "row_n", "left")
 
-    joined = base.join(richness, "h8", "left").join(bridge, "h8", "left")
+    if hot_key_rows is None:
+        joined = base.join(richness, "h8", "left").join(bridge, "h8", "left")
+    else:
+        joined = left_join_split_hot(base, richness, "h8", min_rows=hot_key_rows)
+        joined = left_join_split_hot(joined, bridge, "h8", min_rows=hot_key_rows)
     kept = set(OVERLAY_COLUMNS[:7]) | set(attrs)
     return joined.select(*[c for c in (*OVERLAY_COLUMNS, "geom") if c in kept])
 

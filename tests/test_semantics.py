@@ -163,3 +163,23 @@ def test_state_filter_reaches_the_scan(spark, sf001):
 def test_summary_reads_no_geometry(spark, sf001):
     plan = _plan(dashboard.category_summary(spark, sf001, "Northmark"))
     assert "geom" not in plan
+
+
+def test_hot_key_split_equals_plain_left_join(spark):
+    from hexatlas.operators.skew import left_join_split_hot
+
+    # key "h" is hot on the right; "n" has no right rows; repeats on both sides
+    left = spark.createDataFrame([("h", 1), ("h", 1), ("c", 2), ("n", 3), (None, 4)], "k string, a int")
+    right = spark.createDataFrame([("h", i % 3) for i in range(40)] + [("c", 7), ("c", 7), (None, 9)], "k string, b int")
+    plain = left.join(right, "k", "left")
+    split = left_join_split_hot(left, right, "k", min_rows=10, max_hot_keys=5, buckets=4)
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_overlay_with_forced_hot_cells_is_unchanged(spark, odd_dir):
+    from hexatlas.operators.overlay import OverlayInputs, build_overlay
+
+    inputs = OverlayInputs.load(spark, odd_dir)
+    plain = build_overlay(inputs, hot_key_rows=None).collect()
+    salted = build_overlay(inputs, hot_key_rows=2).collect()
+    assert sorted(map(tuple, salted), key=str) == sorted(map(tuple, plain), key=str)
