@@ -71,3 +71,21 @@ def read_table(
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
+
+
+def register_views(spark: SparkSession, base_dir: str, names: Sequence[str] | None = None, prefix: str = "") -> list[str]:
+    """Register the tables under ``base_dir`` as temporary views (named
+    ``prefix + table``) so they can be queried with ``spark.sql``."""
+    registered = []
+    for name in names or SCHEMAS:
+        view = f"{prefix}{name}"
+        read_table(spark, base_dir, name).createOrReplaceTempView(view)
+        registered.append(view)
+    return registered
+
+
+def run_sql(spark: SparkSession, base_dir: str, query: str) -> DataFrame:
+    """Run a Spark SQL ``query`` over the tables under ``base_dir``, each
+    registered as a view under its own name."""
+    register_views(spark, base_dir)
+    return spark.sql(query)

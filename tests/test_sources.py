@@ -77,3 +77,24 @@ def test_partitioned_extract_republished(spark, sf0001):
     assert a.count() == b.count() == spark.table("hex_republish_test").count()
     one_state = spark.table("hex_republish_test").filter("state = 'Northmark' AND gap_sts IS NULL")
     assert "PartitionFilters" in one_state._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sql_over_registered_tables(spark, sf001):
+    from hexatlas.plans import dashboard
+    from hexatlas.plans.areas import __file__ as plans_file
+    from hexatlas.sources.tables import run_sql
+
+    text = open(os.path.join(os.path.dirname(plans_file), "region_overlay_rows.sql")).read()
+    got = run_sql(spark, sf001, text).collect()
+    same_rows(got, dashboard.region_overlay_rows(spark, sf001, "Northmark").collect())
+
+
+def test_natural_join(spark):
+    from hexatlas.operators.joins import natural_join
+
+    a = spark.createDataFrame([("x", 1, "p"), ("y", 2, "q")], "h8 string, n int, s string")
+    b = spark.createDataFrame([("x", 1, 9.0), ("x", 2, 8.0)], "h8 string, n int, v double")
+    assert natural_join(a, b).collect() == [("x", 1, "p", 9.0)]
+    assert natural_join(a, b, "left").count() == 2
+    with pytest.raises(ValueError):
+        natural_join(a, spark.createDataFrame([(1.0,)], "w double"))
