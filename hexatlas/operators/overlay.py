@@ -185,6 +185,12 @@ def read_overlay(spark: SparkSession, path: str, state: str | None = None) -> Da
 
 
 def attach_geometry(overlay_rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add each row's area geometry (``geom``) by ``row_n``."""
+    """Add each row's area geometry (``geom``) by ``row_n``.
+
+    Rows without an area (NULL ``row_n``, often a large share: every cell
+    outside all areas) skip the join instead of all hashing to one task.
+    """
     geoms = areas.select("row_n", "geom")
-    return overlay_rows.join(geoms, "row_n", "left").select(*OVERLAY_COLUMNS, "geom")
+    with_area = overlay_rows.filter(F.col("row_n").isNotNull()).join(geoms, "row_n", "left")
+    without = overlay_rows.filter(F.col("row_n").isNull()).withColumn("geom", F.lit(None).cast("string"))
+    return with_area.select(*OVERLAY_COLUMNS, "geom").unionByName(without.select(*OVERLAY_COLUMNS, "geom"))
