@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexatlas.functions.hexgrid import HexGrid
+from hexatlas.functions.labels import cells_to_acres
 from hexatlas.operators import geometry as geo
 from hexatlas.operators import purchases as lp
 from hexatlas.operators.polyfill import polyfill_distinct
@@ -123,3 +125,32 @@ def purchase_summary_by_state_year(spark: SparkSession, base_dir: str) -> DataFr
         F.count(F.when(F.col("purchase_type") == "Fee", F.lit(1))).alias("fee_transactions"),
         F.count(F.when(F.col("purchase_type") == "Easement", F.lit(1))).alias("easement_transactions"),
     )
+
+
+def purchase_new_land_by_state_year(spark: SparkSession, base_dir: str, res: int = 8) -> DataFrame:
+    """Land that purchases add to protection, per state and close year.
+
+    Cells are the distinct grid cells of the current purchases of a state and
+    year (a cell bought twice counts once); new cells are those not inside
+    any protected area.  Both layers are indexed by the same polyfill, and
+    the area cells are reduced to distinct cells before the anti-join.
+    """
+    current = lp.current_versions(read_table(spark, base_dir, "land_purchases", ["tpl_id", "fid", "source_date", "state", "close_year", "geom"]))
+    current = current.withColumn("state", F.upper(F.trim("state")))
+    cells = polyfill_distinct(current, ["tpl_id", "state", "close_year"], res=res).select("state", "close_year", "q", "r").distinct()
+    areas = read_table(spark, base_dir, "protected_areas", ["row_n", "geom"])
+    area_cells = polyfill_distinct(areas, ["row_n"], res=res).select("q", "r").distinct().withColumn("in_area", F.lit(1))
+    flagged = cells.join(area_cells, ["q", "r"], "left")
+    hectares = HexGrid.cell_hectares(res)
+    counts = flagged.groupBy("state", "close_year").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count(F.when(F.col("in_area").isNull(), F.lit(1))).alias("new_cells"),
+    )
+    return counts.select(
+        "state",
+        "close_year",
+        "cells",
+        "new_cells",
+        cells_to_acres(F.col("new_cells"), hectares).alias("new_acres"),
+        (F.col("new_cells") / F.col("cells")).alias("new_share"),
+    )

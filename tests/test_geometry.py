@@ -260,3 +260,22 @@ def test_county_protection_from_geometry(spark, sf0001):
             want[fips] = (len(cells), len(cells & covered))
     assert {f: (r.cells, r.protected_cells) for f, r in rows.items()} == want
     assert all(math.isclose(r.protected_share, r.protected_cells / r.cells) for r in rows.values())
+
+
+def test_purchase_new_land_by_state_year(spark, odd_dir):
+    rows = {(r.state, r.close_year): r for r in purchases.purchase_new_land_by_state_year(spark, odd_dir).collect()}
+    area_cells = set()
+    for _, text in read_table(spark, odd_dir, "protected_areas", ["row_n", "geom"]).collect():
+        for part in parse_wkt(text) or []:
+            area_cells |= cells_in_part(part)
+    want = {}
+    for r in purchases.land_purchase_current(spark, odd_dir).collect():
+        key = (r.state.strip().upper(), r.close_year)
+        for part in parse_wkt(r.geom) or []:
+            want.setdefault(key, set()).update(cells_in_part(part))
+    want = {k: v for k, v in want.items() if v}
+    assert set(rows) == set(want)
+    for k, cells in want.items():
+        assert rows[k].cells == len(cells)
+        assert rows[k].new_cells == len(cells - area_cells)
+        assert math.isclose(rows[k].new_share, len(cells - area_cells) / len(cells))
