@@ -107,14 +107,89 @@ def select_state(df: DataFrame, state: str | None, column: str = "state") -> Dat
     return df.filter(F.col(column) == F.lit(state))
 
 
+@dataclass(frozen=True)
+class PreparedOverlay:
+    """The overlay's three cell-keyed relations, ready to be joined on ``h8``.
+
+    * ``base``: kept tract-cell rows (repeats kept) with ``h8`` lower-cased
+      and their score: state, fips, h8, rpl_themes;
+    * ``richness``: h8, z;
+    * ``bridge``: area-cell rows with their area's attributes (NULL for an
+      unknown area): h8, row_n, unit_nm, gap_sts, mang_type, gis_acres.
+
+    Built lazily from the raw tables (:meth:`from_inputs`), or read from
+    tables written bucketed by ``h8`` (:func:`write_bucketed`,
+    :meth:`from_tables`), in which case every join and per-cell aggregate on
+    ``h8`` runs without a shuffle.
+    """
+
+    base: DataFrame
+    richness: DataFrame
+    bridge: DataFrame
+
+    @classmethod
+    def from_inputs(cls, inputs: OverlayInputs) -> "PreparedOverlay":
+        base = normalised_tract_cells(inputs.tract_cells).join(kept_scores(inputs.scores), "fips", "inner")
+        areas = inputs.areas.select("row_n", *AREA_ATTRIBUTES)
+        bridge = inputs.area_cells.select("h8", "row_n", "unit_nm").join(areas, "row_n", "left")
+        return cls(
+            base=base.select("state", "fips", "h8", "rpl_themes"),
+            richness=inputs.richness.select("h8", "z"),
+            bridge=bridge.select("h8", "row_n", "unit_nm", *AREA_ATTRIBUTES),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, base_dir: str) -> "PreparedOverlay":
+        return cls.from_inputs(OverlayInputs.load(spark, base_dir))
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, prefix: str) -> "PreparedOverlay":
+        """Read the tables written by :func:`write_bucketed` under ``prefix``."""
+        return cls(
+            base=spark.table(f"{prefix}_base"),
+            richness=spark.table(f"{prefix}_richness"),
+            bridge=spark.table(f"{prefix}_bridge"),
+        )
+
+    def for_state(self, state: str | None) -> DataFrame:
+        """Kept tract-cell rows of one state (``"All"`` = every state)."""
+        return select_state(self.base, state)
+
+
+def write_bucketed(prepared: PreparedOverlay, prefix: str, root: str, buckets: int) -> PreparedOverlay:
+    """Write the three relations as catalog tables bucketed and sorted by
+    ``h8`` (``{prefix}_base``, ``{prefix}_richness``, ``{prefix}_bridge``,
+    stored under ``root``), and return them read back.
+
+    With the same bucket count on all three, the overlay's cell joins and
+    per-cell aggregates read co-partitioned data and need no exchange.  Size
+    ``buckets`` so that one bucket of the largest table is a few hundred MB.
+    Each table name is (re)pointed at its new folder; earlier files stay.
+    """
+    spark = prepared.base.sparkSession
+    for part, df in (("base", prepared.base), ("richness", prepared.richness), ("bridge", prepared.bridge)):
+        name = f"{prefix}_{part}"
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table; refusing to replace it")
+            spark.sql(f"DROP TABLE {name}")
+        (
+            df.write.mode("errorifexists")
+            .bucketBy(buckets, "h8")
+            .sortBy("h8")
+            .option("path", f"{root}/{part}")
+            .saveAsTable(name)
+        )
+    return PreparedOverlay.from_tables(spark, prefix)
+
+
 def build_overlay(
-    inputs: OverlayInputs,
+    source: OverlayInputs | PreparedOverlay,
     state: str | None = None,
     area_attributes: tuple[str, ...] = AREA_ATTRIBUTES,
-    with_geom: bool = False,
     hot_key_rows: int | None = 100_000,
 ) -> DataFrame:
-    """Join the five inputs into the overlay (see module docstring).
+    """Join the inputs into the overlay (see module docstring).
 
     ``state`` restricts the tract cells first; the filter reaches the Parquet
     scan of ``tract_cells``.  ``area_attributes`` narrows what is taken from
@@ -122,22 +197,18 @@ def build_overlay(
     least ``hot_key_rows`` richness or area-cell rows are joined salted over
     many tasks (:mod:`hexatlas.operators.skew`); ``None`` turns that off.
     """
-    base = select_state(normalised_tract_cells(inputs.tract_cells), state)
-    base = base.join(kept_scores(inputs.scores), "fips", "inner")
-
-    richness = inputs.richness.select("h8", F.col("z").alias("richness"))
-
-    attrs = list(area_attributes) + (["geom"] if with_geom else [])
-    areas = inputs.areas.select("row_n", *attrs)
-    bridge = inputs.area_cells.select("h8", "row_n", "unit_nm").join(areas, "row_n", "left")
+    prepared = source if isinstance(source, PreparedOverlay) else PreparedOverlay.from_inputs(source)
+    base = prepared.for_state(state)
+    richness = prepared.richness.select("h8", F.col("z").alias("richness"))
+    bridge = prepared.bridge.select("h8", "row_n", "unit_nm", *area_attributes)
 
     if hot_key_rows is None:
         joined = base.join(richness, "h8", "left").join(bridge, "h8", "left")
     else:
         joined = left_join_split_hot(base, richness, "h8", min_rows=hot_key_rows)
         joined = left_join_split_hot(joined, bridge, "h8", min_rows=hot_key_rows)
-    kept = set(OVERLAY_COLUMNS[:7]) | set(attrs)
-    return joined.select(*[c for c in (*OVERLAY_COLUMNS, "geom") if c in kept])
+    kept = set(OVERLAY_COLUMNS[:7]) | set(area_attributes)
+    return joined.select(*[c for c in OVERLAY_COLUMNS if c in kept])
 
 
 def overlay(
@@ -145,11 +216,9 @@ def overlay(
     base_dir: str,
     state: str | None = None,
     area_attributes: tuple[str, ...] = AREA_ATTRIBUTES,
-    with_geom: bool = False,
 ) -> DataFrame:
     """Read the inputs under ``base_dir`` and return the (lazy) overlay."""
-    inputs = OverlayInputs.load(spark, base_dir, with_geom=with_geom)
-    return build_overlay(inputs, state=state, area_attributes=area_attributes, with_geom=with_geom)
+    return build_overlay(OverlayInputs.load(spark, base_dir), state=state, area_attributes=area_attributes)
 
 
 def region_rows(spark: SparkSession, base_dir: str, state: str | None = ALL) -> DataFrame:

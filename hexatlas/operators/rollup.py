@@ -25,14 +25,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexatlas.operators.overlay import OverlayInputs, kept_scores, normalised_tract_cells, select_state
-
-
-def scored_tract_cells(inputs: OverlayInputs, state: str | None = None) -> DataFrame:
-    """Kept tract-cell rows (repeats kept) with their score: the rows the
-    overlay starts from."""
-    base = select_state(normalised_tract_cells(inputs.tract_cells), state)
-    return base.join(kept_scores(inputs.scores), "fips", "inner")
+from hexatlas.operators.overlay import PreparedOverlay
 
 
 def richness_per_cell(richness: DataFrame) -> DataFrame:
@@ -44,21 +37,17 @@ def richness_per_cell(richness: DataFrame) -> DataFrame:
     )
 
 
-def area_rows_per_cell(inputs: OverlayInputs, columns: Iterable[str]) -> DataFrame:
+def area_rows_per_cell(bridge: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Per (cell, attribute values): number of area-cell rows.
 
-    Attributes come from the area table by ``row_n``; an area-cell row whose
-    area is unknown gets NULL attributes, as in the overlay.
+    ``bridge`` carries each area-cell row's area attributes (NULL for an
+    unknown area, as in the overlay).
     """
     columns = list(columns)
-    bridge = inputs.area_cells.select("h8", "row_n")
-    if columns:
-        attrs = inputs.areas.select("row_n", *columns)
-        bridge = bridge.join(attrs, "row_n", "left")
     return bridge.groupBy("h8", *columns).agg(F.count(F.lit(1)).alias("a_rows"))
 
 
-def weighted_overlay(inputs: OverlayInputs, state: str | None = None, columns: Iterable[str] = ()) -> DataFrame:
+def weighted_overlay(prepared: PreparedOverlay, state: str | None = None, columns: Iterable[str] = ()) -> DataFrame:
     """One row per (kept tract-cell row, attribute values of its cell's areas)
     with the overlay aggregates it stands for.
 
@@ -67,9 +56,9 @@ def weighted_overlay(inputs: OverlayInputs, state: str | None = None, columns: I
     those rows).
     """
     columns = list(columns)
-    base = scored_tract_cells(inputs, state)
-    joined = base.join(richness_per_cell(inputs.richness), "h8", "left").join(
-        area_rows_per_cell(inputs, columns), "h8", "left"
+    base = prepared.for_state(state)
+    joined = base.join(richness_per_cell(prepared.richness), "h8", "left").join(
+        area_rows_per_cell(prepared.bridge, columns), "h8", "left"
     )
     a = F.coalesce(F.col("a_rows"), F.lit(1))
     r = F.greatest(F.coalesce(F.col("r_rows"), F.lit(0)), F.lit(1))
@@ -85,7 +74,7 @@ def weighted_overlay(inputs: OverlayInputs, state: str | None = None, columns: I
     )
 
 
-def complete_richness_weights(inputs: OverlayInputs, state: str | None = None) -> DataFrame:
+def complete_richness_weights(prepared: PreparedOverlay, state: str | None = None) -> DataFrame:
     """Richness values of the overlay's complete rows (no NULL in any
     geometry-free column) with their multiplicity: state, fips, h8,
     rpl_themes, ``richness``, ``weight``.
@@ -95,20 +84,15 @@ def complete_richness_weights(inputs: OverlayInputs, state: str | None = None) -
     (richness rows with that value) x (complete area rows of the cell).
     """
     values = (
-        inputs.richness.filter(F.col("z").isNotNull())
+        prepared.richness.filter(F.col("z").isNotNull())
         .groupBy("h8", F.col("z").alias("richness"))
         .agg(F.count(F.lit(1)).alias("z_rows"))
     )
-    attrs = inputs.areas.select("row_n", "gap_sts", "mang_type", "gis_acres")
-    complete_areas = (
-        inputs.area_cells.select("h8", "row_n", "unit_nm")
-        .filter(F.col("unit_nm").isNotNull())
-        .join(attrs, "row_n", "inner")
-        .filter(F.col("gap_sts").isNotNull() & F.col("mang_type").isNotNull() & F.col("gis_acres").isNotNull())
-        .groupBy("h8")
-        .agg(F.count(F.lit(1)).alias("a_rows"))
-    )
-    base = scored_tract_cells(inputs, state).filter(
+    complete = F.lit(True)
+    for c in ("row_n", "unit_nm", "gap_sts", "mang_type", "gis_acres"):
+        complete = complete & F.col(c).isNotNull()
+    complete_areas = prepared.bridge.filter(complete).groupBy("h8").agg(F.count(F.lit(1)).alias("a_rows"))
+    base = prepared.for_state(state).filter(
         F.col("state").isNotNull() & F.col("fips").isNotNull() & F.col("h8").isNotNull()
     )
     joined = base.join(values, "h8", "inner").join(complete_areas, "h8", "inner")

@@ -54,9 +54,9 @@ def top_unprotected_richness_cells(
     codes: Iterable[str] = DEFAULT_PROTECTED_CODES,
 ) -> DataFrame:
     """Richest overlay cells not covered by an area with status in ``codes``."""
-    inputs = ov.OverlayInputs.load(spark, base_dir)
-    cells = rollup.scored_tract_cells(inputs).select("h8").distinct()
-    return coverage.top_unprotected_cells(cells, inputs.richness, _protected(spark, base_dir, codes), k)
+    prepared = ov.PreparedOverlay.load(spark, base_dir)
+    cells = prepared.base.select("h8").distinct()
+    return coverage.top_unprotected_cells(cells, prepared.richness, _protected(spark, base_dir, codes), k)
 
 
 def area_cell_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def area_cell_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _complete_classed_weights(spark: SparkSession, base_dir: str, state: str) -> DataFrame:
-    weights = rollup.complete_richness_weights(ov.OverlayInputs.load(spark, base_dir), state)
+    weights = rollup.complete_richness_weights(ov.PreparedOverlay.load(spark, base_dir), state)
     return weights.withColumn("vulnerability", vulnerability_class("rpl_themes"))
 
 

@@ -3,6 +3,10 @@
 Each function reads the input tables under ``base_dir`` and returns a lazy
 DataFrame; nothing is collected.  The state filter is applied to the tract
 cells, below every join, so Catalyst pushes it into the Parquet scan.
+
+Summary queries also take ``prepared``: overlay inputs written once bucketed
+by cell (:func:`prepare_bucketed_overlay`), which makes their cell joins and
+per-cell aggregates shuffle-free.
 """
 
 from __future__ import annotations
@@ -20,6 +24,16 @@ from hexatlas.operators import summary as sm
 from hexatlas.session import staging_path
 
 
+def prepare_bucketed_overlay(
+    spark: SparkSession, base_dir: str, prefix: str = "overlay", buckets: int = 64, root: str | None = None
+) -> ov.PreparedOverlay:
+    """Ingest job: write the overlay's three cell-keyed inputs (scored tract
+    cells, richness, area cells with attributes) as tables bucketed by cell,
+    named ``{prefix}_base`` / ``_richness`` / ``_bridge``."""
+    root = root or staging_path(spark, f"{prefix}_bucketed")
+    return ov.write_bucketed(ov.PreparedOverlay.load(spark, base_dir), prefix, root, buckets)
+
+
 def overlay_build(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Build the overlay, store it as a reusable table and return it with geometry.
 
@@ -33,26 +47,40 @@ def overlay_build(spark: SparkSession, base_dir: str, path: str | None = None) -
     return ov.attach_geometry(ov.read_overlay(spark, path), inputs.areas)
 
 
+def _source(spark: SparkSession, base_dir: str, prepared: ov.PreparedOverlay | None) -> ov.PreparedOverlay:
+    return prepared if prepared is not None else ov.PreparedOverlay.load(spark, base_dir)
+
+
 def region_overlay_rows(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
     """Geometry-free overlay rows of one state, repeats kept."""
     return ov.region_rows(spark, base_dir, state)
 
 
-def _weighted(spark: SparkSession, base_dir: str, state: str | None, columns: tuple[str, ...]) -> DataFrame:
+def _weighted(
+    spark: SparkSession, base_dir: str, state: str | None, columns: tuple[str, ...], prepared: ov.PreparedOverlay | None = None
+) -> DataFrame:
     """Weighted overlay rows (aggregates without the fan-out), see
     :mod:`hexatlas.operators.rollup`."""
-    return rollup.weighted_overlay(ov.OverlayInputs.load(spark, base_dir), state, columns)
+    return rollup.weighted_overlay(_source(spark, base_dir, prepared), state, columns)
 
 
-def category_summary(spark: SparkSession, base_dir: str, state: str = ALL, column: str = "gap_sts") -> DataFrame:
+def category_summary(
+    spark: SparkSession,
+    base_dir: str,
+    state: str = ALL,
+    column: str = "gap_sts",
+    prepared: ov.PreparedOverlay | None = None,
+) -> DataFrame:
     """Area, mean richness, mean vulnerability and share per protection
     status (``gap_sts``) or manager type (``mang_type``) in a state."""
-    return sm.category_summary(_weighted(spark, base_dir, state, (column,)), column)
+    return sm.category_summary(_weighted(spark, base_dir, state, (column,), prepared), column)
 
 
-def category_summary_by_state(spark: SparkSession, base_dir: str, column: str = "gap_sts") -> DataFrame:
+def category_summary_by_state(
+    spark: SparkSession, base_dir: str, column: str = "gap_sts", prepared: ov.PreparedOverlay | None = None
+) -> DataFrame:
     """The category summary of every state at once, shares within each state."""
-    return sm.category_summary(_weighted(spark, base_dir, ALL, (column,)), column, by=["state"])
+    return sm.category_summary(_weighted(spark, base_dir, ALL, (column,), prepared), column, by=["state"])
 
 
 def selected_share(
@@ -98,10 +126,9 @@ def feature_id_selection(
     An area touches the overlay when one of its cells is a kept tract cell of
     the state; richness never removes overlay rows, so it is not joined.
     """
-    inputs = ov.OverlayInputs.load(spark, base_dir)
-    cells = rollup.scored_tract_cells(inputs, state).select("h8").distinct()
-    chosen = inputs.areas.select("row_n", "gap_sts").filter(in_codes("gap_sts", codes)).select("row_n")
-    bridge = inputs.area_cells.select("h8", "row_n").join(chosen, "row_n", "left_semi")
+    prepared = ov.PreparedOverlay.load(spark, base_dir)
+    cells = prepared.for_state(state).select("h8").distinct()
+    bridge = prepared.bridge.filter(in_codes("gap_sts", codes)).select("h8", "row_n")
     return bridge.join(cells, "h8", "left_semi").select("row_n").distinct()
 
 
@@ -109,8 +136,7 @@ def region_tract_ids(spark: SparkSession, base_dir: str, state: str = ALL) -> Da
     """Distinct tract ids present in a state's overlay: every kept tract-cell
     row yields at least one overlay row, so these are the scored tracts
     having cells."""
-    inputs = ov.OverlayInputs.load(spark, base_dir)
-    return rollup.scored_tract_cells(inputs, state).select("fips").distinct()
+    return ov.PreparedOverlay.load(spark, base_dir).for_state(state).select("fips").distinct()
 
 
 def vulnerability_protection_share(
@@ -142,7 +168,7 @@ def fanout_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def overlay_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the tract-cell table, rows of the overlay and distinct overlay cells."""
     inputs = ov.OverlayInputs.load(spark, base_dir)
-    counts = sm.fanout_counts(rollup.weighted_overlay(inputs)).agg(
+    counts = sm.fanout_counts(rollup.weighted_overlay(ov.PreparedOverlay.from_inputs(inputs))).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("overlay_rows"),
         F.count(F.lit(1)).alias("distinct_cells"),
     )

@@ -183,3 +183,29 @@ def test_overlay_with_forced_hot_cells_is_unchanged(spark, odd_dir):
     plain = build_overlay(inputs, hot_key_rows=None).collect()
     salted = build_overlay(inputs, hot_key_rows=2).collect()
     assert sorted(map(tuple, salted), key=str) == sorted(map(tuple, plain), key=str)
+
+
+def test_bucketed_overlay_is_shuffle_free_on_cells(spark, sf001):
+    from hexatlas.operators.overlay import PreparedOverlay, write_bucketed
+
+    root = tempfile.mkdtemp(prefix="bucketed-")
+    prepared = write_bucketed(PreparedOverlay.load(spark, sf001), "ovtest", root, buckets=8)
+    lazy = dashboard.category_summary_by_state(spark, sf001, "gap_sts").collect()
+    bucketed_df = dashboard.category_summary_by_state(spark, sf001, "gap_sts", prepared=prepared)
+    from conftest import same_rows
+
+    same_rows(bucketed_df.collect(), lazy)
+    # the static plan with no broadcasts: joins and per-cell aggregates read
+    # co-partitioned buckets, so no exchange is keyed on the cell id
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = dashboard.category_summary_by_state(spark, sf001, "gap_sts", prepared=prepared)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert "hashpartitioning(h8" not in plan
+    assert plan.count("Exchange") == 2
