@@ -8,7 +8,8 @@ Whiskers and outliers need the quartiles, so a second pass joins the (tiny)
 per-class quartiles back onto the rows and takes conditional min/max/count.
 
 The approximate variant uses ``percentile_approx`` (a mergeable quantile
-sketch), one pass and bounded memory per class.
+sketch, one pass, bounded memory per class) for plain rows; rows that carry
+a multiplicity are summarised exactly from (value, weight) pairs instead.
 """
 
 from __future__ import annotations
@@ -68,19 +69,20 @@ def box_statistics(rows: DataFrame, class_col: str, value_col: str, weight_col:
 def approx_quartiles(
     rows: DataFrame, class_col: str, value_col: str, weight_col: str | None = None, accuracy: int = 10000
 ) -> DataFrame:
-    """Exact n and approximate quartiles per class (rank error about 1/accuracy).
+    """n and quartiles per class, cheap enough for the full overlay.
 
-    With ``weight_col`` each row is repeated ``weight`` times inside its own
-    task, right before the quantile sketch's partial step; only sketches are
-    shuffled.
+    Unweighted rows go through ``percentile_approx`` (a mergeable quantile
+    sketch, rank error about 1/accuracy, bounded memory per class).  Weighted
+    rows (each standing for ``weight`` rows) cannot feed that sketch without
+    repeating values, so their quartiles are taken exactly from
+    (value, total weight) pairs, which cost one pass and hold one entry per
+    distinct value of a class.
     """
-    values = rows.select(
-        F.col(class_col).alias("cls"),
-        F.col(value_col).alias("v"),
-        (F.col(weight_col) if weight_col else F.lit(1)).cast("int").alias("w"),
-    ).filter(F.col("v").isNotNull())
-    repeated = values.select("cls", "w", F.explode(F.array_repeat(F.col("v"), F.col("w"))).alias("v"))
-    agg = repeated.groupBy("cls").agg(
+    if weight_col is not None:
+        stats = box_statistics(rows, class_col, value_col, weight_col)
+        return stats.select(class_col, "n", "q1", "median", "q3")
+    values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
+    agg = values.groupBy("cls").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", list(QUARTILES), accuracy).alias("qs"),
     )

@@ -209,3 +209,15 @@ def test_bucketed_overlay_is_shuffle_free_on_cells(spark, sf001):
     assert "SortMergeJoin" in plan
     assert "hashpartitioning(h8" not in plan
     assert plan.count("Exchange") == 2
+
+
+def test_approx_quartiles_unweighted_within_rank_bound(spark):
+    from hexatlas.operators.boxstats import approx_quartiles
+
+    rng = np.random.default_rng(3)
+    vals = rng.gamma(2.0, 0.1, 20000)
+    df = spark.createDataFrame([("a", float(v)) for v in vals], "c string, v double")
+    row = approx_quartiles(df, "c", "v").first()
+    x = np.sort(vals)
+    for p, v in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+        assert np.quantile(x, p - 0.01) <= v <= np.quantile(x, p + 0.01)
