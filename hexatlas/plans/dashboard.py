@@ -12,6 +12,7 @@ per-cell aggregates shuffle-free.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,8 +151,18 @@ def vulnerability_protection_share(
 
 
 def cell_lookup(spark: SparkSession, base_dir: str, cell: str, limit: int = 50) -> DataFrame:
-    """Up to ``limit`` overlay rows of one cell (lower-case id), to inspect fan-out."""
-    rows = ov.overlay(spark, base_dir)
+    """Up to ``limit`` overlay rows of one cell (lower-case id), to inspect fan-out.
+
+    Tract cell ids are matched after lower-casing, which a Parquet scan
+    cannot evaluate.  Every upper/lower-case spelling of ``cell`` sorts
+    between its all-upper and its all-lower spelling, so that range is added
+    as a pushable filter on the stored ids (it skips row groups by their
+    min/max), and the exact match is applied on top.  The richness and area
+    sides get the plain equality through the join keys.
+    """
+    inputs = ov.OverlayInputs.load(spark, base_dir)
+    narrowed = replace(inputs, tract_cells=inputs.tract_cells.filter(F.col("h8").between(cell.upper(), cell.lower())))
+    rows = ov.build_overlay(narrowed, hot_key_rows=None)
     return rows.filter(F.col("h8") == F.lit(cell)).limit(limit)
 
 
