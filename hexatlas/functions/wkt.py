@@ -65,13 +65,15 @@ def part_texts(wkt: Column | str) -> Column:
 
 
 def coordinate_x(coord: Column) -> Column:
-    """x of a ``"x y[ z]"`` coordinate text, as the nearest double."""
-    return F.split(coord, " ")[0].cast("double")
+    """x of a ``"x y[ z]"`` coordinate text, as the nearest double (NULL when
+    the text is not a number, instead of failing the job)."""
+    return F.get(F.split(coord, " "), 0).try_cast("double")
 
 
 def coordinate_y(coord: Column) -> Column:
-    """y of a ``"x y[ z]"`` coordinate text, as the nearest double."""
-    return F.split(coord, " ")[1].cast("double")
+    """y of a ``"x y[ z]"`` coordinate text, as the nearest double (NULL when
+    missing or not a number)."""
+    return F.get(F.split(coord, " "), 1).try_cast("double")
 
 
 def parse_polygons(wkt: Column | str) -> Column:

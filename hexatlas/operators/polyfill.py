@@ -86,7 +86,7 @@ def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project
     runs = crossings.groupBy(*keys, "r").agg(F.array_sort(F.collect_list("xc")).alias("xs"))
     # even positions open a span, the next crossing closes it
     starts = runs.select(*keys, "r", "xs", F.posexplode("xs").alias("i", "xa")).filter(F.col("i") % 2 == 0)
-    spans = starts.select(*keys, "r", "xa", F.col("xs")[F.col("i") + 1].alias("xb")).filter(F.col("xb").isNotNull())
+    spans = starts.select(*keys, "r", "xa", F.get(F.col("xs"), F.col("i") + 1).alias("xb")).filter(F.col("xb").isNotNull())
 
     half_r = F.col("r") / F.lit(2.0)
     qa = F.ceil(F.col("xa") / F.lit(W) - half_r)

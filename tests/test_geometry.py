@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,3 +281,54 @@ def test_purchase_new_land_by_state_year(spark, odd_dir):
         assert rows[k].cells == len(cells)
         assert rows[k].new_cells == len(cells - area_cells)
         assert math.isclose(rows[k].new_share, len(cells - area_cells) / len(cells))
+
+
+def _star(rng, cx, cy, radius, n):
+    angles = np.sort(rng.uniform(0, 2 * np.pi, n))
+    radii = rng.uniform(0.3, 1.0, n) * radius
+    return [(cx + r * np.cos(a), cy + r * np.sin(a)) for a, r in zip(angles, radii)]
+
+
+def _ring_text(points):
+    pts = list(points) + [points[0]]
+    return "(" + ", ".join(f"{float(x)!r} {float(y)!r}" for x, y in pts) + ")"
+
+
+def test_polyfill_random_polygons_match_brute_force(spark):
+    rng = np.random.default_rng(20260108)
+    g = HexGrid.at(8)
+    rows = []
+    for key in range(60):
+        cx, cy = rng.uniform(-50000, 50000, 2)
+        radius = rng.uniform(300, 6000)
+        outer = _star(rng, cx, cy, radius, int(rng.integers(3, 40)))
+        if key % 7 == 0:
+            # vertices exactly on grid rows and on a cell centre
+            r0 = round(cy / g.height)
+            outer[0] = (g.width * (3 + r0 / 2), g.height * r0)
+            outer[1] = (outer[1][0], g.height * (r0 + 1))
+        if key % 5 == 0:
+            outer.insert(2, outer[2])  # a repeated vertex
+        parts = ["(" + _ring_text(outer) + ")"]
+        if key % 3 == 0:
+            hole = _star(rng, cx, cy, radius * 0.25, 6)
+            parts[0] = "(" + _ring_text(outer) + ", " + _ring_text(hole[::-1]) + ")"
+        if key % 4 == 0:
+            parts.append("(" + _ring_text(_star(rng, cx + 3 * radius, cy, radius / 2, 8)) + ")")
+        text = ("MULTIPOLYGON (" + ", ".join(parts) + ")") if len(parts) > 1 else ("POLYGON " + parts[0])
+        rows.append((key, text))
+    df = spark.createDataFrame(rows, "row_n bigint, geom string")
+    got = {(r.row_n, r.q, r.r) for r in polyfill_distinct(df, ["row_n"]).collect()}
+    assert got == _brute(rows)
+
+
+def test_malformed_coordinates_do_not_fail(spark):
+    # deliberately broken geometry text, made up for this test
+    df = spark.createDataFrame(
+        [(1, "POLYGON ((0 0, 5000 0, 5000 x, 0 4000, 0 0))"), (2, "POLYGON ((0 0, 5000, 5000 4000, 0 0))"), (3, "POLYGON ((0 0, 3000 0, 0 3000, 0 0))")],
+        "row_n bigint, geom string",
+    )
+    verts = geo.vertex_rows(df, ["row_n"]).collect()
+    assert any(v.y is None for v in verts if v.row_n == 1) and any(v.y is None for v in verts if v.row_n == 2)
+    cells = polyfill_distinct(df, ["row_n"]).collect()
+    assert {(c.q, c.r) for c in cells if c.row_n == 3} == cells_in_part(parse_wkt(df.collect()[2].geom)[0])
