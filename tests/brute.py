@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests.
+"""Plain-Python brute-force versions of the geometry jobs, used by the tests.
 
 They work row by row on small inputs: a WKT parser, a brute-force
 centre-in-polygon test over a bounding box, and the forward Albers map.
