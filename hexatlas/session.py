@@ -27,6 +27,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizing for a job reading ``input_bytes`` on a cluster
+    with ``total_cores`` task slots.
+
+    Shuffle partitions are sized so one partition holds about
+    ``partition_bytes`` of input (and at least two waves of tasks); adaptive
+    execution then coalesces small ones and splits skewed ones above four
+    times that size.  Scan splits use the same target, so a task's input and
+    its shuffle output both fit comfortably in executor memory.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "hexatlas",

@@ -221,3 +221,11 @@ def test_approx_quartiles_unweighted_within_rank_bound(spark):
     x = np.sort(vals)
     for p, v in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
         assert np.quantile(x, p - 0.01) <= v <= np.quantile(x, p + 0.01)
+
+
+def test_sizing_conf():
+    from hexatlas.session import sizing_conf
+
+    conf = sizing_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert sizing_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
