@@ -52,17 +52,21 @@ class HexGrid:
     def outline(self, q: Column, r: Column) -> Column:
         """The six corners (closed ring of seven points) of cell (q, r):
         centre + s (cos, sin)(30 + 60 k degrees), k = 0..5, then the first again."""
-        cx, cy = self.centre_x(q, r), self.centre_y(r)
-        angles = [math.radians(30 + 60 * k) for k in range(6)] + [math.radians(30)]
-        return F.array(
-            *[
-                F.struct(
-                    (cx + F.lit(self.side * math.cos(a))).alias("x"),
-                    (cy + F.lit(self.side * math.sin(a))).alias("y"),
-                )
-                for a in angles
-            ]
-        )
+        return F.array(*[F.struct(x.alias("x"), y.alias("y")) for x, y in _outline_points(self, q, r)])
+
+
+def _outline_points(grid: "HexGrid", q: Column, r: Column) -> list[tuple[Column, Column]]:
+    cx, cy = grid.centre_x(q, r), grid.centre_y(r)
+    angles = [math.radians(30 + 60 * k) for k in range(6)] + [math.radians(30)]
+    return [(cx + F.lit(grid.side * math.cos(a)), cy + F.lit(grid.side * math.sin(a))) for a in angles]
+
+
+def outline_wkt(grid: "HexGrid", q: Column, r: Column, decimals: int = 3) -> Column:
+    """``POLYGON ((...))`` text of cell (q, r)'s outline, built with plain
+    string functions (no per-row lambda), closed by repeating the first corner."""
+    fmt = f"%.{decimals}f %.{decimals}f"
+    corners = [F.format_string(fmt, x, y) for x, y in _outline_points(grid, q, r)]
+    return F.concat(F.lit("POLYGON (("), F.concat_ws(", ", *corners), F.lit("))"))
 
 
 def parse_cell_id(cell: Column | str) -> Column:

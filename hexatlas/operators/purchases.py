@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexatlas.functions import albers, wkt
-from hexatlas.functions.hexgrid import HexGrid
+from hexatlas.functions.hexgrid import HexGrid, outline_wkt
 from hexatlas.operators.polyfill import polyfill
 
 #: Version order of a delivery: newest ``source_date`` first, then ``fid``.
@@ -85,7 +85,7 @@ def polygons_to_cells(rows: DataFrame, res: int = 8) -> DataFrame:
     """
     grid = HexGrid.at(res)
     cells = cells_of_purchases(distinct_by_fid(rows.select("fid", "geom")), ["fid"], res)
-    cells = cells.select("fid", "h8", wkt.ring_text(grid.outline(F.col("q"), F.col("r"))).alias("cell_geom"))
+    cells = cells.select("fid", "h8", outline_wkt(grid, F.col("q"), F.col("r")).alias("cell_geom"))
     attrs = [c for c in rows.columns if c != "geom"]
     joined = rows.select(*attrs).join(cells, "fid", "inner")
     return joined.select(*attrs, "h8", F.col("cell_geom").alias("geom"))

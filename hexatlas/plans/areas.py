@@ -1,4 +1,5 @@
-"""Queries over protected-area attributes and geometry (no cells involved),
+"""Queries over protected-area attributes and geometry: filters, palettes,
+acreage, WKT parsing and bounds, the area-to-cell index and cell outlines,
 plus the tract vulnerability classes."""
 
 from __future__ import annotations
@@ -9,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexatlas.functions.constants import ACRES_PER_SQUARE_METRE, ALL, DEFAULT_PROTECTED_CODES
+from hexatlas.functions.hexgrid import HexGrid, outline_wkt
 from hexatlas.functions.labels import DEFAULT_COLOUR, GAP_COLOURS, MANAGER_COLOURS, in_codes, lookup, vulnerability_class
 from hexatlas.operators import geometry as geo
 from hexatlas.operators.polyfill import polyfill_distinct
-from hexatlas.functions.hexgrid import HexGrid
-from hexatlas.functions import wkt
 from hexatlas.sources.tables import read_table
 
 
@@ -107,10 +107,9 @@ def polyfill_areas(spark: SparkSession, base_dir: str, res: int = 8) -> DataFram
     return cells.select("row_n", "q", "r", HexGrid.at(res).cell_id(F.col("q"), F.col("r")).alias("cell"))
 
 
-def cell_boundary(cells: DataFrame, res: int = 8, cell_col: str = "cell") -> DataFrame:
+def cell_boundary(cells: DataFrame, res: int = 8) -> DataFrame:
     """Add ``geom``, the WKT outline of each grid cell ``(q, r)``."""
-    grid = HexGrid.at(res)
-    return cells.withColumn("geom", wkt.ring_text(grid.outline(F.col("q"), F.col("r"))))
+    return cells.withColumn("geom", outline_wkt(HexGrid.at(res), F.col("q"), F.col("r")))
 
 
 def cell_boundary_h8(spark: SparkSession, base_dir: str) -> DataFrame:
