@@ -23,6 +23,7 @@ from hexatlas.operators import overlay as ov
 from hexatlas.operators import rollup
 from hexatlas.operators import summary as sm
 from hexatlas.session import staging_path
+from hexatlas.sources import sinks
 
 
 def prepare_bucketed_overlay(
@@ -35,16 +36,20 @@ def prepare_bucketed_overlay(
     return ov.write_bucketed(ov.PreparedOverlay.load(spark, base_dir), prefix, root, buckets)
 
 
-def overlay_build(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+def overlay_build(
+    spark: SparkSession, base_dir: str, path: str | None = None, table_name: str = "overlay"
+) -> DataFrame:
     """Build the overlay, store it as a reusable table and return it with geometry.
 
     The stored table (``path``, by default a staged table) holds the
-    geometry-free rows partitioned by state; the returned frame reads it back
-    and attaches each row's area geometry by ``row_n``.
+    geometry-free rows partitioned by state and is registered in the catalog
+    as ``table_name``; the returned frame reads it back and attaches each
+    row's area geometry by ``row_n``.
     """
     path = path or staging_path(spark, "overlay")
     inputs = ov.OverlayInputs.load(spark, base_dir, with_geom=True)
     ov.write_overlay(ov.build_overlay(inputs), path)
+    sinks.replace_table(spark, table_name, path, ov.OVERLAY_SCHEMA, ["state"])
     return ov.attach_geometry(ov.read_overlay(spark, path), inputs.areas)
 
 
