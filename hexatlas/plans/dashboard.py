@@ -182,15 +182,24 @@ def fanout_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overlay_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the tract-cell table, rows of the overlay and distinct overlay cells."""
+    """Rows of the tract-cell table, rows of the overlay and distinct overlay cells.
+
+    The two one-row aggregates are stacked and folded with ``max`` per
+    column, so no join between them is needed.
+    """
     inputs = ov.OverlayInputs.load(spark, base_dir)
     counts = sm.fanout_counts(rollup.weighted_overlay(ov.PreparedOverlay.from_inputs(inputs))).agg(
+        F.lit(None).cast("bigint").alias("tract_cell_rows"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("overlay_rows"),
         F.count(F.lit(1)).alias("distinct_cells"),
     )
-    tract_rows = inputs.tract_cells.agg(F.count(F.lit(1)).alias("tract_cell_rows"))
-    # both sides are single-row global aggregates, joined on a constant key
-    one = F.lit(1).alias("one")
-    return tract_rows.select("*", one).join(counts.select("*", one), "one").select(
-        "tract_cell_rows", "overlay_rows", "distinct_cells"
+    tract_rows = inputs.tract_cells.agg(
+        F.count(F.lit(1)).alias("tract_cell_rows"),
+        F.lit(None).cast("bigint").alias("overlay_rows"),
+        F.lit(None).cast("bigint").alias("distinct_cells"),
+    )
+    return tract_rows.unionByName(counts).agg(
+        F.max("tract_cell_rows").alias("tract_cell_rows"),
+        F.max("overlay_rows").alias("overlay_rows"),
+        F.max("distinct_cells").alias("distinct_cells"),
     )
