@@ -230,18 +230,13 @@ def write_overlay(overlay_rows: DataFrame, path: str) -> str:
     """Write geometry-free overlay rows as a reusable Parquet table.
 
     The table is partitioned by state, so any state-filtered reader prunes to
-    one folder.  Rows are not shuffled by state first: one state can hold a
-    large share of all rows, and every task writing its own files for each
-    state keeps that state spread over many writers.  Geometry is not stored:
-    it is one large text per area and would be copied onto every cell of that
-    area; :func:`attach_geometry` joins it back when a caller needs it.
+    one folder.  A ``rebalance`` on state keeps the file count per state low,
+    while adaptive execution splits a state holding a large share of all rows
+    over several writers.  Geometry is not stored: it is one large text per
+    area and would be copied onto every cell of that area;
+    :func:`attach_geometry` joins it back when a caller needs it.
     """
-    (
-        overlay_rows.sortWithinPartitions("state", "h8")
-        .write.mode("errorifexists")
-        .partitionBy("state")
-        .parquet(path)
-    )
+    overlay_rows.hint("rebalance", "state").write.mode("errorifexists").partitionBy("state").parquet(path)
     return path
 
 
