@@ -107,6 +107,39 @@ def polyfill_areas(spark: SparkSession, base_dir: str, res: int = 8) -> DataFram
     return cells.select("row_n", "q", "r", HexGrid.at(res).cell_id(F.col("q"), F.col("r")).alias("cell"))
 
 
+def covered_cells(
+    spark: SparkSession,
+    base_dir: str,
+    codes: Iterable[str] | None = None,
+    res: int = 8,
+    area_index: DataFrame | None = None,
+) -> DataFrame:
+    """Distinct cells ``(q, r)`` inside at least one protected area (with a
+    status in ``codes`` when given), flagged ``in_area = 1``.
+
+    ``area_index`` is a stored result of :func:`polyfill_areas` (e.g. from
+    :func:`write_area_index`); with it no geometry is filled again.
+    """
+    if area_index is None:
+        areas = read_table(spark, base_dir, "protected_areas", ["row_n", "gap_sts", "geom"])
+        if codes is not None:
+            areas = areas.filter(in_codes("gap_sts", codes))
+        cells = polyfill_distinct(areas, ["row_n"], res=res)
+    else:
+        cells = area_index
+        if codes is not None:
+            chosen = read_table(spark, base_dir, "protected_areas", ["row_n", "gap_sts"]).filter(in_codes("gap_sts", codes))
+            cells = cells.join(chosen.select("row_n"), "row_n", "left_semi")
+    return cells.select("q", "r").distinct().withColumn("in_area", F.lit(1))
+
+
+def write_area_index(spark: SparkSession, base_dir: str, path: str, res: int = 8) -> DataFrame:
+    """Build the area-to-cell index once and store it at ``path`` (which
+    must not exist); returns it read back, ready to pass as ``area_index``."""
+    polyfill_areas(spark, base_dir, res).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cell_boundary(cells: DataFrame, res: int = 8) -> DataFrame:
     """Add ``geom``, the WKT outline of each grid cell ``(q, r)``."""
     return cells.withColumn("geom", outline_wkt(HexGrid.at(res), F.col("q"), F.col("r")))

@@ -10,6 +10,7 @@ from hexatlas.functions.labels import cells_to_acres
 from hexatlas.operators import geometry as geo
 from hexatlas.operators import purchases as lp
 from hexatlas.operators.polyfill import polyfill_distinct
+from hexatlas.plans.areas import covered_cells
 from hexatlas.session import staging_path
 from hexatlas.sources import sinks
 from hexatlas.sources.tables import read_table, table_path, table_schema
@@ -69,13 +70,14 @@ def purchase_cells_current(spark: SparkSession, base_dir: str, res: int = 8, pat
     return spark.read.parquet(path)
 
 
-def purchase_overlap_with_areas(spark: SparkSession, base_dir: str, res: int = 8) -> DataFrame:
+def purchase_overlap_with_areas(
+    spark: SparkSession, base_dir: str, res: int = 8, area_index: DataFrame | None = None
+) -> DataFrame:
     """Per purchase: its cells, those already inside a protected area, and the
-    share of new land."""
+    share of new land.  ``area_index`` reuses a stored area-to-cell index."""
     purchases = lp.distinct_by_fid(read_table(spark, base_dir, "land_purchases", ["fid", "tpl_id", "geom"]))
     purchase_cells = polyfill_distinct(purchases, ["fid", "tpl_id"], res=res)
-    areas = read_table(spark, base_dir, "protected_areas", ["row_n", "geom"])
-    area_cells = polyfill_distinct(areas, ["row_n"], res=res).select("q", "r").distinct().withColumn("in_area", F.lit(1))
+    area_cells = covered_cells(spark, base_dir, res=res, area_index=area_index)
     joined = purchase_cells.join(area_cells, ["q", "r"], "left")
     counts = joined.groupBy("fid", "tpl_id").agg(
         F.count(F.lit(1)).alias("cells"),
@@ -127,20 +129,21 @@ def purchase_summary_by_state_year(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
-def purchase_new_land_by_state_year(spark: SparkSession, base_dir: str, res: int = 8) -> DataFrame:
+def purchase_new_land_by_state_year(
+    spark: SparkSession, base_dir: str, res: int = 8, area_index: DataFrame | None = None
+) -> DataFrame:
     """Land that purchases add to protection, per state and close year.
 
     Cells are the distinct grid cells of the current purchases of a state and
     year (a cell bought twice counts once); new cells are those not inside
     any protected area.  Both layers are indexed by the same polyfill, and
-    the area cells are reduced to distinct cells before the anti-join.
+    the area cells are reduced to distinct cells before the join;
+    ``area_index`` reuses a stored area-to-cell index.
     """
     current = lp.current_versions(read_table(spark, base_dir, "land_purchases", ["tpl_id", "fid", "source_date", "state", "close_year", "geom"]))
     current = current.withColumn("state", F.upper(F.trim("state")))
     cells = polyfill_distinct(current, ["tpl_id", "state", "close_year"], res=res).select("state", "close_year", "q", "r").distinct()
-    areas = read_table(spark, base_dir, "protected_areas", ["row_n", "geom"])
-    area_cells = polyfill_distinct(areas, ["row_n"], res=res).select("q", "r").distinct().withColumn("in_area", F.lit(1))
-    flagged = cells.join(area_cells, ["q", "r"], "left")
+    flagged = cells.join(covered_cells(spark, base_dir, res=res, area_index=area_index), ["q", "r"], "left")
     hectares = HexGrid.cell_hectares(res)
     counts = flagged.groupBy("state", "close_year").agg(
         F.count(F.lit(1)).alias("cells"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hexatlas.functions import albers
 from hexatlas.functions.constants import ALL, DEFAULT_PROTECTED_CODES
 from hexatlas.functions.hexgrid import HexGrid
-from hexatlas.functions.labels import cells_to_acres, in_codes
+from hexatlas.functions.labels import cells_to_acres
 from hexatlas.operators import geometry as geo
 from hexatlas.operators.polyfill import polyfill_distinct
+from hexatlas.plans.areas import covered_cells
 from hexatlas.sources.tables import read_table
 
 
@@ -85,16 +86,17 @@ def county_protection_from_geometry(
     state: str = ALL,
     codes: Iterable[str] = DEFAULT_PROTECTED_CODES,
     res: int = 8,
+    area_index: DataFrame | None = None,
 ) -> DataFrame:
     """Per county: its grid cells, those inside a protected area with status
     in ``codes``, their acres and the protected share, all from geometry.
 
     Both layers are indexed on the same grid by polyfill, so this needs no
-    precomputed cell tables.  A cell inside several areas counts once.
+    precomputed cell tables (``area_index`` reuses a stored area index).  A
+    cell inside several areas counts once.
     """
     counties = county_cells(spark, base_dir, state, res)
-    areas = read_table(spark, base_dir, "protected_areas", ["row_n", "gap_sts", "geom"]).filter(in_codes("gap_sts", codes))
-    covered = polyfill_distinct(areas, ["row_n"], res=res).select("q", "r").distinct().withColumn("protected", F.lit(1))
+    covered = covered_cells(spark, base_dir, codes, res, area_index).withColumnRenamed("in_area", "protected")
     joined = counties.join(covered, ["q", "r"], "left")
     counts = joined.groupBy("fips", "state", "county").agg(
         F.count(F.lit(1)).alias("cells"),

@@ -4,6 +4,7 @@ reprojection, checked against plain-Python brute force and round trips."""
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 
@@ -332,3 +333,13 @@ def test_malformed_coordinates_do_not_fail(spark):
     assert any(v.y is None for v in verts if v.row_n == 1) and any(v.y is None for v in verts if v.row_n == 2)
     cells = polyfill_distinct(df, ["row_n"]).collect()
     assert {(c.q, c.r) for c in cells if c.row_n == 3} == cells_in_part(parse_wkt(df.collect()[2].geom)[0])
+
+
+def test_stored_area_index_gives_same_results(spark, sf0001):
+    index = areas.write_area_index(spark, sf0001, tempfile.mkdtemp(prefix="areaidx-") + "/idx")
+    a = purchases.purchase_overlap_with_areas(spark, sf0001).collect()
+    b = purchases.purchase_overlap_with_areas(spark, sf0001, area_index=index).collect()
+    assert sorted(a) == sorted(b)
+    c = regions.county_protection_from_geometry(spark, sf0001, "Northmark", ["1", "2"]).collect()
+    d = regions.county_protection_from_geometry(spark, sf0001, "Northmark", ["1", "2"], area_index=index).collect()
+    assert sorted(c) == sorted(d)
