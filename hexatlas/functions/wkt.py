@@ -134,9 +134,3 @@ def format_polygons(parts: Column | str, multi: Column | bool, decimals: int = 9
         .when(multi, F.concat(F.lit("MULTIPOLYGON ("), F.array_join(texts, ", "), F.lit(")")))
         .otherwise(F.concat(F.lit("POLYGON "), texts[0]))
     )
-
-
-def ring_text(points: Column, decimals: int = 3) -> Column:
-    """``POLYGON ((x y, ...))`` of one ring given as an array of (x, y)."""
-    pts = F.transform(points, lambda p: F.concat(_fmt(p["x"], decimals), F.lit(" "), _fmt(p["y"], decimals)))
-    return F.concat(F.lit("POLYGON (("), F.array_join(pts, ", "), F.lit("))"))

@@ -229,3 +229,14 @@ def test_sizing_conf():
     conf = sizing_conf(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert sizing_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_parse_cell_id_round_trip(spark):
+    from hexatlas.functions.hexgrid import HexGrid, parse_cell_id
+
+    df = spark.createDataFrame([(-12, 40), (0, 0), (7, -3)], "q bigint, r bigint")
+    ids = df.select(HexGrid.at(8).cell_id(F.col("q"), F.col("r")).alias("c"))
+    back = ids.select(parse_cell_id("c").alias("p")).collect()
+    assert [(p.p.res, p.p.q, p.p.r) for p in back] == [(8, -12, 40), (8, 0, 0), (8, 7, -3)]
+    bad = spark.createDataFrame([("8_x_1",), (None,)], "c string").select(parse_cell_id("c").alias("p")).collect()
+    assert [b.p for b in bad] == [None, None]
