@@ -8,8 +8,8 @@ partial/final aggregate over vertex rows.
 
 Geometry tables are small in rows but heavy in text (one area can have
 thousands of vertices), so when the input arrives in fewer partitions than
-the session's parallelism, rows are spread over the cluster before any text
-is parsed.
+the cluster has task slots, rows are spread over them before any text is
+parsed.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from hexatlas.functions import wkt
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows evenly (round robin) over the shuffle parallelism when the
-    input has fewer partitions than that; otherwise leave it alone."""
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Spread rows evenly (round robin) over the cluster's task slots when
+    the input has fewer partitions than that; otherwise leave it alone."""
+    target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
