@@ -98,3 +98,13 @@ def test_natural_join(spark):
     assert natural_join(a, b, "left").count() == 2
     with pytest.raises(ValueError):
         natural_join(a, spark.createDataFrame([(1.0,)], "w double"))
+
+
+def test_stored_overlay_reads_one_state_by_pruning(spark, odd_dir):
+    from hexatlas.operators import overlay as ov
+
+    path = tempfile.mkdtemp(prefix="overlay-") + "/table"
+    ov.write_overlay(ov.build_overlay(ov.OverlayInputs.load(spark, odd_dir)), path)
+    one = ov.read_overlay(spark, path, "Nueva Montaña")
+    assert "PartitionFilters: [isnotnull(state" in one._jdf.queryExecution().executedPlan().toString()
+    same_rows(one.collect(), ov.region_rows(spark, odd_dir, "Nueva Montaña").collect())
