@@ -7,6 +7,7 @@ import math
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hexatlas.functions.cellid import parent_cell
@@ -240,3 +241,13 @@ def test_parse_cell_id_round_trip(spark):
     assert [(p.p.res, p.p.q, p.p.r) for p in back] == [(8, -12, 40), (8, 0, 0), (8, 7, -3)]
     bad = spark.createDataFrame([("8_x_1",), (None,)], "c string").select(parse_cell_id("c").alias("p")).collect()
     assert [b.p for b in bad] == [None, None]
+
+
+def test_all_states_expands_to_the_callers_list(spark, sf001):
+    from hexatlas.plans import areas
+
+    listed = areas.feature_filter_states_codes(spark, sf001, ["NK", "EV"], ["1", "2"]).collect()
+    via_all = areas.feature_filter_states_codes(spark, sf001, ["All"], ["1", "2"], all_states=["NK", "EV"]).collect()
+    assert sorted(listed) == sorted(via_all) and listed
+    with pytest.raises(ValueError):
+        areas.feature_filter_states_codes(spark, sf001, ["All"], ["1", "2"])
