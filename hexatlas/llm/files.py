@@ -7,6 +7,9 @@ import uuid
 from collections.abc import Callable
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from hexatlas.session import staging_path
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -31,6 +34,14 @@ def publish(uri: str, write: Callable) -> None:
     system.move(attempt, path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back: later steps reuse it,
+    and a lost executor costs no more than the step at hand."""
+    path = staging_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tokenizer_file(name: str) -> str:
     """A file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

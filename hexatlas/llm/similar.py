@@ -28,16 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hexatlas.llm.components import components
+from hexatlas.llm.files import stored
 from hexatlas.llm.subwords import ragged
 from hexatlas.llm.words import mix, run_hashes, slices, split
-from hexatlas.session import staging_path
 from hexatlas.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 #: Hash bits of a shingle inside a slice of texts; the others hold the text's number.
 BITS = 52
 #: A document's set: ``node`` tells equal sets, ``row`` finds the text again.
-SETS = "doc_id long, n_shingles long, node long, row long"
+SETS = "doc_id long, row long, n_shingles long, node long"
 #: Cost of comparing two texts, in rows of an index.
 COMPARE_ROWS = 10
 
@@ -148,70 +148,69 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             shingles, first = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(first)), pa.array(set_signatures(shingles, first)), rows.column(2)], ["doc_id", "n_shingles", "node", "row"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in (0, 2)), pa.array(np.diff(first)), pa.array(set_signatures(shingles, first))], ["doc_id", "row", "n_shingles", "node"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets in one task are listed once
-        for _, texts in slices(batches):
+        for rows, texts in slices(batches):
             shingles, first = shingle_sets(texts)
-            nodes = set_signatures(shingles, first)
-            fresh = [k for k, node in enumerate(nodes.tolist()) if first[k] < first[k + 1] and not (node in seen or seen.add(node))]
+            nodes = set_signatures(shingles, first).tolist()
+            fresh = [k for k, node in enumerate(nodes) if first[k] < first[k + 1] and not (node in seen or seen.add(node))]
             owners, keys = index.keys(shingles, first, np.array(fresh, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes[owners])], ["key", "node"])
-
-    path = staging_path(spark, "shingle_sets")
-    docs.mapInArrow(describe, SETS).write.parquet(path)
-    sets = spark.read.schema(SETS).parquet(path)
-
-    lists = Window.partitionBy("key").orderBy("node")
-    pairs = docs.select("doc_id", "text").mapInArrow(listed, "key long, node long").withColumn("a", F.first("node").over(lists))
-    path = staging_path(spark, "candidates")
-    pairs.where("node <> a").select("a", F.col("node").alias("b")).distinct().write.parquet(path)
-    pairs = spark.read.schema("a long, b long").parquet(path)
-    compared = compare(docs, sets, pairs, percent)
-
-    # documents that failed against the first of a list may still link with others of it
-    failed = compared.where("not linked").select("a", "b")
-    links = compared.where("linked").select("a", "b")
-    if not failed.isEmpty():
-        groups = components(links)
-        named = lambda df, node: df.join(groups.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root")), node, "left").withColumn(f"{node}_root", F.coalesce(f"{node}_root", node))
-        one, other = named(failed, "b"), named(pairs.withColumnRenamed("b", "c"), "c")
-        open_pairs = one.join(other, "a").where("b_root <> c_root").select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
-        links = links.union(compare(docs, sets, open_pairs, percent).where("linked").select("a", "b"))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), rows.column(0).take(pa.array(owners))], ["key", "ref"])
+
+    # a row is found again by its id, or where it has none by its text; these compress far better than hashes
+    ref = F.coalesce("doc_id", F.xxhash64("text")).alias("ref")
+    sets = stored(docs.select("doc_id", "text", "row").mapInArrow(describe, SETS), "shingle_sets")
+    lists = Window.partitionBy("key").orderBy("ref")
+    pairs = docs.select(ref, "text").mapInArrow(listed, "key long, ref long").withColumn("first", F.first("ref").over(lists))
+    pairs = pairs.where("ref <> first").groupBy("first", "ref").agg(F.count("*").alias("shared"))
+    nodes = docs.select(ref, "row").join(sets.select("row", "node"), "row").select("ref", "node").distinct()
+    pairs = pairs.join(nodes.select("ref", F.col("node").alias("b")), "ref").join(nodes.select(F.col("ref").alias("first"), F.col("node").alias("a")), "first")
+    pairs = stored(pairs.where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidates")
+
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    rows = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+    texts = stored(rows.join(docs, "row").select("node", "text"), "candidate_texts")
+
+    # each document against the first it shares most lists with; most groups are whole after that
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    links = compare(texts, best, percent)
     groups = components(links)
+    named = lambda df, node: df.join(groups.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root")), node, "left").withColumn(f"{node}_root", F.coalesce(f"{node}_root", node))
+    # then whatever shares a list's first document and isn't in one group yet
+    members = stored(named(named(pairs.select("a", "b"), "a"), "b"), "members")
+    outside = members.where("a_root <> b_root")
+    others = members.select("a", F.col("b").alias("c"), F.col("b_root").alias("c_root"))
+    left = outside.join(others, "a").where("b_root <> c_root").select("b", "c").union(outside.select("b", "a"))
+    left = left.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
+    left = left.join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    groups = components(links.union(compare(texts, left, percent)))
+
     rooted = sets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     found = rooted.where("n_shingles > 0").join(least, "root").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
     return found.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair of sets (a, b) links, from one text of each; written."""
-    spark = docs.sparkSession
+def compare(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that link, judged on the whole texts of their nodes."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, text=2):
+        for rows, ones in slices(batches, text=2):
             others = rows.column(3).to_pylist()
-            a, first_a = shingle_sets(texts)
+            a, first_a = shingle_sets(ones)
             b, first_b = shingle_sets(others)
             linked = []
-            for k in range(len(texts)):
+            for k in range(len(ones)):
                 x, y = a[first_a[k] : first_a[k + 1]], b[first_b[k] : first_b[k + 1]]
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+                both = np.sort(np.concatenate([x, y]))
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                linked.append(100 * shared >= percent * (len(both) - shared))
+            yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    texts = one.join(docs, "row").select("node", "text")
-    path = staging_path(spark, "candidate_texts")
-    texts.write.parquet(path)
-    texts = spark.read.schema("node long, text string").parquet(path)
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    path = staging_path(spark, "compared")
-    both.select("a", "b", "text_a", "text_b").mapInArrow(judge, "a long, b long, linked boolean").write.parquet(path)
-    return spark.read.schema("a long, b long, linked boolean").parquet(path)
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(judge, "a long, b long"), "links")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
