@@ -25,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hexatlas.llm.components import components
 from hexatlas.llm.files import stored
@@ -37,7 +37,10 @@ SHINGLE_WORDS = 5
 #: Hash bits of a shingle inside a slice of texts; the others hold the text's number.
 BITS = 52
 #: A document's set: ``node`` tells equal sets, ``row`` finds the text again.
-SETS = "doc_id long, row long, n_shingles long, node long"
+SETS = "doc_id long, row long, n_shingles long, node long, sketch array<long>"
+#: Bits of a sketch: each is the parity of how many shingles fall to it, so two
+#: sets differ in at least as many shingles as their sketches do in bits.
+SKETCH_BITS = 512
 #: Cost of comparing two texts, in rows of an index.
 COMPARE_ROWS = 10
 
@@ -62,6 +65,14 @@ def set_signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(scan[first[1:]] - scan[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def sketches(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A sketch of each set, for ruling pairs out without their texts."""
+    n = len(first) - 1
+    place = np.repeat(np.arange(n), np.diff(first)) * SKETCH_BITS + (shingles % SKETCH_BITS).astype(np.int64)
+    bits = (np.bincount(place, minlength=n * SKETCH_BITS) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * (SKETCH_BITS // 64), np.packbits(bits).view(np.int64))
+
+
 class Index:
     """What each set is listed under, for a similarity threshold in percent."""
 
@@ -148,7 +159,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             shingles, first = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in (0, 2)), pa.array(np.diff(first)), pa.array(set_signatures(shingles, first))], ["doc_id", "row", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in (0, 2)), pa.array(np.diff(first)), pa.array(set_signatures(shingles, first)), sketches(shingles, first)], ["doc_id", "row", "n_shingles", "node", "sketch"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets in one task are listed once
@@ -157,7 +168,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
             nodes = set_signatures(shingles, first).tolist()
             fresh = [k for k, node in enumerate(nodes) if first[k] < first[k + 1] and not (node in seen or seen.add(node))]
             owners, keys = index.keys(shingles, first, np.array(fresh, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), rows.column(0).take(pa.array(owners))], ["key", "ref"])
+            yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(24)).view(np.int64)), rows.column(0).take(pa.array(owners))], ["key", "ref"])
 
     # a row is found again by its id, or where it has none by its text; these compress far better than hashes
     ref = F.coalesce("doc_id", F.xxhash64("text")).alias("ref")
@@ -165,24 +176,27 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     lists = Window.partitionBy("key").orderBy("ref")
     pairs = docs.select(ref, "text").mapInArrow(listed, "key long, ref long").withColumn("first", F.first("ref").over(lists))
     pairs = pairs.where("ref <> first").groupBy("first", "ref").agg(F.count("*").alias("shared"))
-    nodes = docs.select(ref, "row").join(sets.select("row", "node"), "row").select("ref", "node").distinct()
-    pairs = pairs.join(nodes.select("ref", F.col("node").alias("b")), "ref").join(nodes.select(F.col("ref").alias("first"), F.col("node").alias("a")), "first")
-    pairs = stored(pairs.where("a <> b").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidates")
+    known = sets.select("node", F.struct("n_shingles", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64))).alias("set"), "row")
+    nodes = docs.select(ref, "row").join(known, "row").groupBy("ref", "node").agg(F.first("set").alias("set"))
+    pairs = pairs.join(nodes.select("ref", F.col("node").alias("b"), F.col("set").alias("set_b")), "ref")
+    pairs = pairs.join(nodes.select(F.col("ref").alias("first"), F.col("node").alias("a"), F.col("set").alias("set_a")), "first").where("a <> b")
+    pairs = stored(pairs.select("a", "b", "shared", "set_b", may_link("set_a", "set_b", percent).alias("near")), "candidates")
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     rows = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
     texts = stored(rows.join(docs, "row").select("node", "text"), "candidate_texts")
 
     # each document against the first it shares most lists with; most groups are whole after that
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    best = pairs.where("near").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
     links = compare(texts, best, percent)
     groups = components(links)
     named = lambda df, node: df.join(groups.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root")), node, "left").withColumn(f"{node}_root", F.coalesce(f"{node}_root", node))
-    # then whatever shares a list's first document and isn't in one group yet
-    members = stored(named(named(pairs.select("a", "b"), "a"), "b"), "members")
+    # then whatever shares a list's first document, may link and isn't in one group yet
+    members = stored(named(named(pairs.drop("shared"), "a"), "b"), "members")
     outside = members.where("a_root <> b_root")
-    others = members.select("a", F.col("b").alias("c"), F.col("b_root").alias("c_root"))
-    left = outside.join(others, "a").where("b_root <> c_root").select("b", "c").union(outside.select("b", "a"))
+    others = members.select("a", F.col("b").alias("c"), F.col("b_root").alias("c_root"), F.col("set_b").alias("set_c"))
+    open_pairs = outside.join(others, (outside["a"] == others["a"]) & (F.col("b_root") != F.col("c_root")) & may_link("set_b", "set_c", percent))
+    left = open_pairs.select("b", "c").union(outside.where("near").select("b", "a"))
     left = left.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
     left = left.join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     groups = components(links.union(compare(texts, left, percent)))
@@ -193,6 +207,15 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     return found.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def may_link(one: str, other: str, percent: int) -> Column:
+    """False only for sets that can't link: they would have to differ in fewer
+    shingles than their sizes, or their sketches, say that they do."""
+    apart = sum((F.bit_count(F.col(f"{one}.s{k}").bitwiseXOR(F.col(f"{other}.s{k}"))) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    n, m = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    most = (n + m) * (100 - percent)
+    return (F.abs(n - m) * (100 + percent) <= most) & (apart * (100 + percent) <= most)
+
+
 def compare(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link, judged on the whole texts of their nodes."""
 
