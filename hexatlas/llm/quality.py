@@ -60,9 +60,10 @@ RULES = {
 BASE = ("few_words", "repeated_words")
 
 
-def rule_order(docs: DataFrame, rules: dict[str, str], sample_rows: int = 2000) -> list[str]:
+def rule_order(docs: DataFrame, rules: dict[str, str], sample_rows: int = 500) -> list[str]:
     """Names of the rules by rejections per second on ``sample_rows`` documents."""
-    sample = docs.select("text").limit(sample_rows)
+    rows = docs.select("text").take(sample_rows)  # reads no further than it needs
+    sample = docs.sparkSession.createDataFrame(rows, "text string")
     gain = {}
     for name, rule in rules.items():
         start = time.perf_counter()
