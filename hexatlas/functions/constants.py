@@ -20,14 +20,10 @@ RES10_CELL_FACTOR = 0.015047502
 #: seven times smaller.
 CELL_AREA_M2_RES8 = 737327.598
 
-#: Protection status codes ("GAP" status), as stored.
-GAP_CODES = ("1", "2", "3", "4")
 
 #: Label used for a missing protection status in charts.
 MISSING_GAP_LABEL = "5"
 
-#: Manager type codes.
-MANAGER_TYPES = ("JNT", "TERR", "STAT", "FED", "UNK", "LOC", "PVT", "DIST", "TRIB", "NGO")
 
 #: Default set of protection codes counted as "protected".
 DEFAULT_PROTECTED_CODES = ("1", "2")

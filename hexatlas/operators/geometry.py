@@ -7,8 +7,7 @@ it and no geometry is ever held as a nested object per row.  Bounds are a
 partial/final aggregate over vertex rows.
 
 Geometry tables are small in rows but heavy in text (one area can have
-thousands of vertices), so when the input arrives in fewer partitions than
-the cluster has task slots, rows are spread over them before any text is
+thousands of vertices), so rows are dealt out evenly before any text is
 parsed.
 """
 
@@ -23,12 +22,8 @@ from hexatlas.functions import wkt
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows evenly (round robin) over the cluster's task slots when
-    the input has fewer partitions than that; otherwise leave it alone."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    """Deal rows out evenly before their text is parsed."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def explode_part_texts(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:

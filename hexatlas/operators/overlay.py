@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexatlas.functions.constants import ALL
-from hexatlas.operators.skew import left_join_split_hot
+from hexatlas.operators.skew import balanced_left_join
 from hexatlas.sources.tables import read_table
 
 #: Output columns of the overlay, in order (``geom`` only when requested).
@@ -187,26 +187,20 @@ def build_overlay(
     source: OverlayInputs | PreparedOverlay,
     state: str | None = None,
     area_attributes: tuple[str, ...] = AREA_ATTRIBUTES,
-    hot_key_rows: int | None = 100_000,
 ) -> DataFrame:
     """Join the inputs into the overlay (see module docstring).
 
     ``state`` restricts the tract cells first; the filter reaches the Parquet
     scan of ``tract_cells``.  ``area_attributes`` narrows what is taken from
-    the area table (the row count does not depend on it).  Cells with at
-    least ``hot_key_rows`` richness or area-cell rows are joined salted over
-    many tasks (:mod:`hexatlas.operators.skew`); ``None`` turns that off.
+    the area table (the row count does not depend on it).  A cell with any
+    number of rows is spread over tasks (:mod:`hexatlas.operators.skew`).
     """
     prepared = source if isinstance(source, PreparedOverlay) else PreparedOverlay.from_inputs(source)
     base = prepared.for_state(state)
     richness = prepared.richness.select("h8", F.col("z").alias("richness"))
     bridge = prepared.bridge.select("h8", "row_n", "unit_nm", *area_attributes)
 
-    if hot_key_rows is None:
-        joined = base.join(richness, "h8", "left").join(bridge, "h8", "left")
-    else:
-        joined = left_join_split_hot(base, richness, "h8", min_rows=hot_key_rows)
-        joined = left_join_split_hot(joined, bridge, "h8", min_rows=hot_key_rows)
+    joined = balanced_left_join(balanced_left_join(base, richness, "h8"), bridge, "h8")
     kept = set(OVERLAY_COLUMNS[:7]) | set(area_attributes)
     return joined.select(*[c for c in OVERLAY_COLUMNS if c in kept])
 

@@ -135,18 +135,11 @@ class VersionedTable:
         committed = self.committed()
         return self.spark.read.parquet(committed[max(committed)]) if committed else None
 
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Upsert ``batch`` by key and commit it as a new version.
-
-        ``version`` pins the version number (a stream passes its batch id
-        + 1); when that version already committed, the merge is skipped, so
-        a replayed batch is not applied twice.
-        """
+    def merge(self, batch: DataFrame) -> int:
+        """Upsert ``batch`` by key and commit it as a new version."""
         committed = self.committed()
-        if version is not None and version in committed:
-            return version
-        latest = max(committed) if committed else None
-        new_version = version if version is not None else (latest + 1 if latest is not None else 1)
+        latest = max(committed, default=None)
+        new_version = (latest or 0) + 1
         current = self.spark.read.parquet(committed[latest]) if latest is not None else None
         combined = batch if current is None else current.unionByName(batch.select(*current.columns))
         target = f"{self.root}/version={new_version:08d}-{uuid.uuid4().hex[:12]}"

@@ -167,7 +167,7 @@ def cell_lookup(spark: SparkSession, base_dir: str, cell: str, limit: int = 50)
     """
     inputs = ov.OverlayInputs.load(spark, base_dir)
     narrowed = replace(inputs, tract_cells=inputs.tract_cells.filter(F.col("h8").between(cell.upper(), cell.lower())))
-    rows = ov.build_overlay(narrowed, hot_key_rows=None)
+    rows = ov.build_overlay(narrowed)
     return rows.filter(F.col("h8") == F.lit(cell)).limit(limit)
 
 

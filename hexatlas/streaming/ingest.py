@@ -3,11 +3,10 @@
 The deliveries are read as a file stream with their declared schema.  Each
 micro-batch is upserted into a :class:`~hexatlas.operators.purchases.VersionedTable`
 by ``tpl_id`` with the current-version rule (newest ``source_date``, then
-newest ``fid``).  Progress is kept in the stream checkpoint; the batch id
-pins the table version written for it, so a batch replayed after a restart
-finds its version committed and is skipped.  The rule itself is a maximum,
-so even a re-applied batch would not change the table, and late rows with
-an older ``source_date`` never replace a newer stored version.
+newest ``fid``).  Progress is kept in the stream checkpoint.  The rule is a
+maximum, so a batch that is applied again after a restart, or by a stream with
+a new checkpoint, changes nothing, and late rows with an older ``source_date``
+never replace a newer stored version.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     (a folder of delivery files, searched recursively, or one file)."""
     reader = spark.readStream.schema(table_schema("land_purchases")).option("recursiveFileLookup", "true")
     source = source.rstrip("/")
-    if source.endswith(".parquet"):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         # one delivery file: watch its folder, keeping only that file name
         source, name = source.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
@@ -37,7 +37,7 @@ def upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str, que
     available now and stops.  Returns the streaming query handle."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        table.merge(batch)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:

@@ -9,7 +9,7 @@ import pytest
 from hexatlas.__main__ import main, parse_params, resolve
 from hexatlas.plans import dashboard
 
-from conftest import same_rows
+from support import same_rows
 
 
 def test_resolve_and_params():

@@ -19,7 +19,7 @@ from hexatlas.plans import areas, purchases, regions
 from hexatlas.sources.tables import read_table
 
 from brute import cells_in_part, forward_albers, parse_wkt
-from conftest import duck
+from support import duck
 
 # Small shapes built for these tests (metres on the grid plane).
 SHAPES = [

@@ -166,24 +166,14 @@ def test_summary_reads_no_geometry(spark, sf001):
     assert "geom" not in plan
 
 
-def test_hot_key_split_equals_plain_left_join(spark):
-    from hexatlas.operators.skew import left_join_split_hot
+def test_balanced_left_join_equals_plain_left_join(spark):
+    from hexatlas.operators.skew import balanced_left_join
 
-    # key "h" is hot on the right; "n" has no right rows; repeats on both sides
+    # key "h" is hot on the right, equal rows included; "n" has no right rows; repeats on both sides
     left = spark.createDataFrame([("h", 1), ("h", 1), ("c", 2), ("n", 3), (None, 4)], "k string, a int")
-    right = spark.createDataFrame([("h", i % 3) for i in range(40)] + [("c", 7), ("c", 7), (None, 9)], "k string, b int")
+    right = spark.createDataFrame([("h", i % 3) for i in range(1000)] + [("c", 7), ("c", 7), (None, 9)], "k string, b int")
     plain = left.join(right, "k", "left")
-    split = left_join_split_hot(left, right, "k", min_rows=10, max_hot_keys=5, buckets=4)
-    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-
-
-def test_overlay_with_forced_hot_cells_is_unchanged(spark, odd_dir):
-    from hexatlas.operators.overlay import OverlayInputs, build_overlay
-
-    inputs = OverlayInputs.load(spark, odd_dir)
-    plain = build_overlay(inputs, hot_key_rows=None).collect()
-    salted = build_overlay(inputs, hot_key_rows=2).collect()
-    assert sorted(map(tuple, salted), key=str) == sorted(map(tuple, plain), key=str)
+    assert sorted(map(tuple, balanced_left_join(left, right, "k").collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
 def test_bucketed_overlay_is_shuffle_free_on_cells(spark, sf001):
@@ -193,7 +183,7 @@ def test_bucketed_overlay_is_shuffle_free_on_cells(spark, sf001):
     prepared = write_bucketed(PreparedOverlay.load(spark, sf001), "ovtest", root, buckets=8)
     lazy = dashboard.category_summary_by_state(spark, sf001, "gap_sts").collect()
     bucketed_df = dashboard.category_summary_by_state(spark, sf001, "gap_sts", prepared=prepared)
-    from conftest import same_rows
+    from support import same_rows
 
     same_rows(bucketed_df.collect(), lazy)
     # the static plan with no broadcasts: joins and per-cell aggregates read

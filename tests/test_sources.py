@@ -14,7 +14,7 @@ from hexatlas.sources import sinks
 from hexatlas.sources.ballots import BALLOT_MEASURE_SCHEMA, load_ballot_measures
 from hexatlas.sources.tables import SCHEMAS, read_table, table_schema
 
-from conftest import same_rows
+from support import same_rows
 
 
 def test_declared_schemas_match_the_files(spark, sf0001):

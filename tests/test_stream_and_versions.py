@@ -10,7 +10,7 @@ from hexatlas.operators.purchases import VersionedTable, current_versions
 from hexatlas.sources.tables import read_table
 from hexatlas.streaming.ingest import ingest
 
-from conftest import duck, same_rows
+from support import duck, same_rows
 
 CURRENT_SQL = """
 SELECT * FROM land_purchases
@@ -42,13 +42,15 @@ def test_merge_order_and_repeats_do_not_matter(spark, odd_dir):
     assert table.versions() == [1, 2, 3]
 
 
-def test_replayed_version_is_skipped(spark, odd_dir):
+def test_ingest_of_part_files_and_with_a_new_checkpoint(spark, odd_dir):
     rows = read_table(spark, odd_dir, "land_purchases")
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="current-"))
-    assert table.merge(rows, version=1) == 1
-    assert table.merge(rows.limit(3), version=1) == 1
-    assert table.versions() == [1]
-    same_rows(table.read().collect(), _expected(odd_dir))
+    root = tempfile.mkdtemp(prefix="ingest-")
+    folder = f"{root}/land_purchases.parquet"
+    rows.where("fid % 2 = 0").repartition(3).write.parquet(folder)
+    ingest(spark, folder, f"{root}/table", f"{root}/first")
+    rows.where("fid % 2 = 1 or fid is null").repartition(2).write.mode("append").parquet(folder)
+    got = ingest(spark, folder, f"{root}/table", f"{root}/second")
+    same_rows(got.select("tpl_id", "fid").collect(), current_versions(rows).select("tpl_id", "fid").collect())
 
 
 def test_current_versions_keep_all_columns(spark, odd_dir):
