@@ -1,25 +1,66 @@
 """Box-plot statistics of a measure per class, exact and approximate.
 
-Exact quartiles use ``percentile`` (linear interpolation at p (n - 1)) fed
-with (value, count) pairs: the values are first reduced to distinct
-(class, value) counts by a partial/final aggregate, so a class never ships
-its raw rows to one task, only its distinct values with their counts.
-Whiskers and outliers need the quartiles, so a second pass joins the (tiny)
-per-class quartiles back onto the rows and takes conditional min/max/count.
+A class may hold most of the rows, and a measure nearly as many different
+values, so no step gathers a class in one task.  Values are reduced to distinct
+(class, value) counts and sorted into ranges; the running total of the ranges
+tells which few of them hold a wanted rank, and only those are numbered row by
+row.  Quartiles interpolate linearly at p (n - 1).
 
-The approximate variant uses ``percentile_approx`` (a mergeable quantile
-sketch, one pass, bounded memory per class) for plain rows; rows that carry
-a multiplicity are summarised exactly from (value, weight) pairs instead.
+Whiskers and outliers need the quartiles, so a second pass joins the (tiny)
+per-class quartiles back onto the counts and takes conditional min/max/count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexatlas.session import staging_path
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def value_counts(rows: DataFrame, class_col: str, value_col: str, weight_col: str | None) -> DataFrame:
+    """Rows per class and value (``cls, v, w``), written in ranges of both
+    (``range`` numbers them in order).  NULL values are left out."""
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v"), weight.alias("w"))
+    counts = values.filter(F.col("v").isNotNull()).groupBy("cls", "v").agg(F.sum("w").alias("w"))
+    ranged = counts.repartitionByRange("cls", "v").withColumn("range", F.spark_partition_id())
+    path = staging_path(rows.sparkSession, "value_counts")  # a range must stay what it is for all readers
+    ranged.write.parquet(path)
+    return rows.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
+def quartiles(counts: DataFrame) -> DataFrame:
+    """cls, n, min, q1, median, q3 and max of :func:`value_counts`."""
+    ranges = counts.groupBy("cls", "range").agg(F.sum("w").alias("rows"), F.min("v").alias("least"), F.max("v").alias("most"))
+    in_class = Window.partitionBy("cls")
+    ranges = ranges.select(
+        F.col("cls").alias("r_cls"), F.col("range").alias("r_range"), "rows",
+        F.sum("rows").over(in_class).alias("n"),
+        (F.sum("rows").over(in_class.orderBy("range")) - F.col("rows")).alias("before"),
+        F.min("least").over(in_class).alias("min"),
+        F.max("most").over(in_class).alias("max"),
+    )
+    places = [F.lit(p) * (F.col("n") - 1) for p in QUARTILES]
+    ranks = [rank for place in places for rank in (F.floor(place), F.ceil(place))]
+    wanted = [(F.col("before") <= rank) & (rank < F.col("before") + F.col("rows")) for rank in ranks]
+    held = ranges.filter(F.greatest(*wanted))
+    numbered = counts.join(held, F.col("cls").eqNullSafe(F.col("r_cls")) & (F.col("range") == F.col("r_range")))
+    upto = F.col("before") + F.sum("w").over(Window.partitionBy("cls", "range").orderBy("v"))
+    numbered = numbered.withColumn("upto", upto)
+    found = numbered.groupBy("cls", "n", "min", "max").agg(
+        *(F.max(F.when((F.col("upto") - F.col("w") <= rank) & (rank < F.col("upto")), F.col("v"))).alias(f"v{k}") for k, rank in enumerate(ranks))
+    )
+
+    def value(k: int) -> Column:
+        low, high, part = F.col(f"v{2 * k}"), F.col(f"v{2 * k + 1}"), places[k] - F.floor(places[k])
+        return F.when(part == 0, low).otherwise((1 - part) * low + part * high)
+
+    return found.select("cls", "n", "min", value(0).alias("q1"), value(1).alias("median"), value(2).alias("q3"), "max")
+
+
 def box_statistics(rows: DataFrame, class_col: str, value_col: str, weight_col: str | None = None) -> DataFrame:
     """n, min, q1, median, q3, max, whiskers and outlier count per class.
 
@@ -28,19 +69,8 @@ def box_statistics(rows: DataFrame, class_col: str, value_col: str, weight_col:
     NULL values are ignored.  With ``weight_col`` each input row stands for
     that many rows of the same value.
     """
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v"), weight.alias("w0"))
-    counts = values.filter(F.col("v").isNotNull()).groupBy("cls", "v").agg(F.sum("w0").alias("w"))
-    quart = counts.groupBy("cls").agg(
-        F.sum("w").alias("n"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-        F.expr(f"percentile(v, array({', '.join(str(p) for p in QUARTILES)}), w)").alias("qs"),
-    )
-    quart = quart.select(
-        "cls", "n", "min", "max",
-        F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
-    )
+    counts = value_counts(rows, class_col, value_col, weight_col)
+    quart = quartiles(counts)
     fences = quart.select(
         F.col("cls").alias("f_cls"),
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("lo"),
@@ -72,15 +102,13 @@ def approx_quartiles(
     """n and quartiles per class, cheap enough for the full overlay.
 
     Unweighted rows go through ``percentile_approx`` (a mergeable quantile
-    sketch, rank error about 1/accuracy, bounded memory per class).  Weighted
-    rows (each standing for ``weight`` rows) cannot feed that sketch without
-    repeating values, so their quartiles are taken exactly from
-    (value, total weight) pairs, which cost one pass and hold one entry per
-    distinct value of a class.
+    sketch, rank error about 1/accuracy, bounded memory per class).  That sketch
+    takes no weights, so rows that each stand for ``weight`` rows are ranked by
+    their running totals instead, without the pass for whiskers.
     """
     if weight_col is not None:
-        stats = box_statistics(rows, class_col, value_col, weight_col)
-        return stats.select(class_col, "n", "q1", "median", "q3")
+        stats = quartiles(value_counts(rows, class_col, value_col, weight_col))
+        return stats.select(F.col("cls").alias(class_col), "n", "q1", "median", "q3")
     values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
     agg = values.groupBy("cls").agg(
         F.count(F.lit(1)).alias("n"),
