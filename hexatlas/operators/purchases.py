@@ -11,7 +11,6 @@ in any grouping, or merging a batch twice, gives the same table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from hexatlas.functions import albers, wkt
 from hexatlas.functions.hexgrid import HexGrid, outline_wkt
 from hexatlas.operators.polyfill import polyfill
+from hexatlas.sources import versions
 
 #: Version order of a delivery: newest ``source_date`` first, then ``fid``.
 VERSION_ORDER = ("source_date", "fid")
@@ -92,56 +92,42 @@ def polygons_to_cells(rows: DataFrame, res: int = 8) -> DataFrame:
 
 
 class VersionedTable:
-    """A table kept as numbered Parquet versions under one root folder.
-
-    Each merge writes a complete new version into a folder of its own
-    (``version=N-<attempt id>``); a version counts once its write committed
-    (Spark's ``_SUCCESS`` marker), and readers take the highest committed
-    version.  A merge that dies midway leaves an uncommitted folder that is
-    never read and the previous version stays in force; nothing is ever
-    overwritten or deleted.
+    """The current rows of a table that is fed in batches.
+
+    A merge writes the batch's own current rows as one more version, so its cost
+    follows the batch, not the table.  Reading takes the newest row of each key
+    over all versions.  After ``compact_after`` merges the current table is
+    written whole, and reading starts there.  One process writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "tpl_id"):
+    WHOLE = "-whole"
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "tpl_id", compact_after: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def committed(self) -> dict[int, str]:
-        """Committed version number -> its folder."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return {}
-        found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("version="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    number = int(name.split("=", 1)[1].split("-", 1)[0])
-                    found.setdefault(number, f"{self.root}/{name}")
-        return found
+        self.compact_after = compact_after
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        return sorted(self.committed())
+        return [number for number, _ in versions.committed(self.spark, self.root)]
+
+    def _in_force(self) -> list[str]:
+        """The last whole version and all after it."""
+        paths = [path for _, path in versions.committed(self.spark, self.root)]
+        whole = [k for k, path in enumerate(paths) if path.endswith(self.WHOLE)]
+        return paths[whole[-1] :] if whole else paths
 
     def read(self) -> DataFrame | None:
-        committed = self.committed()
-        return self.spark.read.parquet(committed[max(committed)]) if committed else None
+        paths = self._in_force()
+        return current_versions(self.spark.read.parquet(*paths), self.key) if paths else None
 
-    def merge(self, batch: DataFrame) -> int:
+    def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` by key and commit it as a new version."""
-        committed = self.committed()
-        latest = max(committed, default=None)
-        new_version = (latest or 0) + 1
-        current = self.spark.read.parquet(committed[latest]) if latest is not None else None
-        combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-        target = f"{self.root}/version={new_version:08d}-{uuid.uuid4().hex[:12]}"
-        current_versions(combined, self.key).write.mode("errorifexists").parquet(target)
-        return new_version
+        current_versions(batch, self.key).write.parquet(versions.next_version(self.spark, self.root))
+        if len(self._in_force()) > self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current table as one version."""
+        self.read().write.parquet(versions.next_version(self.spark, self.root, self.WHOLE))

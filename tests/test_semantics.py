@@ -68,6 +68,15 @@ def test_json_array_is_one_file(spark):
     assert json.load(open(f"{base}/e.json")) == []
 
 
+def test_a_failed_replacement_keeps_the_table(spark):
+    base = tempfile.mkdtemp(prefix="replace-")
+    spark.range(3).write.parquet(f"{base}/old")
+    sinks.replace_table(spark, "kept_table", f"{base}/old", "id bigint")
+    with pytest.raises(Exception):
+        sinks.replace_table(spark, "kept_table", f"{base}/old", "id bigint", source="no_such_format")
+    assert spark.table("kept_table").count() == 3
+
+
 def test_parent_cell(spark):
     df = spark.createDataFrame([("8a045b651bb7fff",), ("8A045B651BB7FFF",), ("88045b651bfffff",), ("xyz",), (None,)], "h string")
     got = [r.p for r in df.select(parent_cell("h", 10, 8).alias("p")).collect()]
@@ -149,7 +158,7 @@ def test_hex_partitions_give_the_export(spark, sf001):
     part = extracts.read_hex_partitions(spark, f"{base}/all", "Northmark", ["1", "2"]).collect()
     export = extracts.hex_cell_export(spark, sf001, "Northmark", ["1", "2"], root=f"{base}/exports").collect()
     assert sorted(map(tuple, part), key=str) == sorted(map(tuple, export), key=str)
-    assert extracts.hex_extract_path(f"{base}/exports", "Nueva Montaña", ["2", "1"]).endswith("hexes-Nueva_Montaña-12")
+    assert extracts.hex_extract_path(f"{base}/exports", "Nueva Montaña", ["2", "1"]).endswith("hexes-Nueva_20_Montaña-1-2")
 
 
 def _plan(df) -> str:

@@ -42,6 +42,15 @@ def test_merge_order_and_repeats_do_not_matter(spark, odd_dir):
     assert table.versions() == [1, 2, 3]
 
 
+def test_compaction_changes_no_row(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "land_purchases")
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="compact-"), compact_after=2)
+    for k in range(4):
+        table.merge(rows.where(f"pmod(hash(fid), 4) = {k}"))
+    same_rows(table.read().collect(), _expected(odd_dir))
+    assert len(table.versions()) > 4
+
+
 def test_ingest_of_part_files_and_with_a_new_checkpoint(spark, odd_dir):
     rows = read_table(spark, odd_dir, "land_purchases")
     root = tempfile.mkdtemp(prefix="ingest-")
