@@ -37,7 +37,7 @@ def key_audit(inputs: OverlayInputs, scores_full: DataFrame, areas_status: DataF
     area_ids = areas_status.select("row_n").distinct()
 
     checks = [
-        _repeats(inputs.tract_cells.select("state", "fips", "h8"), "tract_cell_repeats"),
+        _repeats(tc.select("state", "fips", "h8"), "tract_cell_repeats"),
         _one("tract_cells_unscored", tc.join(scored, "fips", "left_anti"), F.count(F.lit(1))),
         _one("cells_without_richness", tc.select("h8").distinct().join(rich_cells, "h8", "left_anti"), F.count(F.lit(1))),
         _one(

@@ -66,6 +66,19 @@ def vertex_rows(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> D
     )
 
 
+def unreadable_vertices(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
+    """Geometries with coordinates that are not numbers: ``keys``, how many there
+    are and the first of them as text.
+
+    Such a geometry does not stop a job, but loses cells when it is filled, so
+    this is the list to mend before trusting its area.
+    """
+    keys = list(keys)
+    coords = ring_rows(df, keys, geom_col).select(*keys, F.explode("coords").alias("c"))
+    bad = coords.filter(wkt.coordinate_x(F.col("c")).isNull() | wkt.coordinate_y(F.col("c")).isNull())
+    return bad.groupBy(*keys).agg(F.count(F.lit(1)).alias("vertices"), F.min("c").alias("example"))
+
+
 def part_summary(df: DataFrame, keys: Iterable[str], geom_col: str = "geom") -> DataFrame:
     """One row per part with its ring count (1 + holes) and vertex count.
 

@@ -67,7 +67,8 @@ def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project
     decide inside/outside by the even-odd rule.  Within one part every cell
     appears once.  ``project`` maps vertices onto the grid plane first (for
     geometries given in longitude/latitude); edges are straight lines between
-    the mapped vertices.
+    the mapped vertices.  Edges at a coordinate that is
+    not a number are left out, see :func:`hexatlas.operators.geometry.unreadable_vertices`.
     """
     keys = list(keys)
     H, W = grid.height, grid.width
@@ -85,8 +86,9 @@ def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project
 
     runs = crossings.groupBy(*keys, "r").agg(F.array_sort(F.collect_list("xc")).alias("xs"))
     # even positions open a span, the next crossing closes it
-    starts = runs.select(*keys, "r", "xs", F.posexplode("xs").alias("i", "xa")).filter(F.col("i") % 2 == 0)
-    spans = starts.select(*keys, "r", "xa", F.get(F.col("xs"), F.col("i") + 1).alias("xb")).filter(F.col("xb").isNotNull())
+    opening, closing = F.filter("xs", lambda x, i: i % 2 == 0), F.filter("xs", lambda x, i: i % 2 == 1)
+    pairs = runs.select(*keys, "r", F.explode(F.arrays_zip(opening.alias("xa"), closing.alias("xb"))).alias("span"))
+    spans = pairs.select(*keys, "r", "span.xa", "span.xb").filter(F.col("xb").isNotNull())
 
     half_r = F.col("r") / F.lit(2.0)
     qa = F.ceil(F.col("xa") / F.lit(W) - half_r)

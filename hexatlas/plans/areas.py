@@ -153,3 +153,16 @@ def cell_boundary_h8(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cells = polyfill_areas(spark, base_dir, res=8).select("cell", "q", "r").distinct()
     return cell_boundary(cells, res=8).select(F.col("cell").alias("h8"), "q", "r", "geom")
+
+
+def unreadable_geometries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Areas and land purchases whose outline holds coordinates that are not
+    numbers, which would lose cells in every overlay: table, id of the row
+    (``row_n`` or ``fid``), bad vertices and the first of them."""
+    reports = [
+        geo.unreadable_vertices(read_table(spark, base_dir, table, [key, "geom"]), [key]).select(
+            F.lit(table).alias("table"), F.col(key).alias("id"), "vertices", "example"
+        )
+        for table, key in (("protected_areas", "row_n"), ("land_purchases", "fid"))
+    ]
+    return reports[0].unionByName(reports[1])

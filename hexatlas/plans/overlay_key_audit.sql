@@ -1,5 +1,5 @@
 -- Rows each overlay join loses, multiplies or cannot resolve.
-SELECT 'tract_cell_repeats' AS "check", (SELECT count(*) FROM tract_cells) - (SELECT count(*) FROM (SELECT DISTINCT state, fips, h8 FROM tract_cells)) AS rows
+SELECT 'tract_cell_repeats' AS "check", (SELECT count(*) FROM tract_cells) - (SELECT count(*) FROM (SELECT DISTINCT state, fips, lower(h8) FROM tract_cells)) AS rows
 UNION ALL SELECT 'tract_cells_unscored', count(*) FROM tract_cells t
     WHERE NOT EXISTS (SELECT 1 FROM tract_scores s WHERE s.fips = t.fips AND s.rpl_themes > 0)
 UNION ALL SELECT 'cells_without_richness', count(*) FROM (SELECT DISTINCT lower(h8) AS h8 FROM tract_cells) t

@@ -343,3 +343,10 @@ def test_stored_area_index_gives_same_results(spark, sf0001):
     c = regions.county_protection_from_geometry(spark, sf0001, "Northmark", ["1", "2"]).collect()
     d = regions.county_protection_from_geometry(spark, sf0001, "Northmark", ["1", "2"], area_index=index).collect()
     assert sorted(c) == sorted(d)
+
+
+def test_unreadable_vertices_are_reported(spark):
+    # geometry text made up for this test: one vertex isn't a number
+    shapes = [(1, "POLYGON ((0 0, 9000 0, 9000 9000, x 9000, 0 0))"), (2, "POLYGON ((0 0, 3000 0, 0 3000, 0 0))"), (3, None), (4, "POLYGON EMPTY")]
+    got = geo.unreadable_vertices(spark.createDataFrame(shapes, "k int, geom string"), ["k"]).collect()
+    assert got == [(1, 1, "x 9000")]
