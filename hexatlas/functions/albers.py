@@ -76,14 +76,6 @@ def derive(p: AlbersParams = US_EQUAL_AREA) -> _Derived:
     return _Derived(e=e, e2=e2, n=n, c=c, rho0=rho0, qp=_q(math.pi / 2, e), a=p.a, lon0=p.lon0)
 
 
-def forward(lon: float, lat: float, p: AlbersParams = US_EQUAL_AREA) -> tuple[float, float]:
-    """Forward projection of one point (degrees -> metres), for checks."""
-    d = derive(p)
-    rho = d.a * math.sqrt(d.c - d.n * _q(math.radians(lat), d.e)) / d.n
-    theta = d.n * math.radians(lon - d.lon0)
-    return rho * math.sin(theta), d.rho0 - rho * math.cos(theta)
-
-
 def inverse_lon(x: Column, y: Column, p: AlbersParams = US_EQUAL_AREA) -> Column:
     """Longitude in degrees of projected (x, y) metres."""
     d = derive(p)

@@ -49,11 +49,6 @@ class HexGrid:
     def cell_id(self, q: Column, r: Column) -> Column:
         return F.concat_ws("_", F.lit(str(self.res)), q.cast("string"), r.cast("string"))
 
-    def outline(self, q: Column, r: Column) -> Column:
-        """The six corners (closed ring of seven points) of cell (q, r):
-        centre + s (cos, sin)(30 + 60 k degrees), k = 0..5, then the first again."""
-        return F.array(*[F.struct(x.alias("x"), y.alias("y")) for x, y in _outline_points(self, q, r)])
-
 
 def _outline_points(grid: "HexGrid", q: Column, r: Column) -> list[tuple[Column, Column]]:
     cx, cy = grid.centre_x(q, r), grid.centre_y(r)

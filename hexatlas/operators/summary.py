@@ -7,8 +7,7 @@ per area, as the dashboard it serves always did.
 The functions take *weighted* overlay rows: each input row carries
 ``rows`` (how many overlay rows it stands for), ``z_sum`` and ``z_n`` (sum
 and count of non-null richness over them).  :func:`hexatlas.operators.rollup.weighted_overlay`
-produces them without materialising the fan-out; :func:`as_weighted` turns
-materialised overlay rows into the same form.  All aggregations are hash
+produces them without materialising the fan-out.  All aggregations are hash
 aggregates with a map-side partial step, so a hot category is pre-aggregated
 in every task before the shuffle.  Shares are computed with a window over
 the aggregated result, which holds one row per category (per state), never
@@ -40,17 +39,6 @@ def _check_column(column: str) -> None:
         raise ValueError(f"column must be one of {CATEGORY_COLUMNS}, got {column!r}")
 
 
-def as_weighted(rows: DataFrame) -> DataFrame:
-    """Materialised overlay rows in weighted form (each row stands for one)."""
-    return rows.withColumns(
-        {
-            "rows": F.lit(1).cast("bigint"),
-            "z_sum": F.coalesce(F.col("richness"), F.lit(0.0)),
-            "z_n": F.col("richness").isNotNull().cast("bigint"),
-        }
-    )
-
-
 def _rows() -> Column:
     return F.sum("rows")
 
