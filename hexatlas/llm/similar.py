@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 #: Hash bits of a shingle inside a slice of texts; the others hold the text's number.
 BITS = 52
 #: A document's set: ``node`` tells equal sets, ``row`` finds the text again.
-SETS = "doc_id long, row long, n_shingles long, node long, sketch array<long>"
+SETS = "doc_id long, row long, n_shingles long, node long, sketch array<long>, fine binary"
 #: Bits of a sketch: each is the parity of how many shingles fall to it, so two
 #: sets differ in at least as many shingles as their sketches do in bits.
 SKETCH_BITS = 512
@@ -65,6 +65,28 @@ def set_signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(scan[first[1:]] - scan[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def fine_sketches(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Longer sketches of sets that outgrow the common one, with about as many bits
+    as the set has shingles; null for others.  The length is a power of two, so a
+    longer sketch folds to the length of a shorter one."""
+    sizes = np.diff(first)
+    large = sizes > SKETCH_BITS
+    bits = np.where(large, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 0)
+    ends = np.cumsum(bits)
+    member = np.repeat(large, sizes)
+    length, start = (np.repeat(x, sizes)[member] for x in (bits, ends - bits))
+    place = start + (shingles[member] & (length - 1).astype(np.uint64)).astype(np.int64)
+    data = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(np.uint8))
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.array([data[a:b].tobytes() if b > a else None for a, b in zip(offsets, offsets[1:])], pa.binary())
+
+
+def bits_apart(one: bytes, other: bytes) -> int:
+    """In how many bits two fine sketches differ; their sets differ in no fewer shingles."""
+    x, y = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
 def sketches(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
     """A sketch of each set, for ruling pairs out without their texts."""
     n = len(first) - 1
@@ -159,7 +181,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             shingles, first = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in (0, 2)), pa.array(np.diff(first)), pa.array(set_signatures(shingles, first)), sketches(shingles, first)], ["doc_id", "row", "n_shingles", "node", "sketch"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in (0, 2)), pa.array(np.diff(first)), pa.array(set_signatures(shingles, first)), sketches(shingles, first), fine_sketches(shingles, first)], ["doc_id", "row", "n_shingles", "node", "sketch", "fine"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets in one task are listed once
@@ -182,13 +204,9 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = pairs.join(nodes.select(F.col("ref").alias("first"), F.col("node").alias("a"), F.col("set").alias("set_a")), "first").where("a <> b")
     pairs = stored(pairs.select("a", "b", "shared", "set_b", may_link("set_a", "set_b", percent).alias("near")), "candidates")
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    rows = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    texts = stored(rows.join(docs, "row").select("node", "text"), "candidate_texts")
-
     # each document against the first it shares most lists with; most groups are whole after that
     best = pairs.where("near").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
-    links = compare(texts, best, percent)
+    links = compare(docs, sets, best, percent)
     groups = components(links)
     named = lambda df, node: df.join(groups.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root")), node, "left").withColumn(f"{node}_root", F.coalesce(f"{node}_root", node))
     # then whatever shares a list's first document, may link and isn't in one group yet
@@ -199,7 +217,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     left = open_pairs.select("b", "c").union(outside.where("near").select("b", "a"))
     left = left.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
     left = left.join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    groups = components(links.union(compare(texts, left, percent)))
+    groups = components(links.union(compare(docs, sets, left, percent)))
 
     rooted = sets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -216,8 +234,30 @@ def may_link(one: str, other: str, percent: int) -> Column:
     return (F.abs(n - m) * (100 + percent) <= most) & (apart * (100 + percent) <= most)
 
 
-def compare(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def likely(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that fine sketches, a few hundredths of the texts' size, don't rule out."""
+    fine = sets.where("fine is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("fine").alias("fine"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            sizes, one, other = (rows.column(k).to_pylist() for k in (2, 3, 4))
+            near = [x is None or y is None or bits_apart(x, y) * (100 + percent) <= n * (100 - percent) for n, x, y in zip(sizes, one, other, strict=True)]
+            yield rows.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs.select("a", "b")
+    for node in ("a", "b"):
+        both = both.join(fine.select(F.col("node").alias(node), F.col("n").alias(f"n_{node}"), F.col("fine").alias(f"fine_{node}")), node, "left")
+    return both.select("a", "b", F.expr("n_a + n_b"), "fine_a", "fine_b").mapInArrow(keep, "a long, b long")
+
+
+def compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link, judged on the whole texts of their nodes."""
+    pairs = stored(likely(sets, pairs, percent), "likely_pairs")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    # written first: Spark then knows how few rows are wanted, and reads the texts without a shuffle while that holds
+    rows = stored(sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "compared_rows")
+    found = docs.select("row", "text").join(rows.select("row"), "row", "left_semi")
+    texts = stored(rows.join(found, "row").select("node", "text"), "compared_texts")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ones in slices(batches, text=2):

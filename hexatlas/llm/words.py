@@ -15,8 +15,9 @@ import pyarrow as pa
 
 from hexatlas.llm.subwords import _powers
 
-#: Bytes and texts handled at once; a longer text is handled alone.
-SLICE_BYTES, SLICE_TEXTS = 1 << 20, 4000
+#: Bytes and texts handled at once; a longer text is handled alone.  Arrays of larger
+#: slices are fetched from the system anew each time, which takes longer than the work.
+SLICE_BYTES, SLICE_TEXTS = 1 << 18, 4000
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 _ODD = np.uint64(0xFF51AFD7ED558CCD)

@@ -209,3 +209,14 @@ def test_empty_tables(spark, docs):
     results = [repeats.remove_repeats(none), similar.similar_groups(none), packing.pack_documents(none, path), token_counts.count_tokens(none, path, 1), quality.measure_quality(none), licenses.find_licenses(none), leaks.find_leaks(none, items), leaks.find_leaks(docs, items.where("false"))]
     assert [r.count() for r in results] == [0] * len(results)
     assert token_files.write_token_files(none, tempfile.mkdtemp(prefix="none-"), path, 1) == []
+
+
+def test_fine_sketches_never_differ_in_more_bits_than_their_sets():
+    rng = np.random.default_rng(3)
+    for n, m, shared in ((600, 600, 590), (700, 5000, 650), (3000, 3100, 0), (513, 513, 513)):
+        pool = rng.choice(1 << 40, n + m, replace=False).astype(np.uint64)
+        one, other = np.sort(pool[:n]), np.sort(np.concatenate([pool[:shared], pool[n : n + m - shared]]))
+        a, b, small = similar.fine_sketches(np.concatenate([one, other, one[:9]]), np.array([0, n, n + m, n + m + 9])).to_pylist()
+        assert small is None
+        assert similar.bits_apart(a, b) == similar.bits_apart(b, a) <= len(np.setxor1d(one, other))
+    assert similar.bits_apart(a, b) == 0
