@@ -7,6 +7,7 @@ columns a job names; Catalyst then prunes the Parquet scan to them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,10 @@ SCHEMAS: dict[str, str] = {
     "protected_areas": "row_n bigint, unit_nm string, state_nm string, gap_sts string, "
     "mang_type string, mang_name string, des_tp string, gis_acres double, "
     "shape_area double, geom string",
+    # the delivery of protected areas before the present one
+    "protected_areas_previous": "row_n bigint, unit_nm string, state_nm string, gap_sts string, "
+    "mang_type string, mang_name string, des_tp string, gis_acres double, "
+    "shape_area double, geom string",
     # protected area <-> resolution-8 cell bridge
     "area_cells": "h8 string, row_n bigint, unit_nm string",
     # protected area -> resolution-10 cells
@@ -47,6 +52,12 @@ SCHEMAS: dict[str, str] = {
     "richness_cells": "h8 string, z double",
     # land-purchase deliveries
     "land_purchases": LAND_PURCHASE_ATTRIBUTES + ", geom string",
+    # ballot measures for conservation funding
+    "landvote": "measure_id bigint, state string, jurisdiction_type string, jurisdiction string, "
+    "vote_date timestamp, finance_mechanism string, description string, funds_at_stake double, "
+    "funds_approved double, percent_yes double, status string",
+    # tract outlines (WKT in metres)
+    "tract_shapes": "fips string, geom string",
 }
 
 
@@ -85,7 +96,18 @@ def register_views(spark: SparkSession, base_dir: str, names: Sequence[str] | No
 
 
 def run_sql(spark: SparkSession, base_dir: str, query: str) -> DataFrame:
-    """Run a Spark SQL ``query`` over the tables under ``base_dir``, each
-    registered as a view under its own name."""
-    register_views(spark, base_dir)
-    return spark.sql(query)
+    """Run a Spark SQL ``query`` over the tables under ``base_dir``, each known
+    by its own name.  Temporary views of the caller with such names are put back."""
+    named = [name for name in SCHEMAS if re.search(rf"\b{name}\b", query, re.IGNORECASE)]
+    own = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    kept = {name: spark.table(name) for name in named if name in own}
+    try:
+        for name in named:
+            read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:
+        for name in named:
+            if name in kept:
+                kept[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
