@@ -18,6 +18,7 @@ TABLES = (
     "area_cells_fine",
     "richness_cells",
     "land_purchases",
+    "landvote",
 )
 
 
