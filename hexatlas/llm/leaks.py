@@ -1,14 +1,12 @@
 """Find benchmark passages in documents, edited ones included.
 
-Two word sequences that differ by a few inserted, dropped or changed words drift
-apart when compared place by place.  The CGK embedding mends that: a walk reads a
-sequence and, at each step, stays or moves on by a random bit that depends on the
-step and the word read.  Walks over similar sequences fall back into step, so a
-small edit distance becomes a small Hamming distance between the words they read.
-
-A few steps are sampled as a key; passages whose keys agree with those of a
-document's window are candidates, and repetition with other random bits brings
-the recall up.  Every candidate is then settled by its exact edit distance.
+Every word put in, dropped or changed touches one place of a passage.  A passage
+that may have k edits is therefore cut into k + 1 pieces: however the edits fall,
+one piece stands in the document unchanged.  Pieces are looked up by hash at every
+word of the documents, so no passage within the limit is missed.
+
+What a piece finds is a candidate.  It is dropped when the words around it hold too
+few of the passage's words, and is else settled by its exact edit distance.
 """
 
 from __future__ import annotations
@@ -19,22 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hexatlas.llm.subwords import ragged
 from hexatlas.llm.words import Words, mix, run_hashes, slices, split
 from hexatlas.sources.tables import table_path
 
 #: Passages handled in one pass over the documents; more of them take more passes.
 BLOCK_ITEMS = 20_000
-#: Words that one walk covers; a passage gets a walk from every such stretch of it.
-STRETCH = 10
-#: Independent walks, and sampled steps in the key of each.
-WALKS, SAMPLED = 8, 4
-
-
-def walk(words: np.ndarray, at: np.ndarray, seed: int, first: int, steps: int) -> np.ndarray:
-    """Move each position ``at`` through ``words`` by steps ``first`` to ``first + steps``."""
-    for step in range(first, first + steps):
-        at = at + ((words[at] >> np.uint64((seed * 31 + step * 7) % 61)) & np.uint64(1)).astype(np.int64)
-    return at
+#: Passages with fewer words must stand unchanged.
+LEAST_EDITED = 10
+#: Leading bits of a piece's hash that are looked up first; most words of a document go there.
+FIRST_BITS = 20
+#: Candidates whose words are counted at once.
+COUNTED = 2000
 
 
 def edit_distance(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -52,87 +46,60 @@ def edit_distance(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]
 
 
 class Passages:
-    """Passages with the keys of their stretches, in the order that keys are met."""
+    """Passages with the hashes of their pieces, by the pieces' number of words."""
 
     def __init__(self, items: list[tuple[int, str]], edits: float):
         self.ids = [i for i, _ in items]
-        self.edits = edits
         self.words = split([t for _, t in items], fold_case=True)
-        words = self.words.hashes
-        counts, first = self.words.counts, self.words.first
-        item = np.repeat(np.arange(len(items)), np.maximum(counts // STRETCH, (counts > 0).astype(int)))
+        counts = self.words.counts
+        self.most = np.where(counts < LEAST_EDITED, 0, (edits * counts).astype(np.int64))
+        pieces = np.minimum(self.most + 1, counts)
+        item = np.repeat(np.arange(len(items)), pieces)
         nth = np.arange(len(item)) - np.searchsorted(item, item)
-        self.item, self.offset = item, nth * STRETCH
-        short = counts[item] < STRETCH
-        self.short = {int(n): self._exact(np.flatnonzero(short & (counts[item] == n)), int(n)) for n in np.unique(counts[item][short])}
-        long = np.flatnonzero(~short)
-        at = first[item[long]] + self.offset[long]
-        rng = np.random.default_rng(7)
-        self.walks = []
-        for seed in range(WALKS):
-            steps = np.sort(rng.choice(2 * STRETCH - 4, SAMPLED, replace=False))
-            steps -= steps[0] - seed % 2  # most windows part with all passages at the first step
-            place, before, key, levels = at, 0, np.zeros(len(long), np.uint64), []  # mix(0) is 0
-            padded = np.concatenate([words, np.zeros(2 * STRETCH, np.uint64)])
-            for step in steps.tolist():
-                place = walk(padded, place, seed, before, step - before)
-                before = step
-                key = mix(key) + padded[place]
-                levels.append(np.unique(key))
-            order = np.argsort(key, kind="stable")
-            self.walks.append((seed, steps.tolist(), levels, key[order], long[order]))
-
-    def _exact(self, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        at = self.words.first[self.item[rows]]
-        keys = run_hashes(self.words.hashes, at, at + n)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], rows[order]
+        offset, end = (k * counts[item] // pieces[item] for k in (nth, nth + 1))
+        at = self.words.first[item]
+        keys = run_hashes(self.words.hashes, at + offset, at + end)
+        self.pieces = {}
+        for n in np.unique(end - offset).tolist():
+            rows = np.flatnonzero(end - offset == n)
+            rows = rows[np.argsort(keys[rows], kind="stable")]
+            there = np.zeros(1 << FIRST_BITS, bool)
+            there[keys[rows] >> np.uint64(64 - FIRST_BITS)] = True
+            self.pieces[n] = there, keys[rows], item[rows], offset[rows]
+        self.members = np.unique(self._member(self.words.hashes, self.words.text_of()))
+
+    @staticmethod
+    def _member(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return words ^ mix(items.astype(np.uint64) + np.uint64(1))
 
     def candidates(self, words: Words) -> np.ndarray:
-        """Distinct (passage, word at which it would start) of the texts' words."""
-        hashes = np.concatenate([words.hashes, np.zeros(2 * STRETCH, np.uint64)])
-        found = []
-
-        def match(at: np.ndarray, key: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
-            low, high = (np.searchsorted(keys, key, side) for side in ("left", "right"))
-            for k in np.flatnonzero(high > low).tolist():
-                row = rows[low[k] : high[k]]
-                found.append(np.stack([self.item[row], at[k] - self.offset[row]]))
-
-        for seed, steps, levels, keys, rows in self.walks:
-            at = place = np.arange(len(words.hashes))
-            before, key = 0, np.zeros(len(at), np.uint64)
-            for step, level in zip(steps, levels, strict=True):
-                place = walk(hashes, place, seed, before, step - before)
-                before = step
-                key = (mix(key) if before > steps[0] else key) + hashes[place]
-                bits = np.zeros(1 << 16, bool)  # most windows go here, before an exact look-up
-                bits[level >> np.uint64(48)] = True
-                near = np.flatnonzero(bits[key >> np.uint64(48)])
-                near = near[level[np.minimum(np.searchsorted(level, key[near]), len(level) - 1)] == key[near]] if len(level) else near[:0]
-                at, place, key = at[near], place[near], key[near]
-            match(at, key, keys, rows)
-        for n, (keys, rows) in self.short.items():
-            match(*words.runs(n), keys, rows)
-        return np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        """Distinct (text, passage, word at which it would start) where a piece stands."""
+        found = [np.zeros((3, 0), np.int64)]
+        for n, (there, keys, items, offsets) in self.pieces.items():
+            at, runs = words.runs(n)
+            near = np.flatnonzero(there[runs >> np.uint64(64 - FIRST_BITS)])
+            low, high = (np.searchsorted(keys, runs[near], side) for side in ("left", "right"))
+            rows, at = ragged(low, high - low), np.repeat(at[near], high - low)
+            found.append(np.stack([np.searchsorted(words.first, at, "right") - 1, items[rows], at - offsets[rows]]))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def find(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """Text, passage id, first word, number of words and edits of every match."""
         found = {}
-        for item, start in self.candidates(words).T.tolist():
-            own = self.words.hashes[self.words.first[item] : self.words.first[item + 1]]
-            most = int(self.edits * len(own))
-            text = int(np.searchsorted(words.first, min(max(start, 0) + len(own) // 2, len(words.hashes) - 1), "right")) - 1
-            low = max(start - most, int(words.first[text]))
-            high = min(start + len(own) + most, int(words.first[text + 1]))
-            if high - low < len(own) - most:
-                continue
-            if np.isin(own, words.hashes[low:high]).sum() < len(own) - most:  # each edit costs one word at most
-                continue
-            edits, a, b = edit_distance(own, words.hashes[low:high])
-            if edits <= most:
-                place = int(low + a - words.first[text])
-                found[text, self.ids[item], place] = min((edits, b - a), found.get((text, self.ids[item], place), (edits, b - a)))
+        every = self.candidates(words)
+        for text, item, start in (every[:, k : k + COUNTED] for k in range(0, every.shape[1], COUNTED)):
+            n, most = self.words.counts[item], self.most[item]
+            low = np.maximum(start - most, words.first[text])
+            high = np.minimum(start + n + most, words.first[text + 1])
+            member = self._member(words.hashes[ragged(low, high - low)], np.repeat(item, high - low))
+            shared = self.members[np.minimum(np.searchsorted(self.members, member), len(self.members) - 1)] == member
+            shared = np.bincount(np.repeat(np.arange(len(item)), high - low)[shared], minlength=len(item))
+            for k in np.flatnonzero(shared >= n - most).tolist():  # each edit costs one word at most
+                own = self.words.hashes[self.words.first[item[k]] : self.words.first[item[k] + 1]]
+                edits, a, b = edit_distance(own, words.hashes[low[k] : high[k]])
+                if edits <= most[k]:
+                    where = int(text[k]), self.ids[item[k]], int(low[k] + a - words.first[text[k]])
+                    found[where] = min((edits, b - a), found.get(where, (edits, b - a)))
         return [(*where, n, edits) for where, (edits, n) in sorted(found.items())]
 
 

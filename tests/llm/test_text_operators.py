@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from hexatlas.llm import chat, leaks, licenses, packing, quality, repeats, similar, token_counts, token_files, warc
 from hexatlas.llm.files import tokenizer_file
 from hexatlas.llm.subwords import encoder
+from hexatlas.llm.words import split
 
 TOKENIZERS = ("byte_bpe_50k.json", "word_bpe_49k.json")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -158,7 +159,21 @@ def test_leaks_with_edits_are_found(spark):
     clean = [(1000 + k, prose(rng, 300, 3000)) for k in range(50)] + [(2000, None), (2001, "")]
     got = leaks.find_leaks(spark.createDataFrame(texts + clean, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert all(r.doc_id == r.item_id for r in got)
-    assert len({r.doc_id for r in got}) >= 0.95 * 60
+    assert len({r.doc_id for r in got}) == 60
+
+
+def test_leaks_are_found_wherever_the_edits_fall():
+    rng = random.Random(4)
+    for n, most in ((10, 2), (16, 3), (19, 3)):
+        passage = [f"p{k}" for k in range(n)]
+        texts = []
+        for places in combinations(range(n), most):
+            for edit in (lambda w: [], lambda w: ["changed"], lambda w: ["more", w]):
+                words = [x for k, w in enumerate(passage) for x in (edit(w) if k in places else [w])]
+                texts.append(" ".join([prose(rng, 9), *words, prose(rng, 9)] if len(texts) % 2 else words))
+        found = leaks.Passages([(7, " ".join(passage)), (8, prose(rng, 30))], 0.2).find(split(texts, fold_case=True))
+        assert [(f[0], f[1]) for f in found] == [(k, 7) for k in range(len(texts))]
+        assert max(f[4] for f in found) == most
 
 
 def test_archives_round_trip(spark):
