@@ -100,10 +100,9 @@ class Index:
 
     def __init__(self, percent: int):
         self.percent = percent
-        ratio = 100 / percent
-        edges = [1]
-        while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, math.ceil(ratio ** len(edges))))
+        edges = [1, 2]
+        while edges[-1] < 1 << 40:  # a class ends no sooner than what the largest set of the one before links to
+            edges.append(max(edges[-1], (edges[-1] - 1) * 100 // percent) + 1)
         #: Linked sets are in the same or in neighbouring size classes.
         self.edges = np.array(edges)
         self.small = max((n for n in range(1, 64) if self.subsets(n) <= COMPARE_ROWS * 0.6 * n), default=0)
@@ -149,7 +148,7 @@ class Index:
         keys = mix(content ^ label(owners, filled))
         # where parts without shingles might be all that two sets have in common, list those as well
         for k in np.flatnonzero(np.bincount(owners, minlength=len(sets)) <= apart):
-            empty = np.setdiff1d(np.arange(parts[k]), filled[owners == k])
+            empty = np.setdiff1d(np.arange(parts[k]), filled[owners[: len(filled)] == k])
             owners = np.concatenate([owners, np.full(len(empty), k)])
             keys = np.concatenate([keys, mix(label(np.full(len(empty), k), empty))])
         return sets[owners], keys

@@ -40,6 +40,7 @@ def rows():
     texts = [base, base, " ".join(edited), base.upper(), passage, f"{prose(rng, 90)} {passage} {prose(rng, 70)}", f"{passage}\n{prose(rng, 60)}"]
     texts += ["", None, " \t\n", "one", "one two", "Déjà vu <|endoftext|> İ", "a b c d e f g h i", "a b c d e f g h", "same line\n" * 40]
     texts += [prose(rng, rng.randrange(5, 200)) for _ in range(20)] + [prose(rng, 9000)]
+    texts += [" ".join(f"s{k}" for k in range(n)) for n in (15, 13)]
     found = list(enumerate(texts, 1))
     return [*found, found[0], (3, "another text of an id that repeats"), (None, passage), (None, None)]
 
@@ -147,6 +148,19 @@ def test_similar_groups_match_brute_force(docs, rows):
     assert ordered(got) == ordered((i, len(s), least(g)) for (i, _), s, g in zip(rows, sets, group, strict=True))
 
 
+def test_linked_sets_of_all_small_sizes_share_a_list():
+    rng = np.random.default_rng(6)
+    for percent in (60, 80, 90):
+        index = similar.Index(percent)
+        for n, m in combinations(range(1, 41), 2):
+            for shared in range(1, n + 1):
+                if 100 * shared >= percent * (n + m - shared):
+                    pool = rng.choice(1 << similar.BITS, n + m - shared, replace=False).astype(np.uint64)
+                    both = np.concatenate([np.sort(pool[:n]), np.sort(pool[n - shared :])])
+                    owners, keys = index.keys(both, np.array([0, n, n + m]), np.arange(2))
+                    assert np.isin(keys[owners == 0], keys[owners == 1]).any(), (percent, n, m, shared)
+
+
 def test_leaks_with_edits_are_found(spark):
     rng = random.Random(2)
     items = [(k, prose(rng, rng.randrange(15, 60), 3000)) for k in range(60)] + [(99, None), (98, "too short")]
