@@ -1,11 +1,12 @@
 """Find licence notices in documents.
 
-A line carries a licence's label when it holds at least a given share of the
-distinct words of that licence's notice.  This is an exact set-similarity join:
-words are ordered by how rare they are in the whole corpus, and a line can only
-reach the share if it has one of a notice's few rarest words (prefix), has words
-enough (length), and has enough of the notice left after the first word that both
-share (position).  What passes is compared in full.
+A run of words, over line ends too, carries a licence's label when it names that
+licence and holds at least a given share of the distinct words of its notice.  This
+is an exact set-similarity join: words are ordered by how rare they are in the whole
+corpus, and a run can only reach the share if it has one of a notice's few rarest
+words (prefix), has words enough (length), and has enough of the notice left after
+the first word that both share (position).  Runs are therefore taken around these
+rarest words only, and what passes is compared in full.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ NOTICES = {
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "mit-license": "Released under the MIT License.",
 }
+#: Patterns of what tells a licence from others with much the same notice.
+NAMES = {
+    "apache-2.0": r"apache (\S+ ){0,3}2 0",
+    "cc-by-4.0": "creative commons attribution (cc by )?4 0",
+    "cc-by-nc-4.0": "cc by nc 4 0",
+    "gpl-3.0": r"gnu general public license (\S+ ){0,10}v?3",
+    "mit-license": "(the mit|mit license)",  # "mit" alone is also a German word
+}
 
 
 def clean(text: Column) -> Column:
@@ -43,13 +52,14 @@ def word_ranks(docs: DataFrame, notices: dict[str, str]) -> dict[str, list[str]]
     return {label: sorted(own, key=lambda w: (counts.get(w, 0), w)) for label, own in sets.items()}
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: int = 80) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: int = 80, names: dict[str, str] = NAMES) -> DataFrame:
     """Phrases and notices in every document.
 
     Columns used: doc_id and text (null counts as empty).  Returns n_words; n_base,
     first_word and last_word of the phrases' places; base_labels; labels, which also
-    has those of notices with ``percent`` of their words in one line; and score, the
-    largest share of any notice that was compared (0 to 1; a phrase counts as 1).
+    has those of notices with their name and ``percent`` of their words close together;
+    and score, the largest share of any notice that was compared (0 to 1; a phrase
+    counts as 1).  A notice without an entry in ``names`` needs the share only.
     """
     ranks = word_ranks(docs, notices)
     need = {label: -(-len(words) * percent // 100) for label, words in ranks.items()}
@@ -70,18 +80,23 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: i
         labels.append(F.when(inside, F.lit(label)))
 
     rare = sorted(set().union(*prefix.values()))
-    candidate = F.filter(F.split("lines", "\n"), lambda line: F.concat(F.lit(" "), line, F.lit(" ")).rlike(f" ({'|'.join(rare)}) "))
-    sets = F.transform(candidate, lambda line: F.array_distinct(F.split(F.trim(line), " +")))
-    rows = rows.withColumn("sets", F.when(F.col("flat").rlike(f" ({'|'.join(rare)}) "), sets))
+    reach = max(map(len, ranks.values()), default=0)
+    rows = rows.withColumn("words", F.when(F.col("flat").rlike(f" ({'|'.join(rare)}) "), F.split(F.trim("flat"), " ")))
+    places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda k: F.element_at("words", k).isin(rare))
+    runs = F.transform(places, lambda k: F.slice("words", F.greatest(k - reach, F.lit(1)), F.least(k - 1, F.lit(reach)) + 1 + reach))
+    runs = F.transform(runs, lambda run: F.struct(F.array_distinct(run).alias("words"), F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" ")).alias("text")))
+    rows = rows.withColumn("runs", F.when(F.col("words").isNotNull(), runs))
 
     def share(label: str) -> Column:
         own = F.array(*map(F.lit, ranks[label]))
         size, least = len(ranks[label]), need[label]
 
-        def near(words: Column) -> Column:  # length, then position of the first shared word
-            return (F.size(words) >= least) & F.exists(F.array(*map(F.lit, prefix[label])), lambda w: F.array_contains(words, w) & (size - F.array_position(own, w) + 1 >= least))
+        def near(run: Column) -> Column:  # length, name, then position of the first shared word
+            words = run["words"]
+            named = run["text"].rlike(f" {names[label]} ") if label in names else F.lit(True)
+            return (F.size(words) >= least) & named & F.exists(F.array(*map(F.lit, prefix[label])), lambda w: F.array_contains(words, w) & (size - F.array_position(own, w) + 1 >= least))
 
-        return F.coalesce(F.array_max(F.transform(F.filter("sets", near), lambda words: F.size(F.array_intersect(own, words)) / F.lit(size))), F.lit(0.0))
+        return F.coalesce(F.array_max(F.transform(F.filter("runs", near), lambda run: F.size(F.array_intersect(own, run["words"])) / F.lit(size))), F.lit(0.0))
 
     rows = rows.select("*", *(share(label).alias(f"share_{k}") for k, label in enumerate(ranks)))
     shares = [F.col(f"share_{k}") for k in range(len(ranks))]

@@ -231,6 +231,23 @@ def test_license_places_and_notices(spark):
     assert got[1].labels == "mit,mit-license" and got[6].labels == "cc-by-nc-4.0"
 
 
+def test_license_labels_need_the_name_and_pass_line_ends(spark):
+    cases = {
+        "Licensed under CC BY 4.0.": "",
+        "Licensed under CC BY-NC-SA 4.0.": "",
+        "Released under the Apache License.": "apache",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "gpl",
+        "Licensed under the Apache License, Version 1.0.": "apache",
+        "# Licensed under the Apache\n# License, Version 2.0.": "apache,apache-2.0",
+        "This work is licensed under a Creative\nCommons Attribution 4.0\nInternational License.": "cc-by-4.0",
+        f"{'word ' * 40}\nLicensed under CC\nBY-NC 4.0.\n{'word ' * 40}": "cc-by-nc-4.0",
+        "Er kam mit.\nLicensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        "Under the MIT License or the Apache License, Version 2.0, licensed to you": "apache,apache-2.0,mit,mit-license",
+    }
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert dict(zip(cases, (r.labels for r in got), strict=True)) == cases
+
+
 def test_empty_tables(spark, docs):
     none = docs.select("doc_id", "text").where("false")
     path = tokenizer_file(TOKENIZERS[1])
