@@ -13,9 +13,12 @@ from hexatlas.llm.leaks import find_leaks
 from hexatlas.llm.packing import pack_documents
 from hexatlas.llm.quality import good_documents
 from hexatlas.llm.repeats import remove_repeats
-from hexatlas.llm.similar import similar_groups
+from hexatlas.llm.similar import rooted_rows
 from hexatlas.sources.tables import table_path
 
+#: Tells documents apart where ids repeat or are missing.
+ROW = "xxhash64(doc_id, text)"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a quality rule."""
@@ -25,10 +28,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat id and text, one stays; rows without an id stay.
+    Documents without an id come last.  Of rows that repeat id and text, one stays.
     """
-    others = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows = rooted_rows(docs).where("n_shingles > 0")
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first"))
+    others = rows.select(F.col("row").alias("_row")).join(first.select(F.col("first.row").alias("_row")), "_row", "left_anti").distinct()
+    return docs.withColumn("_row", F.expr(ROW)).join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +46,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", F.expr(ROW))
+    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(table_path(folder, "benchmark")))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def edit_distance(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]
 class Passages:
     """Passages with the hashes of their pieces, by the pieces' number of words."""
 
-    def __init__(self, items: list[tuple[int, str]], edits: float):
+    def __init__(self, items: list[tuple[int | None, str]], edits: float):
         self.ids = [i for i, _ in items]
         self.words = split([t for _, t in items], fold_case=True)
         counts = self.words.counts
@@ -83,7 +83,7 @@ class Passages:
             found.append(np.stack([np.searchsorted(words.first, at, "right") - 1, items[rows], at - offsets[rows]]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
-    def find(self, words: Words) -> list[tuple[int, int, int, int, int]]:
+    def find(self, words: Words) -> list[tuple[int, int | None, int, int, int]]:
         """Text, passage id, first word, number of words and edits of every match."""
         found = {}
         every = self.candidates(words)
@@ -98,9 +98,9 @@ class Passages:
                 own = self.words.hashes[self.words.first[item[k]] : self.words.first[item[k] + 1]]
                 edits, a, b = edit_distance(own, words.hashes[low[k] : high[k]])
                 if edits <= most[k]:
-                    where = int(text[k]), self.ids[item[k]], int(low[k] + a - words.first[text[k]])
+                    where = int(text[k]), int(item[k]), int(low[k] + a - words.first[text[k]])
                     found[where] = min((edits, b - a), found.get(where, (edits, b - a)))
-        return [(*where, n, edits) for where, (edits, n) in sorted(found.items())]
+        return [(text, self.ids[item], place, n, edits) for (text, item, place), (edits, n) in sorted(found.items())]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
@@ -114,13 +114,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> Dat
     blocks of bounded size, one pass over the documents a block.
     """
     spark = docs.sparkSession
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = -(-items.count() // BLOCK_ITEMS)
     schema = "doc_id long, item_id long, first_word long, n_words long, edits long"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        passages = Passages(sorted(map(tuple, rows)), edits)
+        passages = Passages([tuple(r) for r in rows], edits)
 
         def search(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
             for rows, texts in slices(batches):

@@ -164,14 +164,10 @@ class Index:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+def rooted_rows(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """doc_id, row (the hash of id and text), n_shingles and root of every document.
 
-    Columns used: doc_id and text.  component_id is the smallest doc_id reachable
-    by links of at least ``percent`` similarity, the document's own included.
-    Texts without words link with nothing.  Rows that repeat an id are separate
-    documents; a row without an id takes part, and has no component_id unless
-    one with an id is reachable.
+    Documents with the same root are in one group, unless they have no shingles.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -218,10 +214,22 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     left = left.join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     groups = components(links.union(compare(docs, sets, left, percent)))
 
-    rooted = sets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return sets.join(groups, "node", "left").select("doc_id", "row", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document.
+
+    Columns used: doc_id and text.  component_id is the smallest doc_id reachable
+    by links of at least ``percent`` similarity, the document's own included.
+    Texts without words link with nothing.  Rows that repeat an id are separate
+    documents; a row without an id takes part, and has no component_id unless
+    one with an id is reachable.
+    """
+    rooted = rooted_rows(docs, percent)
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     found = rooted.where("n_shingles > 0").join(least, "root").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
-    return found.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    return found.union(rooted.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def may_link(one: str, other: str, percent: int) -> Column:

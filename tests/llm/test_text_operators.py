@@ -18,6 +18,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hexatlas.llm import chat, leaks, licenses, packing, quality, repeats, similar, token_counts, token_files, warc
 from hexatlas.llm.files import tokenizer_file
 from hexatlas.llm.subwords import encoder
@@ -248,6 +249,19 @@ def test_license_labels_need_the_name_and_pass_line_ends(spark):
     assert dict(zip(cases, (r.labels for r in got), strict=True)) == cases
 
 
+def test_pipeline_decides_on_rows_not_ids(spark):
+    rng = random.Random(8)
+    base, other, passage, clean = (prose(rng, n, 3000) for n in (90, 80, 30, 70))
+    folder = tempfile.mkdtemp(prefix="pipeline-")
+    spark.createDataFrame([(None, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    similar_rows = [(1, base), (2, f"{base} end"), (2, other), (None, f"{base} more"), (None, clean), (3, ""), (4, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, table(similar_rows), folder).collect()
+    assert ordered(kept) == ordered([(1, base), (2, other), (None, clean), (3, ""), (4, "")])
+    kept = corpus_pipeline.drop_leaks(spark, table([(None, f"{other} {passage}"), (None, clean), (5, passage), (5, base)]), folder).collect()
+    assert ordered(kept) == ordered([(None, clean), (5, base)])
+
+
 def test_empty_tables(spark, docs):
     none = docs.select("doc_id", "text").where("false")
     path = tokenizer_file(TOKENIZERS[1])
