@@ -23,8 +23,6 @@ from hexatlas.sources.tables import table_path
 
 #: Passages handled in one pass over the documents; more of them take more passes.
 BLOCK_ITEMS = 20_000
-#: Passages with fewer words must stand unchanged.
-LEAST_EDITED = 10
 #: Leading bits of a piece's hash that are looked up first; most words of a document go there.
 FIRST_BITS = 20
 #: Candidates whose words are counted at once.
@@ -52,7 +50,7 @@ class Passages:
         self.ids = [i for i, _ in items]
         self.words = split([t for _, t in items], fold_case=True)
         counts = self.words.counts
-        self.most = np.where(counts < LEAST_EDITED, 0, (edits * counts).astype(np.int64))
+        self.most = (edits * counts).astype(np.int64)
         pieces = np.minimum(self.most + 1, counts)
         item = np.repeat(np.arange(len(items)), pieces)
         nth = np.arange(len(item)) - np.searchsorted(item, item)
@@ -109,9 +107,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> Dat
 
     Columns used: doc_id, text; item_id, text.  Returns doc_id, item_id,
     first_word, n_words and edits, once a place; documents without a leak have no
-    row.  Null and empty texts match nothing; passages of under ten words must
-    stand unchanged.  The passages are a query set: they go to every task in
-    blocks of bounded size, one pass over the documents a block.
+    row.  Null and empty texts match nothing; rows that repeat a doc_id are
+    searched each.  The passages are a query set: they go to every task in blocks
+    of bounded size, one pass over the documents a block.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", "text").distinct()

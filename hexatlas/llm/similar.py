@@ -187,14 +187,12 @@ def rooted_rows(docs: DataFrame, percent: int = 80) -> DataFrame:
             owners, keys = index.keys(shingles, first, np.array(fresh, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(24)).view(np.int64)), rows.column(0).take(pa.array(owners))], ["key", "ref"])
 
-    # a row is found again by its id, or where it has none by its text; these compress far better than hashes
-    ref = F.coalesce("doc_id", F.xxhash64("text")).alias("ref")
     sets = stored(docs.select("doc_id", "text", "row").mapInArrow(describe, SETS), "shingle_sets")
     lists = Window.partitionBy("key").orderBy("ref")
-    pairs = docs.select(ref, "text").mapInArrow(listed, "key long, ref long").withColumn("first", F.first("ref").over(lists))
+    pairs = docs.select("row", "text").mapInArrow(listed, "key long, ref long").withColumn("first", F.first("ref").over(lists))
     pairs = pairs.where("ref <> first").groupBy("first", "ref").agg(F.count("*").alias("shared"))
-    known = sets.select("node", F.struct("n_shingles", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64))).alias("set"), "row")
-    nodes = docs.select(ref, "row").join(known, "row").groupBy("ref", "node").agg(F.first("set").alias("set"))
+    known = F.struct("n_shingles", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64)))
+    nodes = sets.groupBy(F.col("row").alias("ref"), "node").agg(F.first(known).alias("set"))
     pairs = pairs.join(nodes.select("ref", F.col("node").alias("b"), F.col("set").alias("set_b")), "ref")
     pairs = pairs.join(nodes.select(F.col("ref").alias("first"), F.col("node").alias("a"), F.col("set").alias("set_a")), "first").where("a <> b")
     pairs = stored(pairs.select("a", "b", "shared", "set_b", may_link("set_a", "set_b", percent).alias("near")), "candidates")

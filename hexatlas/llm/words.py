@@ -21,6 +21,8 @@ SLICE_BYTES, SLICE_TEXTS = 1 << 18, 4000
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 _ODD = np.uint64(0xFF51AFD7ED558CCD)
+#: Bytes whose words are hashed at once: hashing takes about 50 bytes of memory a byte.
+HASHED_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,7 +34,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each start and end, wherever it stands."""
-    up, down = _powers(1 << max(20, len(values).bit_length()))
+    length = 1 << max(20, len(values).bit_length())
+    up, down = (_powers if length == 1 << 20 else _powers.__wrapped__)(length)  # only the common length is kept
     scan = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=scan[1:])
     return mix((scan[ends] - scan[starts]) * down[starts] + (ends - starts).astype(np.uint64))
@@ -65,16 +68,24 @@ class Words:
         return at, run_hashes(self.hashes, at, at + n)
 
 
-def split(texts: list[str | None], fold_case: bool = False) -> Words:
-    """Words of texts; a null text has none.  ``fold_case`` lowers A to Z."""
+def split(texts: list[str | None], fold_case: bool = False, apart: np.ndarray = SPACES) -> Words:
+    """Words of texts; a null text has none.  ``fold_case`` lowers A to Z; ``apart``
+    tells of each byte whether it separates words, as the line end must."""
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = b"\n".join([*parts, b""])
     raw = np.frombuffer(data, np.uint8)
-    inside = np.concatenate([[False], ~SPACES[raw]])
+    inside = np.concatenate([[False], ~apart[raw]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0, *(len(p) + 1 for p in parts)])
-    hashes = run_hashes(mix((LOWER[raw] if fold_case else raw).astype(np.uint64) + np.uint64(1)), starts, ends)
+    hashes = np.zeros(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):  # whole words, at least one
+        low = starts[at]
+        stop = max(at + 1, int(np.searchsorted(ends, low + HASHED_BYTES, "right")))
+        part = raw[low : ends[stop - 1]]
+        hashes[at:stop] = run_hashes(mix((LOWER[part] if fold_case else part).astype(np.uint64) + np.uint64(1)), starts[at:stop] - low, ends[at:stop] - low)
+        at = stop
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 

@@ -149,6 +149,13 @@ def test_similar_groups_match_brute_force(docs, rows):
     assert ordered(got) == ordered((i, len(s), least(g)) for (i, _), s, g in zip(rows, sets, group, strict=True))
 
 
+def test_near_copies_under_one_id_are_linked(spark):
+    text = prose(random.Random(5), 90)
+    rows = [(1, text), (1, f"{text} end"), (2, "something else of five words")]
+    got = similar.rooted_rows(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.root for r in got if r.doc_id == 1}) == 1 and len({r.root for r in got}) == 2
+
+
 def test_linked_sets_of_all_small_sizes_share_a_list():
     rng = np.random.default_rng(6)
     for percent in (60, 80, 90):
@@ -179,7 +186,7 @@ def test_leaks_with_edits_are_found(spark):
 
 def test_leaks_are_found_wherever_the_edits_fall():
     rng = random.Random(4)
-    for n, most in ((10, 2), (16, 3), (19, 3)):
+    for n, most in ((5, 1), (9, 1), (10, 2), (16, 3), (19, 3)):
         passage = [f"p{k}" for k in range(n)]
         texts = []
         for places in combinations(range(n), most):
