@@ -96,18 +96,49 @@ def box_statistics(rows: DataFrame, class_col: str, value_col: str, weight_col:
     return out
 
 
+#: Size of a weighted quantile sketch (rank error about 0.2 %) and steps in which it is read.
+SKETCH_SIZE, SKETCH_STEPS = 2000, 512
+
+
+def sketched_quartiles(rows: DataFrame, class_col: str, value_col: str, weight_col: str) -> DataFrame:
+    """cls, n, q1, median and q3 of rows that each stand for ``weight`` rows.
+
+    Quantile sketches take no weights, but a weight is a sum of powers of two: each
+    class has a sketch for every power, of the values whose weight holds it.  A sketch
+    is then read in steps of equal rank, each standing for as many rows.  The input is
+    read once and leaves one small sketch a task, class and power.
+    """
+    weight = F.col(weight_col).cast("bigint")
+    powers = F.filter(F.sequence(F.lit(0), F.length(F.bin(weight)) - 1), lambda k: F.getbit(weight, k) == 1)
+    values = rows.where(F.col(value_col).isNotNull() & (weight > 0))
+    values = values.select(F.col(class_col).alias("cls"), F.col(value_col).cast("double").alias("v"), F.explode(powers).alias("power"))
+    sketches = values.groupBy("cls", "power").agg(F.kll_sketch_agg_double("v", F.lit(SKETCH_SIZE)).alias("sketch"), F.count("*").alias("held"))
+    steps = F.array(*(F.lit((k + 0.5) / SKETCH_STEPS) for k in range(SKETCH_STEPS)))
+    in_class = Window.partitionBy("cls")  # 64 sketches of a class at most, and their steps
+    rows_held = F.expr("shiftleft(held, power)")
+    sized = sketches.select("cls", "sketch", F.sum(rows_held).over(in_class).alias("n"), (rows_held / SKETCH_STEPS).alias("w"))
+    upto = sized.select("cls", "n", "w", F.explode(F.kll_sketch_get_quantile_double("sketch", steps)).alias("v"))
+    upto = upto.select("cls", "n", "v", F.sum("w").over(in_class.orderBy("v").rangeBetween(Window.unboundedPreceding, 0)).alias("upto"))
+
+    places = [F.lit(p) * (F.col("n") - 1) for p in QUARTILES]
+    last = F.max("v")
+    ends = [F.coalesce(F.min(F.when(F.col("upto") > F.floor(place) + more - 0.5, F.col("v"))), last) for place in places for more in (1, 2)]
+    found = upto.groupBy("cls", "n").agg(*(end.alias(f"v{k}") for k, end in enumerate(ends)))
+    between = [F.col(f"v{2 * k}") + (place - F.floor(place)) * (F.col(f"v{2 * k + 1}") - F.col(f"v{2 * k}")) for k, place in enumerate(places)]
+    return found.select("cls", "n", *(x.alias(name) for x, name in zip(between, ("q1", "median", "q3"), strict=True)))
+
+
 def approx_quartiles(
     rows: DataFrame, class_col: str, value_col: str, weight_col: str | None = None, accuracy: int = 10000
 ) -> DataFrame:
     """n and quartiles per class, cheap enough for the full overlay.
 
     Unweighted rows go through ``percentile_approx`` (a mergeable quantile
-    sketch, rank error about 1/accuracy, bounded memory per class).  That sketch
-    takes no weights, so rows that each stand for ``weight`` rows are ranked by
-    their running totals instead, without the pass for whiskers.
+    sketch, rank error about 1/accuracy, bounded memory per class), rows that each
+    stand for ``weight`` rows through :func:`sketched_quartiles`.
     """
     if weight_col is not None:
-        stats = quartiles(value_counts(rows, class_col, value_col, weight_col))
+        stats = sketched_quartiles(rows, class_col, value_col, weight_col)
         return stats.select(F.col("cls").alias(class_col), "n", "q1", "median", "q3")
     values = rows.select(F.col(class_col).alias("cls"), F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
     agg = values.groupBy("cls").agg(

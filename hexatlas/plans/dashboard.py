@@ -22,8 +22,10 @@ from hexatlas.functions.labels import in_codes
 from hexatlas.operators import overlay as ov
 from hexatlas.operators import rollup
 from hexatlas.operators import summary as sm
+from hexatlas.operators.joins import natural_join
 from hexatlas.session import staging_path
 from hexatlas.sources import sinks
+from hexatlas.sources.tables import read_table
 
 
 def prepare_bucketed_overlay(
@@ -62,6 +64,29 @@ def region_overlay_rows(spark: SparkSession, base_dir: str, state: str = ALL) ->
     return ov.region_rows(spark, base_dir, state)
 
 
+#: Output columns of :func:`overlay_all_columns`, in order.
+ALL_COLUMNS = (
+    "state", "fips", "h8", "richness", "row_n", "unit_nm", "county", "location", "e_totpop",
+    "rpl_theme1", "rpl_theme2", "rpl_theme3", "rpl_theme4", "rpl_themes", "gap_sts", "mang_type",
+)
+
+
+def overlay_all_columns(spark: SparkSession, base_dir: str, state: str = ALL) -> DataFrame:
+    """A state's overlay with population, county and every score theme, to explore.
+
+    Whole tables are joined, each on all columns that it shares with what is there
+    already: scores on state and tract, areas on their id.  A column that a table
+    gains therefore takes part without a change here.
+    """
+    cells = ov.select_state(read_table(spark, base_dir, "tract_cells"), state).withColumn("h8", F.lower("h8"))
+    scores = read_table(spark, base_dir, "tract_scores").filter(F.col("rpl_themes") > 0)
+    richness = read_table(spark, base_dir, "richness_cells").withColumnRenamed("z", "richness")
+    rows = natural_join(natural_join(cells, richness, "left"), read_table(spark, base_dir, "area_cells"), "left")
+    rows = natural_join(rows, scores)
+    areas = read_table(spark, base_dir, "protected_areas", ["row_n", "gap_sts", "mang_type"])
+    return natural_join(rows, areas, "left").select(*ALL_COLUMNS)
+
+
 def _weighted(
     spark: SparkSession, base_dir: str, state: str | None, columns: tuple[str, ...], prepared: ov.PreparedOverlay | None = None
 ) -> DataFrame:
