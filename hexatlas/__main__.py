@@ -19,10 +19,10 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from hexatlas.plans import areas, coverage, dashboard, extracts, fine, purchases, regions
+from hexatlas.plans import areas, coverage, dashboard, extracts, fine, planning, protection, purchases, regions
 from hexatlas.session import build_session
 
-PLAN_MODULES = (dashboard, coverage, areas, regions, fine, extracts, purchases)
+PLAN_MODULES = (dashboard, coverage, areas, regions, fine, extracts, purchases, planning, protection)
 
 
 def resolve(name: str) -> Callable:

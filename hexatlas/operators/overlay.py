@@ -25,14 +25,14 @@ Plan shape, chosen for scale:
   One very large area can hold a big share of the bridge; adaptive skew-join
   splitting divides that partition.
 * Both cell joins use the key ``h8``.  A cell with very many richness or
-  area-cell rows would put all its output in one task (adaptive execution
-  does not split the right side of a left join), so such cells are found
-  first (a bounded top-k of per-cell counts) and joined salted over many
-  tasks; all other cells take the plain join.
+  area-cell rows would put all its output in one task, as adaptive execution
+  does not split the right side of a left join.  Each left join is therefore an
+  inner join, which it splits on either side, and the rows without a match.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from hexatlas.functions.constants import ALL
 from hexatlas.operators.skew import balanced_left_join
+from hexatlas.sources.sinks import rename_table
 from hexatlas.sources.tables import read_table
 
 #: Output columns of the overlay, in order (``geom`` only when requested).
@@ -164,22 +165,17 @@ def write_bucketed(prepared: PreparedOverlay, prefix: str, root: str, buckets: i
     With the same bucket count on all three, the overlay's cell joins and
     per-cell aggregates read co-partitioned data and need no exchange.  Size
     ``buckets`` so that one bucket of the largest table is a few hundred MB.
-    Each table name is (re)pointed at its new folder; earlier files stay.
+    All three are written before any name is (re)pointed at its new folder, so a
+    failure leaves the earlier tables in force; earlier files stay.
     """
     spark = prepared.base.sparkSession
-    for part, df in (("base", prepared.base), ("richness", prepared.richness), ("bridge", prepared.bridge)):
-        name = f"{prefix}_{part}"
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; refusing to replace it")
-            spark.sql(f"DROP TABLE {name}")
-        (
-            df.write.mode("errorifexists")
-            .bucketBy(buckets, "h8")
-            .sortBy("h8")
-            .option("path", f"{root}/{part}")
-            .saveAsTable(name)
-        )
+    run = uuid.uuid4().hex[:12]
+    parts = {"base": prepared.base, "richness": prepared.richness, "bridge": prepared.bridge}
+    for part, df in parts.items():
+        written = df.write.mode("errorifexists").bucketBy(buckets, "h8").sortBy("h8").option("path", f"{root}/{part}")
+        written.saveAsTable(f"{prefix}_{part}_{run}")
+    for part in parts:
+        rename_table(spark, f"{prefix}_{part}_{run}", f"{prefix}_{part}")
     return PreparedOverlay.from_tables(spark, prefix)
 
 

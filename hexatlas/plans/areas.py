@@ -145,7 +145,7 @@ def cell_boundary(cells: DataFrame, res: int = 8) -> DataFrame:
     return cells.withColumn("geom", outline_wkt(HexGrid.at(res), F.col("q"), F.col("r")))
 
 
-def cell_boundary_h8(spark: SparkSession, base_dir: str) -> DataFrame:
+def grid_cell_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outline of every resolution-8 grid cell indexed for a protected area.
 
     The cells come from :func:`polyfill_areas`; each distinct cell id gets
