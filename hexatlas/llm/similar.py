@@ -195,7 +195,9 @@ def rooted_rows(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = sets.groupBy(F.col("row").alias("ref"), "node").agg(F.first(known).alias("set"))
     pairs = pairs.join(nodes.select("ref", F.col("node").alias("b"), F.col("set").alias("set_b")), "ref")
     pairs = pairs.join(nodes.select(F.col("ref").alias("first"), F.col("node").alias("a"), F.col("set").alias("set_a")), "first").where("a <> b")
-    pairs = stored(pairs.select("a", "b", "shared", "set_b", may_link("set_a", "set_b", percent).alias("near")), "candidates")
+    pairs = pairs.select("a", "b", "shared", "set_b", may_link("set_a", "set_b", percent).alias("near"))
+    # equal sets that several tasks listed make the same pair
+    pairs = stored(pairs.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.first("set_b").alias("set_b"), F.first("near").alias("near")), "candidates")
 
     # each document against the first it shares most lists with; most groups are whole after that
     best = pairs.where("near").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
