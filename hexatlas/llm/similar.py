@@ -203,9 +203,18 @@ def rooted_rows(docs: DataFrame, percent: int = 80) -> DataFrame:
     best = pairs.where("near").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
     links = compare(docs, sets, best, percent)
     groups = components(links)
-    named = lambda df, node: df.join(groups.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root")), node, "left").withColumn(f"{node}_root", F.coalesce(f"{node}_root", node))
+
+    def named(df: DataFrame) -> DataFrame:
+        """The pairs with the groups that both are in so far."""
+        for node in ("a", "b"):
+            df = df.join(groups.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root")), node, "left").withColumn(f"{node}_root", F.coalesce(f"{node}_root", node))
+        return df
+
+    # then against all other first documents that it may link with outside its group
+    links = links.union(compare(docs, sets, named(pairs.where("near").select("a", "b")).where("a_root <> b_root").select("a", "b"), percent))
+    groups = components(links)
     # then whatever shares a list's first document, may link and isn't in one group yet
-    members = stored(named(named(pairs.drop("shared"), "a"), "b"), "members")
+    members = stored(named(pairs.drop("shared")), "members")
     outside = members.where("a_root <> b_root")
     others = members.select("a", F.col("b").alias("c"), F.col("b_root").alias("c_root"), F.col("set_b").alias("set_c"))
     open_pairs = outside.join(others, (outside["a"] == others["a"]) & (F.col("b_root") != F.col("c_root")) & may_link("set_b", "set_c", percent))
