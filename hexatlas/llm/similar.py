@@ -216,8 +216,9 @@ def rooted_rows(docs: DataFrame, percent: int = 80) -> DataFrame:
     # then whatever shares a list's first document, may link and isn't in one group yet
     members = stored(named(pairs.drop("shared")), "members")
     outside = members.where("a_root <> b_root")
-    others = members.select("a", F.col("b").alias("c"), F.col("b_root").alias("c_root"), F.col("set_b").alias("set_c"))
-    open_pairs = outside.join(others, (outside["a"] == others["a"]) & (F.col("b_root") != F.col("c_root")) & may_link("set_b", "set_c", percent))
+    others = members.select("a", F.col("b").alias("c"), F.col("b_root").alias("c_root"), F.col("set_b").alias("set_c"), (F.col("a_root") == F.col("b_root")).alias("c_inside"))
+    once = F.col("c_inside") | (F.col("b") < F.col("c"))  # two documents outside the first one's group meet in one order only
+    open_pairs = outside.join(others, (outside["a"] == others["a"]) & (F.col("b_root") != F.col("c_root")) & once & may_link("set_b", "set_c", percent))
     left = open_pairs.select("b", "c").union(outside.where("near").select("b", "a"))
     left = left.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
     left = left.join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
