@@ -31,7 +31,7 @@ from hexatlas.functions import wkt
 from hexatlas.operators.geometry import ring_rows
 
 
-def _edges(coords: Column) -> Column:
+def ring_edges(coords: Column) -> Column:
     """Edges of one ring given as coordinate texts: ``array<struct<a, b>>``.
 
     Consecutive coordinates pair up (``arrays_zip`` of two shifted slices);
@@ -73,7 +73,7 @@ def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project
     keys = list(keys)
     H, W = grid.height, grid.width
 
-    exploded = rings.select(*keys, F.explode(_edges(F.col("coords"))).alias("e"))
+    exploded = rings.select(*keys, F.explode(ring_edges(F.col("coords"))).alias("e"))
     edges = _endpoints(exploded, keys, project).filter(F.col("y1") != F.col("y2"))
 
     lo = F.ceil(F.least("y1", "y2") / F.lit(H))

@@ -47,19 +47,10 @@ def area_rows_per_cell(bridge: DataFrame, columns: Iterable[str]) -> DataFrame:
     return bridge.groupBy("h8", *columns).agg(F.count(F.lit(1)).alias("a_rows"))
 
 
-def weighted_overlay(prepared: PreparedOverlay, state: str | None = None, columns: Iterable[str] = ()) -> DataFrame:
-    """One row per (kept tract-cell row, attribute values of its cell's areas)
-    with the overlay aggregates it stands for.
-
-    Columns: state, fips, h8, rpl_themes, ``columns``, ``rows`` (overlay
-    rows), ``z_sum`` and ``z_n`` (sum and count of non-null richness over
-    those rows).
-    """
-    columns = list(columns)
-    base = prepared.for_state(state)
-    joined = base.join(richness_per_cell(prepared.richness), "h8", "left").join(
-        area_rows_per_cell(prepared.bridge, columns), "h8", "left"
-    )
+def weighted_rows(cells: DataFrame, richness: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Tract-cell rows with the area rows of their cell (``a_rows``, NULL: no area),
+    as the overlay aggregates they stand for."""
+    joined = cells.join(richness_per_cell(richness), "h8", "left")
     a = F.coalesce(F.col("a_rows"), F.lit(1))
     r = F.greatest(F.coalesce(F.col("r_rows"), F.lit(0)), F.lit(1))
     return joined.select(
@@ -74,6 +65,19 @@ def weighted_overlay(prepared: PreparedOverlay, state: str | None = None, column
     )
 
 
+def weighted_overlay(prepared: PreparedOverlay, state: str | None = None, columns: Iterable[str] = ()) -> DataFrame:
+    """One row per (kept tract-cell row, attribute values of its cell's areas)
+    with the overlay aggregates it stands for.
+
+    Columns: state, fips, h8, rpl_themes, ``columns``, ``rows`` (overlay
+    rows), ``z_sum`` and ``z_n`` (sum and count of non-null richness over
+    those rows).
+    """
+    columns = list(columns)
+    cells = prepared.for_state(state).join(area_rows_per_cell(prepared.bridge, columns), "h8", "left")
+    return weighted_rows(cells, prepared.richness, columns)
+
+
 def complete_richness_weights(prepared: PreparedOverlay, state: str | None = None) -> DataFrame:
     """Richness values of the overlay's complete rows (no NULL in any
     geometry-free column) with their multiplicity: state, fips, h8,

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from hexatlas.functions.cellid import parent_cell
 from hexatlas.functions.constants import DEFAULT_PROTECTED_CODES
 from hexatlas.functions.labels import vulnerability_class
-from hexatlas.operators import coverage
+from hexatlas.operators import coverage, refresh
+from hexatlas.operators.borders import bordering
+from hexatlas.operators.overlay import AREA_ATTRIBUTES, OverlayInputs, kept_scores
 from hexatlas.operators.polyfill import polyfill_distinct
 from hexatlas.operators.purchases import current_versions
 from hexatlas.session import staging_path
@@ -53,6 +55,35 @@ def area_status_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.agg(counted(new < old).alias("cells_upgraded"), counted(new > old).alias("cells_downgraded")).where("cells_upgraded + cells_downgraded > 0")
 
 
+def category_summary_refresh(spark: SparkSession, base_dir: str, column: str = "gap_sts") -> DataFrame:
+    """Every state's summary by ``column``, brought up to date by a new delivery of the areas.
+
+    The summary of the earlier delivery is counted once and stored; areas whose
+    category changed then move their cells.  Shows each category's acres before and now.
+    """
+    inputs = OverlayInputs.load(spark, base_dir)
+    before = read_table(spark, base_dir, "protected_areas_previous", ["row_n", *AREA_ATTRIBUTES])
+    stored = refresh.store_summary(inputs, before, column)
+    return refresh.summary_with_previous(refresh.update_summary(stored, inputs, before, inputs.areas, column))
+
+
+def vulnerability_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where vulnerable tracts cluster: each tract's score against those of the tracts bordering on it.
+
+    ``local_i`` is the local Moran's I: above 0 where a tract and its neighbours are
+    both above or both below the mean, below 0 where they differ.
+    """
+    scores = kept_scores(read_table(spark, base_dir, "tract_scores", ["fips", "rpl_themes"]))
+    tracts = read_table(spark, base_dir, "tract_shapes").where("geom is not null").join(scores, "fips")
+    near = bordering(tracts, "fips").join(tracts.select(F.col("fips").alias("neighbour"), F.col("rpl_themes").alias("score")), "neighbour")
+    near = near.groupBy("fips").agg(F.count("*").alias("neighbours"), F.avg("score").alias("neighbour_mean"))
+    spread = F.when(F.min("rpl_themes") < F.max("rpl_themes"), F.var_pop("rpl_themes"))
+    overall = tracts.agg(F.struct(F.avg("rpl_themes").alias("mean"), spread.alias("variance"))).scalar()
+    found = tracts.select("fips", "rpl_themes").join(near, "fips", "left").withColumn("overall", overall)
+    local_i = (F.col("rpl_themes") - F.col("overall.mean")) * (F.col("neighbour_mean") - F.col("overall.mean")) / F.col("overall.variance")
+    return found.select("fips", "rpl_themes", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "neighbour_mean", local_i.alias("local_i"))
+
+
 def ballot_measure_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per passed ballot measure, the purchases in its jurisdiction until the next one passed.
 

@@ -19,6 +19,8 @@ TABLES = (
     "richness_cells",
     "land_purchases",
     "landvote",
+    "protected_areas_previous",
+    "tract_shapes",
 )
 
 
