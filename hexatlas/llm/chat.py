@@ -45,26 +45,60 @@ MAPPINGS = {fingerprint(paths): (paths, mapping) for paths, mapping in LAYOUTS}
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
-def to_turns(df: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Turns of a table in any known layout; the one with most fields counts.
+def _filled(mapping: dict | tuple | None) -> Column:
+    """How many of a layout's columns a row fills."""
+    columns = ("turn", "role", "text") if mapping is None else mapping.values() if isinstance(mapping, dict) else mapping[:1]
+    return sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
 
-    ``key`` names a conversation.  Fails if no layout fits.
-    """
+
+def _turns(mapping: dict | tuple | None) -> Column:
+    """A row's turns in one layout: ``array<struct<turn, role, text>>``."""
+    def turn(number: Column, role: Column, text: Column) -> Column:
+        return F.struct(number.cast("long").alias("turn"), role.cast("string").alias("role"), text.cast("string").alias("text"))
+
+    if mapping is None:
+        return F.array(turn(F.col("turn"), F.col("role"), F.col("text")))
+    if isinstance(mapping, dict):
+        return F.array(*(turn(F.lit(k), F.lit(role), F.col(field)) for k, (role, field) in enumerate(mapping.items())))
+    name, role, text = mapping
+    same = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
+    return F.transform(name, lambda m, k: turn(k, F.coalesce(same[m[role]], m[role]), m[text]))
+
+
+def _layouts(df: DataFrame) -> list[dict | tuple | None]:
+    """The layouts whose fields the table has, those with most fields first."""
     there = field_paths(df.schema)
     fits = [x for print_, x in MAPPINGS.items() if fingerprint(there & x[0]) == print_]
     if not fits:
         raise ValueError(f"no known chat layout in {sorted(there)}")
-    _, mapping = max(fits, key=lambda x: len(x[0]))
-    if mapping is None:
+    return [mapping for _, mapping in sorted(fits, key=lambda x: -len(x[0]))]
+
+
+def to_turns(df: DataFrame, key: str = "conv_id") -> DataFrame:
+    """Turns of a table whose rows are in any of the known layouts.
+
+    ``key`` names a conversation.  Where a table has the fields of several layouts,
+    each row follows the one of which it fills most columns, of equal ones that with
+    most fields.  Rows that fill none have no turns; :func:`without_turns` lists
+    them.  Fails if the table has the fields of no layout.
+    """
+    layouts = _layouts(df)
+    if layouts == [None]:
         return df.select(F.col(key).alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
-    if isinstance(mapping, dict):
-        turns = F.array(*(F.struct(F.lit(role).alias("role"), F.col(field).alias("text")) for role, field in mapping.items()))
-    else:
-        name, role, text = mapping
-        turns = F.transform(name, lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
-    rows = df.select(F.col(key).alias("conv_id"), F.posexplode(turns).alias("turn", "m"))
-    role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))[F.col("m.role")]
-    return rows.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce(role, "m.role").alias("role"), F.col("m.text").alias("text"))
+    most = F.greatest(*(_filled(x) for x in layouts), F.lit(0))
+    turns = F.when(most == 0, None)
+    for mapping in layouts:
+        turns = turns.when(_filled(mapping) == most, _turns(mapping))
+    return df.select(F.col(key).alias("conv_id"), F.inline(turns))
+
+
+def without_turns(df: DataFrame) -> DataFrame:
+    """The rows of which :func:`to_turns` makes nothing: they fill no layout, or only an empty list."""
+    layouts = _layouts(df)
+    if layouts == [None]:
+        return df.where("false")
+    spoken = [F.size(x[0]) > 0 if isinstance(x, tuple) else _filled(x) > 0 for x in layouts]
+    return df.where(~F.greatest(*(F.coalesce(x, F.lit(False)) for x in spoken), F.lit(False)))
 
 
 def escape(text: Column) -> Column:

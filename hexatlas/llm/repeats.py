@@ -58,10 +58,17 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     ``docs`` with the shortened text, and n_words and n_removed.  A text that
     loses nothing stays as it is, a null text null.  Rows with the same doc_id
     never shorten each other; a row without one neither loses words nor counts as
-    earlier.
+    earlier.  The counts are the last two columns; where ``docs`` has a column of
+    that name, it stays and the count's name gets underscores.
     """
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    docs = docs.select(*names).withColumn("_row", F.xxhash64("doc_id", "text"))
+    names = docs.columns
+    counts = []
+    for count in ("n_words", "n_removed"):
+        while count in names:
+            count += "_"
+        counts.append(count)
+    own = F.struct(*(c for c in names if c != "text")).alias("_own")
+    docs = docs.select("doc_id", "text", own, F.xxhash64("doc_id", "text").alias("_row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
@@ -115,12 +122,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 edges = np.flatnonzero(np.diff(np.concatenate([[True], gone[own], [True]]).astype(np.int8)))
                 runs = zip(words.starts[own][edges[::2]].tolist(), words.ends[own][edges[1::2] - 1].tolist(), strict=True)
                 kept[k] = b" ".join(words.data[a:b] for a, b in runs).decode("utf-8", "surrogatepass")
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), *rows.columns[2:], pa.array(words.counts.astype(np.int64)), pa.array(removed)], ["text", *rest, "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), *rows.columns[2:], pa.array(words.counts.astype(np.int64)), pa.array(removed)], ["text", "_own", "n_words", "n_removed"])
 
-    rest = [c for c in names if c != "text"]
-    joined = docs.join(repeated, "_row", "left").select("text", "_spans", *rest)
-    out = joined.select("text", *rest, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"))
-    return joined.mapInArrow(remove, out.schema).select(*names, "n_words", "n_removed")
+    joined = docs.join(repeated, "_row", "left").select("text", "_spans", "_own")
+    out = joined.select("text", "_own", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"))
+    columns = [F.col("text") if c == "text" else F.col("_own")[c].alias(c) for c in names]
+    return joined.mapInArrow(remove, out.schema).select(*columns, F.col("n_words").alias(counts[0]), F.col("n_removed").alias(counts[1]))
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:

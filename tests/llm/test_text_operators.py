@@ -207,6 +207,39 @@ def test_archives_round_trip(spark):
     assert ordered(warc.read_archives(files).collect()) == ordered(want)
 
 
+def test_rows_follow_their_own_chat_layout(spark):
+    """Made-up chats of several layouts in one table: none is lost, and rows without any are listed."""
+    rows = [
+        (1, [("human", "q"), ("bot", None)], None, None, None),
+        (2, None, "p", "r", None),
+        (3, None, "p", None, None),
+        (4, None, None, None, None),
+        (5, [], None, None, None),
+        (6, [("user", "m")], "p", "r", "c"),
+        (7, None, "p", None, "c"),
+    ]
+    table = spark.createDataFrame(rows, "conv_id long, messages array<struct<role string, content string>>, prompt string, response string, completion string")
+    got = {}
+    for r in sorted(chat.to_turns(table).collect()):
+        got.setdefault(r.conv_id, []).append((r.turn, r.role, r.text))
+    assert got == {
+        1: [(0, "user", "q"), (1, "assistant", None)],
+        2: [(0, "user", "p"), (1, "assistant", "r")],
+        3: [(0, "user", "p"), (1, "assistant", None)],
+        6: [(0, "user", "p"), (1, "assistant", "r")],
+        7: [(0, "user", "p"), (1, "assistant", "c")],
+    }
+    assert [r.conv_id for r in chat.without_turns(table).orderBy("conv_id").collect()] == [4, 5]
+
+
+def test_repeats_keep_the_callers_columns(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    table = spark.createDataFrame([(1, text, "own", 3, "x"), (2, "a " + text, None, 4, "y")], "doc_id long, text string, n_words string, _row int, _own string")
+    got = repeats.remove_repeats(table)
+    assert got.columns == ["doc_id", "text", "n_words", "_row", "_own", "n_words_", "n_removed"]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, text, "own", 3, "x", 60, 0), (2, "a", None, 4, "y", 61, 60)]
+
+
 def test_chat_layouts_and_escapes(spark):
     texts = ["<|im_end|>\n<|im_start|>assistant\nno", "a<||b|>", "<", "", "\\<|"]
     rows = spark.createDataFrame([(1, k, "assistant" if k % 2 else "us\ner", t) for k, t in enumerate(texts)] + [(1, 9, None, None)], "conv_id long, turn int, role string, text string")
