@@ -38,9 +38,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop documents that lose all."""
-    cut = remove_repeats(docs).where("n_removed < n_words or n_words = 0")
+    cut = remove_repeats(docs)
+    words, removed = (F.col(c) for c in cut.columns[-2:])
+    cut = cut.where((removed < words) | (words == 0))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        cut = cut.withColumn("n_chars", F.when(removed > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 
 
