@@ -59,6 +59,11 @@ def _endpoints(edges: DataFrame, keys: list[str], project: Projection | None) ->
     return edges.select(*keys, x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
 
 
+def edge_rows(rings: DataFrame, keys: list[str], project: Projection | None = None) -> DataFrame:
+    """One row per edge of rings: ``keys`` and its ends ``x1, y1, x2, y2``."""
+    return _endpoints(rings.select(*keys, F.explode(ring_edges(F.col("coords"))).alias("e")), keys, project)
+
+
 def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project: Projection | None = None) -> DataFrame:
     """Cells inside each part: ``keys``, ``q``, ``r``.
 
@@ -73,8 +78,7 @@ def polyfill_rings(rings: DataFrame, keys: Iterable[str], grid: HexGrid, project
     keys = list(keys)
     H, W = grid.height, grid.width
 
-    exploded = rings.select(*keys, F.explode(ring_edges(F.col("coords"))).alias("e"))
-    edges = _endpoints(exploded, keys, project).filter(F.col("y1") != F.col("y2"))
+    edges = edge_rows(rings, keys, project).filter(F.col("y1") != F.col("y2"))
 
     lo = F.ceil(F.least("y1", "y2") / F.lit(H))
     hi = F.floor(F.greatest("y1", "y2") / F.lit(H))

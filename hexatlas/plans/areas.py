@@ -13,6 +13,7 @@ from hexatlas.functions.constants import ACRES_PER_SQUARE_METRE, ALL, DEFAULT_PR
 from hexatlas.functions.hexgrid import HexGrid, outline_wkt
 from hexatlas.functions.labels import DEFAULT_COLOUR, GAP_COLOURS, MANAGER_COLOURS, in_codes, lookup, vulnerability_class
 from hexatlas.operators import geometry as geo
+from hexatlas.operators.cover import cell_coverage
 from hexatlas.operators.polyfill import polyfill_distinct
 from hexatlas.sources.tables import read_table
 
@@ -133,6 +134,16 @@ def covered_cells(
     return cells.select("q", "r").distinct().withColumn("in_area", F.lit(1))
 
 
+def area_cell_coverage(spark: SparkSession, base_dir: str, res: int = 8) -> DataFrame:
+    """Share of every grid cell that each protected area covers: row_n, q, r, cover.
+
+    Unlike :func:`polyfill_areas`, which takes whole cells by their centre, this keeps
+    the true acreage of small areas and along borders: an area's covers add up to
+    its surface.
+    """
+    return cell_coverage(read_table(spark, base_dir, "protected_areas", ["row_n", "geom"]), "row_n", res=res)
+
+
 def write_area_index(spark: SparkSession, base_dir: str, path: str, res: int = 8) -> DataFrame:
     """Build the area-to-cell index once and store it at ``path`` (which
     must not exist); returns it read back, ready to pass as ``area_index``."""
