@@ -100,6 +100,24 @@ def groups_of(rows, size, percent=80):
     return [(i, len(s), least(g)) for (i, _), s, g in zip(rows, sets, group, strict=True)]
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    rng = np.random.default_rng(3)
+    rows, batches = [], minhash.band_count(80) * minhash.ROWS // minhash.BATCH + 1
+    for node in range(90):
+        n = int(rng.integers(90, 130))
+        base = np.random.default_rng(node % 4)  # four kinds of similar signatures, the later the less alike
+        near = base.integers(-(2**63), 2**63 - 1, batches + 8) ^ (1 << rng.integers(0, 62, batches + 8)) * (node % 9 > 0)
+        rows.append((node % 2 if node < 80 else node, node, node % 5, (n, near[:batches].tolist(), *near[batches:].tolist())))
+    marks = ", ".join(f"s{k}: long" for k in range(8))
+    lists = spark.createDataFrame(rows, f"a long, node long, root long, set struct<n_shingles: long, bits: array<long>, {marks}>")
+    one, other = (lists.selectExpr("a", f"node as {n}", f"root as root_{n}", f"set as set_{n}") for n in "bc")
+    want = one.join(other, "a").where("root_b <> root_c and b < c").where(minhash.likely("set_b", "set_c", batches, 80))
+    want = {(r.b, r.c) for r in want.select("b", "c").collect()}
+    got = [tuple(r) for r in minhash.open_pairs(lists, batches, 80).collect()]
+    assert set(got) == want and len(got) == len(want) and 100 < len(want) < 1500
+
+
 def test_near_duplicates_match_brute_force(spark, rows):
     got = minhash.near_duplicates(frame(spark, rows)).collect()
     assert ordered(got) == ordered((i, n, c, i is not None and i == c) for i, n, c in groups_of(rows, 4))
