@@ -64,6 +64,13 @@ def test_mixed_cells_cover_the_same_ground_with_the_fewest_cells(spark):
     assert (1, cell(6, top), 6) in want
 
 
+def test_fine_cells_are_dealt_out_before_they_are_grouped(spark, capsys):
+    """A task that reads areas doesn't hold all their cells."""
+    mixed_area_cells(spark.createDataFrame([(1, [cell(10, (1,) * 10)])], "row_n long, h10 array<string>")).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 300, 40_000])
 def test_sketched_quartiles_stay_within_a_hundredth_of_the_rows(spark, n):
     rng = np.random.default_rng(n)
