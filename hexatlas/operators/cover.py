@@ -31,36 +31,55 @@ def cell_pieces(df: DataFrame, keys: Iterable[str], grid: HexGrid, geom_col: str
     """Outlines cut at cell borders: ``keys``, ``part_index``, ``q``, ``r`` and the
     ends ``x1, y1, x2, y2`` of each piece in metres from the cell's centre."""
     keys = [*keys, "part_index"]
+    edges = edge_rows(ring_rows(df, keys[:-1], geom_col), keys).where("(x1 <> x2 or y1 <> y2) and x1 + y1 + x2 + y2 is not null")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = [batch.column(c).to_numpy() for c in ("x1", "y1", "x2", "y2")]
+            for edge, *columns in _cut_edges(*ends, grid):
+                owners = [batch.column(k).take(pa.array(edge)) for k in keys]
+                yield pa.RecordBatch.from_arrays([*owners, *map(pa.array, columns)], [*keys, "q", "r", "x1", "y1", "x2", "y2"])
+
+    kinds = [f"`{k}` {edges.schema[k].dataType.simpleString()}" for k in keys]
+    return edges.mapInArrow(cut, ", ".join([*kinds, "q long, r long, x1 double, y1 double, x2 double, y2 double"]))
+
+
+def _cut_edges(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray, grid: HexGrid) -> Iterator[tuple[np.ndarray, ...]]:
+    """Edge, q, r and ends of every piece, in blocks."""
     side, height, width = grid.side, grid.height, grid.width
-    edges = edge_rows(ring_rows(df, keys[:-1], geom_col), keys).where("x1 <> x2 or y1 <> y2")
-    low, high = F.ceil((F.least("y1", "y2") - side) / height), F.floor((F.greatest("y1", "y2") + side) / height)
-    rows = edges.select("*", F.explode(F.sequence(low, high)).alias("r"))
-
-    def x_at(y, otherwise):
-        t = F.coalesce((y - F.col("y1")) / F.nullif(F.col("y2") - F.col("y1"), F.lit(0.0)), F.lit(otherwise))
-        return F.col("x1") + F.least(F.lit(1.0), F.greatest(F.lit(0.0), t)) * (F.col("x2") - F.col("x1"))
-
-    rows = rows.select("*", x_at(F.col("r") * height - side, 0.0).alias("xa"), x_at(F.col("r") * height + side, 1.0).alias("xb"))
-    first = F.ceil(F.least("xa", "xb") / width - F.col("r") / 2 - 0.5)
-    last = F.floor(F.greatest("xa", "xb") / width - F.col("r") / 2 + 0.5)
-    near = rows.select("*", F.explode(F.sequence(first, last)).alias("q"))
-    x, y = grid.centre_x(F.col("q"), F.col("r")), grid.centre_y(F.col("r"))
-    near = near.select(*keys, "q", "r", (F.col("x1") - x).alias("x1"), (F.col("y1") - y).alias("y1"), (F.col("x2") - x).alias("x2"), (F.col("y2") - y).alias("y2"))
-
-    # a cell is where three strips meet; each bounds the stretch of the edge inside
-    enter, leave, beside = [F.lit(0.0)], [F.lit(1.0)], F.lit(False)
-    for angle in (0, 60, 120):
-        across = (math.cos(math.radians(angle)), math.sin(math.radians(angle))) if angle else (1.0, 0.0)
-        start = F.col("x1") * across[0] + F.col("y1") * across[1]
-        step = (F.col("x2") - F.col("x1")) * across[0] + (F.col("y2") - F.col("y1")) * across[1]
-        borders = [(F.lit(border) - start) / F.nullif(step, F.lit(0.0)) for border in (-width / 2, width / 2)]
-        enter.append(F.least(*borders))
-        leave.append(F.greatest(*borders))
-        beside = beside | ((step == 0) & (F.abs(start) > width / 2))
-    cut = near.where(~beside).select("*", F.greatest(*enter).alias("t1"), F.least(*leave).alias("t2")).where("t1 < t2")
-    ends = [F.expr(f"if(t1 = 0, {c}1, {c}1 + t1 * ({c}2 - {c}1))").alias(f"{c}1") for c in "xy"]
-    ends += [F.expr(f"if(t2 = 1, {c}2, {c}1 + t2 * ({c}2 - {c}1))").alias(f"{c}2") for c in "xy"]
-    return cut.select(*keys, "q", "r", *ends)
+    low = np.ceil((np.minimum(y1, y2) - side) / height).astype(np.int64)
+    rows = np.floor((np.maximum(y1, y2) + side) / height).astype(np.int64) - low + 1
+    cells = rows + (np.abs(x2 - x1) / width).astype(np.int64)  # about as many as the edge passes
+    for block in _blocks(cells):
+        edge = np.repeat(np.arange(len(x1))[block], rows[block])
+        r = _ranges(low[block], rows[block])
+        ax, ay, bx, by = x1[edge], y1[edge], x2[edge], y2[edge]
+
+        def x_at(y: np.ndarray, otherwise: float) -> np.ndarray:
+            t = np.divide(y - ay, by - ay, out=np.full(len(y), otherwise), where=by != ay)
+            return ax + np.clip(t, 0, 1) * (bx - ax)
+
+        xa, xb = x_at(r * height - side, 0.0), x_at(r * height + side, 1.0)
+        first = np.ceil(np.minimum(xa, xb) / width - r / 2 - 0.5).astype(np.int64)
+        count = np.floor(np.maximum(xa, xb) / width - r / 2 + 0.5).astype(np.int64) - first + 1
+        q, edge, r = _ranges(first, count), np.repeat(edge, count), np.repeat(r, count)
+        x, y = width * (q + r / 2), height * r
+        ax, ay, bx, by = x1[edge] - x, y1[edge] - y, x2[edge] - x, y2[edge] - y
+
+        # a cell is where three strips meet; each bounds the stretch of the edge inside
+        enter, leave, beside = np.zeros(len(q)), np.ones(len(q)), np.zeros(len(q), bool)
+        for across in ((1.0, 0.0), *((math.cos(math.radians(a)), math.sin(math.radians(a))) for a in (60, 120))):
+            start = ax * across[0] + ay * across[1]
+            step = (bx - ax) * across[0] + (by - ay) * across[1]
+            moves = step != 0
+            borders = [np.divide(border - start, step, out=np.full(len(q), other), where=moves) for border, other in ((-width / 2, -np.inf), (width / 2, np.inf))]
+            enter, leave = np.maximum(enter, np.minimum(*borders)), np.minimum(leave, np.maximum(*borders))
+            beside |= ~moves & (np.abs(start) > width / 2)
+        k = np.flatnonzero(~beside & (enter < leave))
+        t1, t2, ax, ay, bx, by = (v[k] for v in (enter, leave, ax, ay, bx, by))
+        starts = [np.where(t1 == 0, a, a + t1 * (b - a)) for a, b in ((ax, bx), (ay, by))]
+        stops = [np.where(t2 == 1, b, a + t2 * (b - a)) for a, b in ((ax, bx), (ay, by))]
+        yield edge[k], q[k], r[k], *starts, *stops
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -174,18 +193,37 @@ def cell_coverage(df: DataFrame, key: str, geom_col: str = "geom", res: int = 8)
     shapes = df.select(key, geom_col, F.xxhash64(geom_col).alias("shape")).where(F.col(geom_col).isNotNull()).dropDuplicates([key, "shape"])
     keys = [key, "shape"]
     own = F.xxhash64("shape", "part_index").alias("part")
-    filled = polyfill(shapes, keys, geom_col, res).select(key, "q", "r", own, F.lit(None).cast("struct<part:long,x1:double,y1:double,x2:double,y2:double>").alias("piece"))
-    ends = [(F.col(c) / grid.side).alias(c) for c in ("x1", "y1", "x2", "y2")]
-    pieces = cell_pieces(shapes, keys, grid, geom_col).select(key, "q", "r", F.lit(None).cast("long").alias("part"), F.struct(own, *ends).alias("piece"))
-    cells = filled.unionByName(pieces).groupBy(key, "q", "r").agg(F.collect_list("part").alias("inside"), F.collect_list("piece").alias("pieces"))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inside, held = batch.column("inside"), batch.column("pieces")
-            at = [np.repeat(np.arange(len(batch)), c.value_lengths().to_numpy(zero_copy_only=False)) for c in (inside, held)]
-            ends = [c.to_numpy(zero_copy_only=False) for c in held.flatten().flatten()]
-            shares = covered_shares(len(batch), (at[1], *ends), (at[0], inside.flatten().to_numpy(zero_copy_only=False)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(shares)], [key, "q", "r", "cover"])
+    ends = ("x1", "y1", "x2", "y2")
+    filled = polyfill(shapes, keys, geom_col, res).select(key, "q", "r", own, *(F.lit(None).cast("double").alias(c) for c in ends))
+    pieces = cell_pieces(shapes, keys, grid, geom_col).select(key, "q", "r", own, *((F.col(c) / grid.side).alias(c) for c in ends))
+    # sorted, a cell's rows follow each other, and no task has to gather them in lists
+    rows = filled.union(pieces).repartition(key, "q", "r").sortWithinPartitions(key, "q", "r")
+
+    def measure(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.combine_chunks()
+        names = rows.column(0).combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        q, r, part = (rows.column(k).to_numpy() for k in (1, 2, 3))
+        new = np.concatenate([[True], (names[1:] != names[:-1]) | (q[1:] != q[:-1]) | (r[1:] != r[:-1])])
+        cell, cut = np.cumsum(new) - 1, rows.column(4).is_valid().to_numpy()
+        ends = [rows.column(k).to_numpy()[cut] for k in range(4, 8)]
+        shares = covered_shares(int(cell[-1]) + 1, (cell[cut], part[cut], *ends), (cell[~cut], part[~cut]))
+        found = rows.select([0, 1, 2]).take(pa.array(np.flatnonzero(new)))
+        yield from found.append_column("cover", pa.array(shares)).to_batches()
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Measure whole cells; the last one of a batch may go on in the next."""
+        held: list[pa.RecordBatch] = []
+        name = lambda batch, k: [batch.column(c)[k].as_py() for c in range(3)]
+        for batch in filter(len, batches):
+            held.append(batch)
+            last = name(batch, len(batch) - 1)
+            if name(held[0], 0) == last:
+                continue
+            start = next((k for k in range(len(batch) - 1, -1, -1) if name(batch, k) != last), -1) + 1
+            yield from measure(pa.Table.from_batches([*held[:-1], batch.slice(0, start)]))
+            held = [batch.slice(start)]
+        if held:
+            yield from measure(pa.Table.from_batches(held))
 
     kind = df.schema[key].dataType.simpleString()
-    return cells.mapInArrow(measure, f"`{key}` {kind}, q long, r long, cover double").where(F.col("cover") > LEAST_SHARE)
+    return rows.mapInArrow(cells, f"`{key}` {kind}, q long, r long, cover double").where(F.col("cover") > LEAST_SHARE)
