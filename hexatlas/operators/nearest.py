@@ -21,6 +21,8 @@ from hexatlas.operators.polyfill import edge_rows
 
 #: Width of the blocks searched one after another: 2 ** level cells.  Four of the first hold any map.
 LEVELS = (20, 12, 9, 6, 4, 2, 0)
+#: From this level on, the blocks of the whole Earth fit in any task.
+WIDE = 6
 #: Distances (m) that differ by less count as equal.
 EQUAL = 0.0005
 
@@ -84,13 +86,17 @@ def nearest_land(points: DataFrame, keys: list[str], filled: DataFrame, pieces:
     with the columns ``owner`` as keys.  On land the distance is 0; of equally near
     owners the least is named.  Without any land there are no rows.
     """
-    points = points.select(*keys, "x", "y")
+    # few bytes a point, but much work: dealt out by number, tasks aren't merged by size
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = points.select(*keys, "x", "y").repartition(tasks, *keys)
     cells = pieces.select("q", "r").distinct()
     roots = F.array(*(F.struct(F.lit(q).cast("long").alias("q"), F.lit(r).cast("long").alias("r")) for q in (-1, 0) for r in (-1, 0)))
     near = points.select("*", F.explode(roots).alias("block")).select(*keys, "x", "y", "block.*")
     for upper, lower in zip(LEVELS, LEVELS[1:]):
         at = lambda level: [F.shiftright(c, level) for c in "qr"]
         inner = cells.select(*(c.alias(n) for c, n in zip([*at(upper), *at(lower)], ["q", "r", "inner_q", "inner_r"]))).distinct()
+        # of wide blocks any map has few, which would leave all points to as few tasks
+        inner = F.broadcast(inner) if lower >= WIDE else inner
         near = near.join(inner, ["q", "r"]).select(*keys, "x", "y", F.col("inner_q").alias("q"), F.col("inner_r").alias("r"))
         half = (2**lower - 1) / 2
         radius = math.sqrt(3) * grid.width * half + grid.side

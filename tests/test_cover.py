@@ -98,3 +98,18 @@ def test_areas_keep_their_surface(spark, sf0001):
             assert total[row.row_n] == pytest.approx(rings[0] - sum(rings[1:]), rel=1e-6, abs=1)
             compared += 1
     assert compared > 10
+
+
+def test_a_cell_may_go_on_in_the_next_batch(spark, capsys):
+    rng = random.Random(8)
+    shapes = spark.createDataFrame([(k, f"POLYGON ({star(rng, 900 * k, 0, 700, 40)})") for k in range(3)], SCHEMA)
+    want = {tuple(r)[:3]: r.cover for r in cell_coverage(shapes, "row_n").collect()}
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {tuple(r)[:3]: r.cover for r in cell_coverage(shapes, "row_n").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert got == pytest.approx(want, abs=1e-9) and len(got) > 6
+    cell_coverage(shapes, "row_n").explain()
+    assert "collect_list(piece" not in capsys.readouterr().out  # a cell's pieces aren't gathered in one value

@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from hexatlas.functions.hexgrid import HexGrid
+from hexatlas.operators.nearest import nearest_land
 from hexatlas.plans import protection
 from tests.brute import parse_wkt
 
@@ -73,3 +75,16 @@ def test_tracts_stay_without_land_or_surface(spark, write):
     got = sorted((r.fips, r.distance) for r in some.collect())
     assert [f for f, _ in got] == ["a", "a", "c", "d"] and got[2][1] is None
     assert [got[0][1], got[1][1], got[3][1]] == pytest.approx([12.5, 12.5, 10.0])
+
+
+def test_points_are_not_dealt_out_by_the_few_widest_blocks(spark, capsys):
+    points = spark.createDataFrame([("a", 0.0, 0.0)], "id string, x double, y double")
+    filled = spark.createDataFrame([], "row_n long, part_index int, q long, r long")
+    pieces = spark.createDataFrame([], "row_n long, part_index int, q long, r long, x1 double, y1 double, x2 double, y2 double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nearest_land(points, ["id"], filled, pieces, ["row_n"], HexGrid.at(8)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert capsys.readouterr().out.count("BroadcastHashJoin") >= 3
