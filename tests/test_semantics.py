@@ -185,6 +185,43 @@ def test_balanced_left_join_equals_plain_left_join(spark):
     assert sorted(map(tuple, balanced_left_join(left, right, "k").collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
+def test_left_join_of_keys_with_many_rows_equals_plain_left_join(spark):
+    from hexatlas.operators.skew import balanced_left_join
+
+    left = spark.createDataFrame([("h", 1), ("h", 1), ("c", 2), ("n", 3), (None, 4)], "k string, a int")
+    many = [("h", i % 3) for i in range(30)] + [(None, i) for i in range(30)]
+    right = spark.createDataFrame([*many, ("c", 7), ("c", 7)], "k string, b int")
+    plain = sorted(map(tuple, left.join(right, "k", "left").collect()), key=str)
+    for counted in (None, right.select("k")):
+        joined = balanced_left_join(left, right, "k", counted=counted, rows_per_key=10)
+        assert sorted(map(tuple, joined.collect()), key=str) == plain
+
+
+def test_geometry_of_a_large_area_is_joined_in_several_tasks(spark):
+    from hexatlas.operators.overlay import OVERLAY_SCHEMA, attach_geometry
+
+    def row(cell, area):
+        return ("A", "1", cell, 0.5, area, "u", 0.1, "1", "FED", 2.0)
+
+    # area 1 is large, 2 is small, 3 is unknown and large; rows repeat, and some have no cell or no area
+    cells = [row(f"c{i % 90}", area) for area in (1, 3) for i in range(100)]
+    rows = spark.createDataFrame([*cells, row(None, 1), row("c1", 2), row("c1", None), row("x", None)], OVERLAY_SCHEMA)
+    areas = spark.createDataFrame([(1, "POINT (1 1)"), (2, None), (4, "POINT (4 4)")], "row_n bigint, geom string")
+    expected = rows.join(areas, "row_n", "left").select(*rows.columns, "geom").collect()
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = attach_geometry(rows, areas).withColumn("task", F.spark_partition_id()).collect()
+        dealt = attach_geometry(rows, areas, cells_per_piece=10).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    for got in (found, dealt):
+        assert sorted((tuple(r)[:-1] for r in got), key=str) == sorted(map(tuple, expected), key=str)
+    assert len({r.task for r in dealt if r.row_n == 1}) > 3
+
+
 def test_bucketed_overlay_is_shuffle_free_on_cells(spark, sf001):
     from hexatlas.operators.overlay import PreparedOverlay, write_bucketed
 
