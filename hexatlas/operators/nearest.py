tract_protection_distance: bound the search by known land at every step

Symptom: the search for the nearest land moved 663 MB through shuffles for 0.04 GB of input.
Evidence: one join made 73.2 million rows before pruning; the shuffle after the step to blocks of 16 cells alone wrote 246 MB, because blocks were compared by their middles and only after their rows had been moved.
Fix: each block names one cell that has land, which bounds a point's distance more closely, and blocks that start beyond the bound from the step before are dropped before the shuffle.
Effect: at 1 GB of input CPU 1562 -> 1068 s, shuffle 6.21 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 33 -> 7 s, peak JVM execution memory of a task 403 -> 313 MB; at 6 GB of input CPU 7333 -> 4108 s, shuffle 51.38 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 9.15 GB, longest task 199 -> 37 s, peak JVM execution memory of a task 537 -> 419 MB; with hot keys, at 1 GB of input CPU 1613 -> 1106 s, shuffle 6.21 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 403 -> 313 MB.

@@ -1,9 +1,10 @@
 """Nearest land of points, however far away.
 
 Land is indexed by the grid cells that its outlines pass.  The search for a point
-starts with the largest blocks of cells and goes down to single cells.  At each
-step a block is left out once another one surely holds something nearer, so a
-point keeps a few blocks, and no distance has to be guessed beforehand.
+starts with the largest blocks of cells and goes down to single cells.  Each block
+names one cell with land, which bounds the distance; blocks that start farther away
+are left out.  So a point keeps a few blocks, and no distance has to be guessed
+beforehand.
 """
 
 from __future__ import annotations
@@ -91,19 +92,23 @@ def nearest_land(points: DataFrame, keys: list[str], filled: DataFrame, pieces:
     points = points.select(*keys, "x", "y").repartition(tasks, *keys)
     cells = pieces.select("q", "r").distinct()
     roots = F.array(*(F.struct(F.lit(q).cast("long").alias("q"), F.lit(r).cast("long").alias("r")) for q in (-1, 0) for r in (-1, 0)))
-    near = points.select("*", F.explode(roots).alias("block")).select(*keys, "x", "y", "block.*")
+    near = points.select("*", F.explode(roots).alias("block"), F.lit(math.inf).alias("within")).select(*keys, "x", "y", "within", "block.*")
     for upper, lower in zip(LEVELS, LEVELS[1:]):
         at = lambda level: [F.shiftright(c, level) for c in "qr"]
-        inner = cells.select(*(c.alias(n) for c, n in zip([*at(upper), *at(lower)], ["q", "r", "inner_q", "inner_r"]))).distinct()
+        inner = cells.select(*(c.alias(n) for c, n in zip([*at(upper), *at(lower)], ["q", "r", "inner_q", "inner_r"])), F.struct("q", "r").alias("cell"))
+        inner = inner.groupBy("q", "r", "inner_q", "inner_r").agg(F.min("cell").alias("cell"))  # one cell with land
         # of wide blocks any map has few, which would leave all points to as few tasks
         inner = F.broadcast(inner) if lower >= WIDE else inner
-        near = near.join(inner, ["q", "r"]).select(*keys, "x", "y", F.col("inner_q").alias("q"), F.col("inner_r").alias("r"))
         half = (2**lower - 1) / 2
         radius = math.sqrt(3) * grid.width * half + grid.side
-        middle = F.col("q") * 2**lower + half, F.col("r") * 2**lower + half
-        away = F.hypot(F.col("x") - grid.centre_x(*middle), F.col("y") - grid.centre_y(middle[1]))
-        near = near.withColumn("away", away).withColumn("nearest", F.min("away").over(Window.partitionBy(*keys)))
-        near = near.where(F.col("away") <= F.col("nearest") + 2 * radius + EQUAL).drop("away", "nearest")
+        middle = F.col("inner_q") * 2**lower + half, F.col("inner_r") * 2**lower + half
+        away = lambda q, r: F.hypot(F.col("x") - grid.centre_x(q, r), F.col("y") - grid.centre_y(r))
+        starts = away(*middle) - radius - EQUAL
+        known = away(F.col("cell.q"), F.col("cell.r")) + grid.side
+        # blocks that start beyond known land are left out: first by what the wider ones told, before rows are moved
+        near = near.join(inner, ["q", "r"]).where(starts <= F.col("within"))
+        near = near.withColumn("within", F.min(known).over(Window.partitionBy(*keys))).where(starts <= F.col("within"))
+        near = near.select(*keys, "x", "y", "within", F.col("inner_q").alias("q"), F.col("inner_r").alias("r"))
 
     px, py = _from_centre(grid)
     ends = near.select(*keys, "q", "r", px.alias("px"), py.alias("py")).join(pieces, ["q", "r"])

@@ -88,3 +88,43 @@ def test_points_are_not_dealt_out_by_the_few_widest_blocks(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert capsys.readouterr().out.count("BroadcastHashJoin") >= 3
+
+
+def moved_rows(df):
+    """Runs ``df`` and returns how many rows its shuffles wrote."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(k)) for k in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_search_moves_few_blocks_a_point(spark, unbroadcast):
+    grid = HexGrid.at(8)
+    pieces = spark.range(64 * 64).selectExpr("id row_n", "0 part_index", "id % 64 q", "id div 64 r", "-9D x1", "0D y1", "9D x2", "5D y2")
+    points = spark.range(500).selectExpr("id", f"{grid.width} * (90 + id % 29) x", f"{grid.height} * (id % 61) y")
+    nearest = nearest_land(points, ["id"], pieces.select("row_n", "part_index", "q", "r").limit(0), pieces, ["row_n"], grid)
+    assert moved_rows(nearest) < 320 * 500
+
+
+def test_repeated_areas_and_tracts_without_id(spark, write):
+    here = f"POLYGON {box(0, 0, 10, 10)}"
+    tracts = [("a", here), (None, here), ("a", f"POLYGON {box(3000, 0, 10, 10)}"), ("", here), ("", here)]
+    areas = [(5, "1", here), (5, "1", here), (5, "2", here), (4, "2", f"POLYGON {box(3000, 50, 10, 10)}"), (5, "1", f"POLYGON {box(0, 90, 10, 10)}"), (None, "3", here)]
+    got = protection.tract_protection_distance(spark, write("odd", tracts, areas)).collect()
+    assert {(r.fips, r.row_n, r.distance and round(r.distance, 3)) for r in got} == {("a", 5, 0.0), (None, None, None), ("a", 4, 45.0), ("", 5, 0.0)}
