@@ -15,21 +15,27 @@ from pyspark.sql import DataFrame, Window, functions as F
 EDGES = [1]
 while EDGES[-1] < 1 << 40:
     EDGES.append(EDGES[-1] + max(1, EDGES[-1] // 7))
-#: Parts into which items of equal frequency are dealt, so that no set is ordered in one task.
+#: Parts (a power of 2) into which a large set's items of equal frequency are dealt, so that no task orders them all.
 PARTS = 64
+#: Sets with more items are large; a table has at most one for so many of its rows.
+LARGE = 50_000
 
 
-def _placed(rows: DataFrame) -> DataFrame:
+def _placed(rows: DataFrame, large: DataFrame) -> DataFrame:
     """Add ``place``: an item's position in its set, rarest first, from 1.
 
-    ``rows`` has owner, item and holders (in how many sets the item is).
+    ``rows`` has owner, item and holders (in how many sets the item is), ``large``
+    the owners of large sets.  All sets follow one order: holders, part, item.
     """
-    group = ["owner", "holders", "part"]
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(PARTS)))
-    earlier = Window.partitionBy("owner").orderBy("holders", "part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(*group).agg(F.count("*").alias("n_part"))
-    counts = counts.select(*group, F.coalesce(F.sum("n_part").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy(*group).orderBy("item"))
+    # never null, unlike a remainder: a null test would keep Spark from reusing the rows it moved before
+    part = F.xxhash64("item").bitwiseAND(F.lit(PARTS - 1))
+    group = ["owner", "holders", "dealt"]
+    rows = rows.withColumn("part", part).join(F.broadcast(large.withColumn("large", F.lit(True))), "owner", "left")
+    rows = rows.withColumn("dealt", F.when(F.col("large"), F.col("part")).otherwise(F.lit(0)))
+    earlier = Window.partitionBy("owner").orderBy("holders", "dealt").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*group).agg(F.count("*").alias("n_dealt"))
+    counts = counts.select(*group, F.coalesce(F.sum("n_dealt").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("part", "item"))
     return rows.withColumn("within", within).join(counts, group).select("owner", "item", (F.col("before") + F.col("within")).alias("place"))
 
 
@@ -46,7 +52,7 @@ def similar_set_pairs(members: DataFrame, least: float) -> DataFrame:
     sets = rows.groupBy("owner").agg(F.count("*").alias("n"), *hashes)
     equal = sets.groupBy("n", "h1", "h2").agg(F.min("owner").alias("leader"))
     owners = sets.join(equal, ["n", "h1", "h2"]).select("owner", "leader", "n")
-    leaders = owners.where("owner = leader").select("owner", "n")
+    leaders = equal.select(F.col("leader").alias("owner"), "n")
 
     rows = rows.join(leaders.select("owner"), "owner", "left_semi")
     holders = rows.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -62,7 +68,8 @@ def similar_set_pairs(members: DataFrame, least: float) -> DataFrame:
         (F.col("n") - F.ceil((F.col("n") + F.greatest(F.element_at(edges, c), fewest)) * (least / (1 + least)) - 1e-9) + 1).alias("offered"),
     ))
     offers = single.select("owner", "n", "single", F.explode(offers).alias("o")).where("o.offered > single")
-    offered = _placed(common).join(offers, "owner").where("single + place <= o.offered").select("owner", "n", "o.low", "o.high", "item")
+    placed = _placed(common, leaders.where(F.col("n") > LARGE).select("owner"))
+    offered = placed.join(offers, "owner").where("single + place <= o.offered").select("owner", "n", "o.low", "o.high", "item")
 
     one, other = offered.alias("x"), offered.alias("y")
     near = F.expr(f"x.owner < y.owner and least(x.n, y.n) >= greatest(x.n, y.n) * {least!r} - 1e-9")

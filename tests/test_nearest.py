@@ -9,6 +9,7 @@ from hexatlas.functions.hexgrid import HexGrid
 from hexatlas.operators.nearest import nearest_land
 from hexatlas.plans import protection
 from tests.brute import parse_wkt
+from tests.shuffles import moved_rows
 
 
 def box(x, y, w, h):
@@ -90,22 +91,6 @@ def test_points_are_not_dealt_out_by_the_few_widest_blocks(spark, capsys):
     assert capsys.readouterr().out.count("BroadcastHashJoin") >= 3
 
 
-def moved_rows(df):
-    """Runs ``df`` and returns how many rows its shuffles wrote."""
-
-    def below(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return below(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(below(node.children().apply(k)) for k in range(node.children().size()))
-
-    df.collect()
-    return below(df._jdf.queryExecution().executedPlan())
-
-
 @pytest.fixture
 def unbroadcast(spark):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from hexatlas.operators import setpairs
 from hexatlas.operators.patches import cell_patches
 from hexatlas.operators.setpairs import similar_set_pairs
 from hexatlas.plans import extracts, protection
 from hexatlas.sources import sinks
+from tests.shuffles import moved_rows
 
 TOUCHING = ((1, 0), (0, 1), (1, -1), (-1, 0), (0, -1), (-1, 1))
 
@@ -71,6 +73,26 @@ def test_an_item_that_all_sets_hold_makes_no_pairs_of_its_own(spark):
     assert similar_set_pairs(rows, 0.5).count() == 0
 
 
+def test_large_sets_order_their_items_as_small_ones_do(spark, monkeypatch):
+    monkeypatch.setattr(setpairs, "LARGE", 40)
+    sets = {k: set(range(k, k + 30 + k)) for k in range(25)}
+    want = {(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.6 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(k, str(x)) for k, s in sets.items() for x in s], "owner long, item string")
+    assert {(r.a, r.b, r.shared) for r in similar_set_pairs(rows, 0.6).collect()} == want
+
+
+def test_items_are_moved_a_few_times_only(spark, tmp_path):
+    """Each set shares half of its items with the next one."""
+    spark.range(40000).selectExpr("id div 40 owner", "cast(id div 40 * 20 + id % 40 as string) item").write.parquet(f"{tmp_path}/sets")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = moved_rows(similar_set_pairs(spark.read.parquet(f"{tmp_path}/sets"), 0.3))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert moved < 22 * 40000
+
+
 @pytest.fixture
 def overlay_dir(spark, tmp_path):
     def write(folder, areas):
