land_purchase_load: compute each vertex's longitude and latitude once

Symptom: loading the land purchases took 7539 seconds of JVM CPU per input GB (0.01 GB of input).
Evidence: one stage without joins or shuffles had nearly all of it; its plan repeated the whole conversion four times a row, and inside it each intermediate value of the latitude wherever it was used.
Fix: the converted vertices are a column that the text is made from, and intermediate values are computed in steps, each once a vertex.
Effect: at 1 GB of input CPU 1261 -> 268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 111 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6118 -> 874 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 334 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1230 -> 282 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 106 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -83,24 +83,32 @@ def inverse_lon(x: Column, y: Column, p: AlbersParams = US_EQUAL_AREA) -> Column
     return F.lit(d.lon0) + F.degrees(theta / F.lit(d.n))
 
 
-def inverse_lat(x: Column, y: Column, p: AlbersParams = US_EQUAL_AREA) -> Column:
-    """Latitude in degrees of projected (x, y) metres."""
-    d = derive(p)
-    e, e2 = d.e, d.e2
-    e4, e6 = e2 * e2, e2 * e2 * e2
+def _authalic(x: Column, y: Column, d: _Derived) -> Column:
+    """q of the latitude of projected (x, y) metres."""
     dy = F.lit(d.rho0) - y
     rho_n_over_a_sq = (x * x + dy * dy) * F.lit((d.n / d.a) ** 2)
-    q = (F.lit(d.c) - rho_n_over_a_sq) / F.lit(d.n)
-    beta = F.asin(F.least(F.greatest(q / F.lit(d.qp), F.lit(-1.0)), F.lit(1.0)))
-    # authalic latitude -> latitude, series start
-    phi = (
+    return (F.lit(d.c) - rho_n_over_a_sq) / F.lit(d.n)
+
+
+def _beta(q: Column, d: _Derived) -> Column:
+    return F.asin(F.least(F.greatest(q / F.lit(d.qp), F.lit(-1.0)), F.lit(1.0)))
+
+
+def _series(beta: Column, d: _Derived) -> Column:
+    """Authalic latitude -> latitude, series start."""
+    e2 = d.e2
+    e4, e6 = e2 * e2, e2 * e2 * e2
+    return (
         beta
         + F.lit(e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(F.lit(2.0) * beta)
         + F.lit(23 * e4 / 360 + 251 * e6 / 3780) * F.sin(F.lit(4.0) * beta)
         + F.lit(761 * e6 / 45360) * F.sin(F.lit(6.0) * beta)
     )
-    # one Newton step of q(phi) = q
-    s = F.sin(phi)
+
+
+def _newton(q: Column, phi: Column, s: Column, d: _Derived) -> Column:
+    """Latitude in degrees after one Newton step of q(phi) = q; ``s`` is sin(phi)."""
+    e, e2 = d.e, d.e2
     one_minus = F.lit(1.0) - F.lit(e2) * s * s
     step = (one_minus * one_minus) / (F.lit(2.0) * F.cos(phi)) * (
         q / F.lit(1 - e2)
@@ -110,10 +118,31 @@ def inverse_lat(x: Column, y: Column, p: AlbersParams = US_EQUAL_AREA) -> Column
     return F.degrees(phi + step)
 
 
-def inverse_point(point: Column, p: AlbersParams = US_EQUAL_AREA) -> Column:
-    """``struct(x, y)`` in metres -> ``struct(x=lon, y=lat)`` in degrees."""
-    x, y = point["x"], point["y"]
-    return F.struct(inverse_lon(x, y, p).alias("x"), inverse_lat(x, y, p).alias("y"))
+def inverse_lat(x: Column, y: Column, p: AlbersParams = US_EQUAL_AREA) -> Column:
+    """Latitude in degrees of projected (x, y) metres."""
+    d = derive(p)
+    q = _authalic(x, y, d)
+    phi = _series(_beta(q, d), d)
+    return _newton(q, phi, F.sin(phi), d)
+
+
+def inverse_points(points: Column, p: AlbersParams = US_EQUAL_AREA) -> Column:
+    """Array of ``struct(x, y)`` in metres -> array of ``struct(x=lon, y=lat)`` in degrees.
+
+    Spark computes an expression inside ``transform`` anew wherever it stands, so
+    each value that is used several times gets a ``transform`` of its own.
+    """
+    d = derive(p)
+    steps = (
+        lambda v: F.struct(inverse_lon(v["x"], v["y"], p).alias("x"), _authalic(v["x"], v["y"], d).alias("q")),
+        lambda v: F.struct(v["x"], v["q"], _beta(v["q"], d).alias("beta")),
+        lambda v: F.struct(v["x"], v["q"], _series(v["beta"], d).alias("phi")),
+        lambda v: F.struct(v["x"], v["q"], v["phi"], F.sin(v["phi"]).alias("s")),
+        lambda v: F.struct(v["x"], _newton(v["q"], v["phi"], v["s"], d).alias("y")),
+    )
+    for step in steps:
+        points = F.transform(points, step)
+    return points
 
 
 def _q_column(phi: Column, e: float) -> Column:

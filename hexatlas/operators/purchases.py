@@ -44,19 +44,26 @@ def distinct_by_fid(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["fid"])
 
 
-def reproject_geometry(geom: str = "geom", decimals: int = 9) -> "F.Column":
+def lonlat_polygons(geom: str = "geom") -> "F.Column":
+    """WKT in the equal-area plane -> parts, rings and vertices in longitude/latitude degrees."""
+    return F.transform(wkt.parse_polygons(geom), lambda part: F.transform(part, lambda ring: albers.inverse_points(ring)))
+
+
+def reproject_geometry(geom: str = "geom", decimals: int = 9, lonlat: "F.Column | str | None" = None) -> "F.Column":
     """WKT in the equal-area plane -> the same WKT in longitude/latitude degrees.
 
-    Parts, rings and vertex order are kept; Z values are dropped.
+    Parts, rings and vertex order are kept; Z values are dropped.  ``lonlat`` is
+    the column that holds :func:`lonlat_polygons`, if there is one.
     """
-    parts = wkt.parse_polygons(geom)
-    lonlat = F.transform(parts, lambda p: F.transform(p, lambda r: F.transform(r, lambda pt: albers.inverse_point(pt))))
+    lonlat = lonlat_polygons(geom) if lonlat is None else lonlat
     return wkt.format_polygons(lonlat, wkt.geometry_type(geom) == "MULTIPOLYGON", decimals)
 
 
 def reproject_rows(rows: DataFrame, geom: str = "geom") -> DataFrame:
     """Every row with ``geom`` converted to longitude/latitude WKT."""
-    return rows.withColumn(geom, reproject_geometry(geom))
+    # the text is made from several looks at the vertices: as a column, they are computed once
+    lonlat = rows.withColumn("_lonlat", lonlat_polygons(geom))
+    return lonlat.withColumn(geom, reproject_geometry(geom, lonlat="_lonlat")).drop("_lonlat")
 
 
 def lonlat_vertices(vertex_rows: DataFrame) -> DataFrame:

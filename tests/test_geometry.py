@@ -15,6 +15,7 @@ from hexatlas.functions import wkt
 from hexatlas.functions.hexgrid import HexGrid
 from hexatlas.operators import geometry as geo
 from hexatlas.operators.polyfill import polyfill, polyfill_distinct
+from hexatlas.operators.purchases import reproject_rows
 from hexatlas.plans import areas, purchases, regions
 from hexatlas.sources.tables import read_table
 
@@ -350,3 +351,15 @@ def test_unreadable_vertices_are_reported(spark):
     shapes = [(1, "POLYGON ((0 0, 9000 0, 9000 9000, x 9000, 0 0))"), (2, "POLYGON ((0 0, 3000 0, 0 3000, 0 0))"), (3, None), (4, "POLYGON EMPTY")]
     got = geo.unreadable_vertices(spark.createDataFrame(shapes, "k int, geom string"), ["k"]).collect()
     assert got == [(1, 1, "x 9000")]
+
+
+def test_reprojected_rows_compute_each_vertex_once(spark):
+    # unreadable texts made up for this test
+    texts = [None, "POLYGON EMPTY", "POINT (0 0)", "", "POLYGON Z ((0 0 5, 10 0 5, 0 10 5, 0 0 5))", "POLYGON ((0 0, x 0, 0 10, 0 0))", "MULTIPOLYGON (((0 0, 10 0, 0 10, 0 0)))"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "fid long, geom string")
+    done = reproject_rows(rows)
+    got = [r.geom for r in done.orderBy("fid").collect()]
+    assert done.columns == ["fid", "geom"] and got[0] is None and got[1] == "POLYGON EMPTY" and got[2] is None and got[3] is None
+    assert got[4].startswith("POLYGON ((-96.000000000 23.0") and got[6] == f"MULTIPOLYGON ({got[4][8:]})"
+    assert "null" in got[5] and got[5].count(",") == 3
+    assert done._jdf.queryExecution().optimizedPlan().toString().upper().count("ATAN2(") == 1
